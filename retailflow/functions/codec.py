@@ -46,50 +46,59 @@ def _field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
-def _json_type(v: Column, name: str) -> Column:
-    """JSON type name of a field: BIGINT, STRING, DECIMAL(p,s), ..., VOID for null, null if absent."""
-    return F.schema_of_variant(_field(v, name))
-
-
 def _typed(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", LINE_FIELD_TYPES[name].simpleString())
 
 
-def _type_ok(v: Column, name: str) -> Column:
-    kind = _json_type(v, name)
+def _type_ok(name: str) -> Column:
+    """Whether field ``name`` is absent, JSON null, or of its JSON type (from its probes)."""
+    kind, value = F.col(f"_kind_{name}"), F.col(name)
     present = kind.isNotNull() & (kind != F.lit("VOID"))
     if name in INTEGER_FIELDS:
-        good = kind.isin(*_INTEGRAL_TYPES) & _typed(v, name).isNotNull()
+        good = kind.isin(*_INTEGRAL_TYPES) & value.isNotNull()
     elif name in NUMBER_FIELDS:
-        good = (kind.isin(*_INTEGRAL_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")) \
-            & _typed(v, name).isNotNull()
+        good = (kind.isin(*_INTEGRAL_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")) & value.isNotNull()
     else:
         good = kind == F.lit("STRING")
     return ~present | good
 
 
+def _once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add ``columns``, evaluated exactly once per row.
+
+    The columns come out of a one-element generator, which later filters
+    cannot be pushed through, so an expensive expression is never inlined
+    and re-evaluated inside a filter condition.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def classify_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Decode payloads into typed line fields, ``event_time`` and a ``reason``.
 
     ``reason`` is null for an accepted message, else the first of
     'not_json_object', 'bad_field_type', 'missing_order_id', 'bad_time' that
-    applies. All input columns are kept.
+    applies. All input columns are kept. Each payload is parsed once.
     """
     text = F.col(value_col)
-    parsed = F.try_parse_json(text)
-    is_object = text.rlike(_OBJECT_TEXT) & F.schema_of_variant(parsed).startswith("OBJECT")
+    parsed = _once(messages, F.try_parse_json(text).alias("_parsed"))
+    is_object = text.rlike(_OBJECT_TEXT) & F.schema_of_variant(F.col("_parsed")).startswith("OBJECT")
+    objects = _once(parsed, F.when(is_object, F.col("_parsed")).alias("_v")).drop("_parsed")
+    v = F.col("_v")
+    probes = [F.schema_of_variant(_field(v, name)).alias(f"_kind_{name}") for name in TYPED_LINE_ORDER]
+    typed = [_typed(v, name).alias(name) for name in TYPED_LINE_ORDER]
+    probed = _once(objects, *probes, *typed)
     types_ok = F.lit(True)
     for name in TYPED_LINE_ORDER:
-        types_ok = types_ok & _type_ok(F.col("_v"), name)
-    staged = messages.withColumn("_v", F.when(is_object, parsed))
-    typed = [_typed(F.col("_v"), name).alias(name) for name in TYPED_LINE_ORDER]
-    staged = staged.select("*", F.coalesce(types_ok, F.lit(False)).alias("_types_ok"), *typed)
+        types_ok = types_ok & _type_ok(name)
+    staged = probed.withColumn("_types_ok", F.coalesce(types_ok, F.lit(False)))
     staged = staged.withColumn("event_time", parse_event_time("time"))
     reason = (F.when(F.col("_v").isNull(), F.lit("not_json_object"))
               .when(~F.col("_types_ok"), F.lit("bad_field_type"))
               .when(F.col("order_id").isNull(), F.lit("missing_order_id"))
               .when(F.col("event_time").isNull(), F.lit("bad_time")))
-    return staged.withColumn("reason", reason).drop("_v", "_types_ok")
+    out = staged.withColumn("reason", reason)
+    return out.drop("_v", "_types_ok", *[f"_kind_{name}" for name in TYPED_LINE_ORDER])
 
 
 def decoded_lines(classified: DataFrame) -> DataFrame:

@@ -36,8 +36,20 @@ def first_match(dim: DataFrame, key: str, values: list[str], order_col: str = "l
     return dim.groupBy(key).agg(chosen).select(key, *[F.col(f"_first.{v}").alias(v) for v in values])
 
 
+# Measured sizes per session, keyed by the frame's plan and its exact input
+# files: a lookup whose files are added to or replaced is measured again.
+_MEASURED: dict[tuple, int] = {}
+
+
 def measured_bytes(df: DataFrame) -> int:
     """Rows times overhead plus the byte length of every value, computed by Spark."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())))
+    if key not in _MEASURED:
+        _MEASURED[key] = _measure(df)
+    return _MEASURED[key]
+
+
+def _measure(df: DataFrame) -> int:
     widths = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")

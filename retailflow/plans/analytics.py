@@ -39,7 +39,7 @@ def _timed_valid(flow: OrderFlow) -> DataFrame:
 
 def stage_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched stage by event day, destination and unit type, with every subtotal."""
-    lines = _timed_valid(OrderFlow(spark, folder)).withColumn("event_date", utc_date("event_time"))
+    lines = _timed_valid(OrderFlow(spark, folder, spread_rows=True)).withColumn("event_date", utc_date("event_time"))
     return (lines.cube("event_date", "to_location", "uom_type")
             .agg(F.grouping_id().cast("int").alias("grouping_id"), *_measures()))
 
@@ -62,7 +62,7 @@ def _stage_tags(flow: OrderFlow) -> DataFrame:
 
 def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, orders and amount at each of the six stages; every stage present."""
-    flow = OrderFlow(spark, folder)
+    flow = OrderFlow(spark, folder, spread_rows=True)
     counts = _stage_tags(flow).groupBy("stage").agg(*_measures(with_qty=False))
     # The six stage names, so that a stage no line reaches still shows zeros.
     names = spark.createDataFrame([(s, i) for i, s in enumerate(STAGES)], "stage string, _pos int")
@@ -75,7 +75,7 @@ def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """The stage funnel per event day (null day for unreadable times)."""
-    tagged = _stage_tags(OrderFlow(spark, folder)).withColumn("event_date", utc_date(parse_event_time("time")))
+    tagged = _stage_tags(OrderFlow(spark, folder, spread_rows=True)).withColumn("event_date", utc_date(parse_event_time("time")))
     return tagged.groupBy("event_date", "stage").agg(*_measures(with_qty=False))
 
 

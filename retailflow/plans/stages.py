@@ -47,8 +47,13 @@ def stage_rows(flow: OrderFlow, lines: DataFrame | None = None) -> DataFrame:
 
 
 def write_stage_rows(rows: DataFrame, root: str) -> None:
-    """Replace the partitions present in ``rows`` and keep all others."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions present in ``rows`` and keep all others.
+
+    Rows are rebalanced on the partition columns first: adaptive execution
+    then writes few, evenly sized files per partition and splits a hot
+    (stage, day) partition over several tasks.
+    """
+    (rows.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(root))
 
 
@@ -72,7 +77,7 @@ def land_stage_tables(spark: SparkSession, folder: str, root: str | None = None)
     ``root`` defaults to a new folder under the session's shared folder.
     """
     root = root or job_dir(spark, "stage-tables")
-    write_stage_rows(stage_rows(OrderFlow(spark, folder)), root)
+    write_stage_rows(stage_rows(OrderFlow(spark, folder, spread_rows=True)), root)
     landed = spark.read.parquet(root).filter(F.col("outcome") == "landed")
     return landed.groupBy("stage", "event_date").agg(F.count(F.lit(1)).alias("line_count"))
 

@@ -84,9 +84,25 @@ def stream_source(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table held in a few large row groups scans in a few tasks, which would
+    then do all per-row work (joins, explodes, JSON parsing) alone. Such a
+    scan is redistributed round-robin over the default parallelism; a scan
+    that already has enough splits, as any large table does, is left as is.
+    The check only plans the scan; it runs no job.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
     """Read one table of the order data set as a batch DataFrame."""
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_rows else df
 
 
 def stream_table(spark: SparkSession, folder_or_path: str, name: str | None = None,

@@ -37,6 +37,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     """Write one micro-batch's rows under ``batch_id=N``; skip if already complete."""
     if batch_committed(df.sparkSession, root, batch_id):
         return False
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
