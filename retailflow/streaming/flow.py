@@ -10,7 +10,7 @@ Each micro-batch of raw lines is handled by :class:`OrderFlowBatch`:
    stages are views of it;
 3. every order with external lines in the batch gets one complete partner
    document, rebuilt from all of its stored external lines (orders can span
-   batches), read only from the event days the batch touched;
+   batches, and a reused order id gathers lines of several runs);
 4. status events (generated, validated, enriched, routed, external_routed)
    are appended last, marking the batch as done.
 
@@ -34,6 +34,8 @@ from retailflow.streaming.aggregators import AVAILABLE_NOW, _raw_stream
 from retailflow.streaming.sinks import batch_committed, latest_by_key, run_to_end, write_batch
 
 NAME_COLUMNS = ["to_location_name", "from_location_name"]
+# Most order ids a micro-batch may push into a scan filter.
+MAX_PUSHED_IDS = 20_000
 
 
 def line_fates(lines: DataFrame, lookups: Lookups) -> DataFrame:
@@ -63,7 +65,7 @@ class OrderFlowBatch:
         fates = line_fates(batch, lookups).withColumn("event_date", utc_date(parse_event_time("time")))
         fates = fates.persist()
         try:
-            write_batch(fates, f"{self.out}/lines", batch_id, ["fate", "event_date"])
+            write_batch(fates, f"{self.out}/lines", batch_id, ["fate", "event_date"], sort_by=["order_id"])
             exported = self._export(spark, fates, batch_id)
             self._record_status(fates, exported, batch_id)
         finally:
@@ -72,13 +74,17 @@ class OrderFlowBatch:
     def _export(self, spark: SparkSession, fates: DataFrame, batch_id: int) -> DataFrame:
         external = fates.filter((F.col("fate") == "external") & F.col("order_id").isNotNull())
         touched = external.select("order_id").distinct()
-        # The event days of this batch's external lines: a handful of values.
-        days = [r[0] for r in external.select("event_date").distinct().collect()]
         stored = spark.read.parquet(f"{self.out}/lines").filter(F.col("fate") == "external")
-        in_days = F.col("event_date").isin([d for d in days if d is not None])
-        if None in days:
-            in_days = in_days | F.col("event_date").isNull()
-        lines = stored.filter(in_days).join(sized_lookup(touched), "order_id", "left_semi")
+        # All stored external lines of the touched orders, whatever their day
+        # or batch (an order id can be reused by a later run). A micro-batch
+        # touches few orders: their ids go into the scan as a filter, which
+        # skips row groups of the files sorted by order id. A large set (a
+        # backfill) is joined instead.
+        few = touched.limit(MAX_PUSHED_IDS + 1).collect()
+        if len(few) <= MAX_PUSHED_IDS:
+            lines = stored.filter(F.col("order_id").isin([r[0] for r in few]))
+        else:
+            lines = stored.join(sized_lookup(touched), "order_id", "left_semi")
         docs = documents.partner_documents(lines.select(*RAW_COLUMNS, *NAME_COLUMNS))
         write_batch(docs, f"{self.out}/documents", batch_id)
         return spark.read.parquet(f"{self.out}/documents/batch_id={batch_id}").select("order_id")

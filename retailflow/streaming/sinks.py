@@ -33,12 +33,19 @@ def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     return path_exists(spark, f"{batch_path(root, batch_id)}/_SUCCESS")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> bool:
-    """Write one micro-batch's rows under ``batch_id=N``; skip if already complete."""
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None,
+                sort_by: list[str] | None = None) -> bool:
+    """Write one micro-batch's rows under ``batch_id=N``; skip if already complete.
+
+    ``sort_by`` orders rows within each file, so that filters on those
+    columns skip row groups when the files are read back.
+    """
     if batch_committed(df.sparkSession, root, batch_id):
         return False
     if partition_by:
         df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
