@@ -199,3 +199,19 @@ def location_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
 def internal_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The internal stage: valid lines routed to internal fulfilment."""
     return L.internal_lines(OrderFlow(spark, folder).routed(OrderFlow(spark, folder).enriched()))
+
+
+def busiest_buyer_addresses(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` buyer addresses with the most distinct orders, ranked.
+
+    Shared gateways and fraud candidates stand out here; ``blocked`` tells
+    whether the address is on the blocklist. Ties go to the smaller address.
+    """
+    screened = OrderFlow(spark, folder).screened().filter(F.col("ip_address").isNotNull())
+    per_ip = screened.groupBy("ip_address").agg(
+        F.count_distinct("order_id").alias("order_count"), F.count(F.lit(1)).alias("line_count"),
+        money_sum().alias("amount"), F.max("blocked").alias("blocked"))
+    top = per_ip.orderBy(F.col("order_count").desc(), F.col("ip_address").asc()).limit(k)
+    order = Window.orderBy(F.col("order_count").desc(), F.col("ip_address").asc())
+    return top.select(F.row_number().over(order).cast("int").alias("rank"), "ip_address", "order_count",
+                      "line_count", "amount", "blocked")

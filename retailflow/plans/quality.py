@@ -46,3 +46,19 @@ def product_routes_first_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each product id resolved to its first-loaded catalogue entry."""
     return first_match(OrderFlow(spark, folder).table("products"), "product_id",
                        ["product_name", "route_id", "category"])
+
+
+def stage_rejects_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the stage tables reject, per stage, event day and reason.
+
+    A line is rejected at every stage it reaches when it lacks an order id
+    ('missing_order_id') or a readable order time ('bad_time'); the day is
+    null when the time is unreadable.
+    """
+    from pyspark.sql import functions as F
+
+    from retailflow.plans.stages import stage_rows
+
+    rows = stage_rows(OrderFlow(spark, folder)).filter(F.col("outcome") == "rejected")
+    reason = F.when(F.col("order_id").isNull(), F.lit("missing_order_id")).otherwise(F.lit("bad_time"))
+    return rows.groupBy("stage", "event_date", reason.alias("reason")).agg(F.count(F.lit(1)).alias("line_count"))

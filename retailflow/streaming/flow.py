@@ -66,12 +66,12 @@ class OrderFlowBatch:
         fates = fates.persist()
         try:
             write_batch(fates, f"{self.out}/lines", batch_id, ["fate", "event_date"], sort_by=["order_id"])
-            exported = self._export(spark, fates, batch_id)
-            self._record_status(fates, exported, batch_id)
+            self._export(spark, fates, batch_id)
+            self._record_status(fates, batch_id)
         finally:
             fates.unpersist()
 
-    def _export(self, spark: SparkSession, fates: DataFrame, batch_id: int) -> DataFrame:
+    def _export(self, spark: SparkSession, fates: DataFrame, batch_id: int) -> None:
         external = fates.filter((F.col("fate") == "external") & F.col("order_id").isNotNull())
         touched = external.select("order_id").distinct()
         stored = spark.read.parquet(f"{self.out}/lines").filter(F.col("fate") == "external")
@@ -87,16 +87,18 @@ class OrderFlowBatch:
             lines = stored.join(sized_lookup(touched), "order_id", "left_semi")
         docs = documents.partner_documents(lines.select(*RAW_COLUMNS, *NAME_COLUMNS))
         write_batch(docs, f"{self.out}/documents", batch_id)
-        return spark.read.parquet(f"{self.out}/documents/batch_id={batch_id}").select("order_id")
-
-    def _record_status(self, fates: DataFrame, exported: DataFrame, batch_id: int) -> None:
-        valid = fates.filter(F.col("fate") != "blocked")
-        events = (S.stage_events(fates, "generated")
-                  .unionByName(S.stage_events(valid, "validated"))
-                  .unionByName(S.stage_events(valid, "enriched"))
-                  .unionByName(S.stage_events(valid, "routed"))
-                  .unionByName(S.stage_events(exported, "external_routed")))
-        write_batch(events.withColumn("seq", F.lit(batch_id).cast("long")), f"{self.out}/status", batch_id)
+
+    def _record_status(self, fates: DataFrame, batch_id: int) -> None:
+        """Status events of the batch's orders, from one aggregation per order.
+
+        An order gets 'external_routed' when it has an external line in this
+        batch, whose document was written just before.
+        """
+        reach = (fates.filter(F.col("order_id").isNotNull()).groupBy("order_id")
+                 .agg(F.max((F.col("fate") != "blocked").cast("int")).alias("_valid"),
+                      F.max((F.col("fate") == "external").cast("int")).alias("_external")))
+        events = S.reach_events(reach).withColumn("seq", F.lit(batch_id).cast("long"))
+        write_batch(events, f"{self.out}/status", batch_id)
 
 
 def start_order_flow(spark: SparkSession, source: str, folder: str, out: str,

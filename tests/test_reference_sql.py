@@ -56,6 +56,8 @@ JOBS = {
     "message_stream_order_totals": messages.message_stream_order_totals,
     "windowed_line_counts_stream": windows.windowed_line_counts_stream,
     "continuous_order_flow": flow.continuous_order_flow,
+    "stage_rejects_summary": quality.stage_rejects_summary,
+    "busiest_buyer_addresses": analytics.busiest_buyer_addresses,
 }
 
 SQL = reference_sql()
