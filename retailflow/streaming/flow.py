@@ -29,7 +29,7 @@ from retailflow.operators import documents, lines as L
 from retailflow.operators import status as S
 from retailflow.operators.lookups import Lookups, sized_lookup
 from retailflow.session import job_dir
-from retailflow.sources.tables import RAW_COLUMNS, stream_source
+from retailflow.sources.tables import RAW_COLUMNS, spread, stream_source
 from retailflow.streaming.aggregators import AVAILABLE_NOW, _raw_stream
 from retailflow.streaming.sinks import batch_committed, latest_by_key, run_to_end, write_batch
 
@@ -62,7 +62,7 @@ class OrderFlowBatch:
         if batch_committed(spark, f"{self.out}/status", batch_id):
             return
         lookups = Lookups(spark, self.folder)
-        fates = line_fates(batch, lookups).withColumn("event_date", utc_date(parse_event_time("time")))
+        fates = line_fates(spread(batch), lookups).withColumn("event_date", utc_date(parse_event_time("time")))
         fates = fates.persist()
         try:
             write_batch(fates, f"{self.out}/lines", batch_id, ["fate", "event_date"], sort_by=["order_id"])
@@ -73,20 +73,29 @@ class OrderFlowBatch:
 
     def _export(self, spark: SparkSession, fates: DataFrame, batch_id: int) -> None:
         external = fates.filter((F.col("fate") == "external") & F.col("order_id").isNotNull())
+        lines = external.select(*RAW_COLUMNS, *NAME_COLUMNS)
+        if batch_id > 0:
+            lines = lines.unionByName(self._earlier_external_lines(spark, external, batch_id))
+        docs = documents.partner_documents(lines)
+        write_batch(docs, f"{self.out}/documents", batch_id)
+
+    def _earlier_external_lines(self, spark: SparkSession, external: DataFrame, batch_id: int) -> DataFrame:
+        """Stored external lines of earlier batches for the orders this batch touches.
+
+        An order's lines can come from any earlier batch and day (an order id
+        can be reused by a later run). A micro-batch touches few orders:
+        their ids go into the scan as a filter, which skips row groups of the
+        files sorted by order id. A large set (a backfill) is joined instead.
+        """
         touched = external.select("order_id").distinct()
-        stored = spark.read.parquet(f"{self.out}/lines").filter(F.col("fate") == "external")
-        # All stored external lines of the touched orders, whatever their day
-        # or batch (an order id can be reused by a later run). A micro-batch
-        # touches few orders: their ids go into the scan as a filter, which
-        # skips row groups of the files sorted by order id. A large set (a
-        # backfill) is joined instead.
+        stored = (spark.read.parquet(f"{self.out}/lines")
+                  .filter((F.col("fate") == "external") & (F.col("batch_id") < batch_id)))
         few = touched.limit(MAX_PUSHED_IDS + 1).collect()
         if len(few) <= MAX_PUSHED_IDS:
-            lines = stored.filter(F.col("order_id").isin([r[0] for r in few]))
+            earlier = stored.filter(F.col("order_id").isin([r[0] for r in few]))
         else:
-            lines = stored.join(sized_lookup(touched), "order_id", "left_semi")
-        docs = documents.partner_documents(lines.select(*RAW_COLUMNS, *NAME_COLUMNS))
-        write_batch(docs, f"{self.out}/documents", batch_id)
+            earlier = stored.join(sized_lookup(touched), "order_id", "left_semi")
+        return earlier.select(*RAW_COLUMNS, *NAME_COLUMNS)
 
     def _record_status(self, fates: DataFrame, batch_id: int) -> None:
         """Status events of the batch's orders, from one aggregation per order.
