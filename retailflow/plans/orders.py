@@ -98,6 +98,21 @@ def flatten_publish_orders(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.flatten_orders(OrderFlow(spark, folder).table("nested_orders"))
 
 
+def publish_orders(spark: SparkSession, folder: str, raw_stage: str, status_log: str) -> DataFrame:
+    """Flatten nested orders, append the lines to the raw stage and log 'generated'.
+
+    Each distinct order id that produced a line gets one 'generated' event;
+    orders without lines get none. Returns the published lines.
+    """
+    from retailflow.operators import status as S
+
+    lines = flatten.flatten_orders(OrderFlow(spark, folder).table("nested_orders"))
+    lines.write.mode("append").parquet(raw_stage)
+    published = spark.read.parquet(raw_stage)
+    S.stage_events(lines, "generated").write.mode("append").parquet(status_log)
+    return published
+
+
 def nested_order_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Nested orders that give no line, with the reason."""
     return flatten.order_rejects(OrderFlow(spark, folder).table("nested_orders"))
