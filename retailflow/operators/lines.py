@@ -67,3 +67,18 @@ def internal_lines(routed: DataFrame, name: str = "route") -> DataFrame:
 
 def external_lines(routed: DataFrame, name: str = "route") -> DataFrame:
     return routed.filter(F.col(name) == "external").drop(name)
+
+
+# Projections that feed the running aggregates and stage tables.
+ORDER_PRICE_COLUMNS = ["time", "order_id", "product_price"]
+DESTINATION_COLUMNS = ["product_id", "to_location"]
+
+
+def order_prices(enriched: DataFrame) -> DataFrame:
+    """The columns the order totals need: ``time``, ``order_id``, ``product_price``."""
+    return enriched.select(*ORDER_PRICE_COLUMNS)
+
+
+def destinations(internal: DataFrame) -> DataFrame:
+    """The columns the destination counts need: ``product_id``, ``to_location``."""
+    return internal.select(*DESTINATION_COLUMNS)

@@ -66,6 +66,22 @@ def stage_table(spark: SparkSession, root: str, stage: str, outcome: str = "land
     return rows.select(*RAW_COLUMNS, *names, "event_time", "event_date")
 
 
+# Dimension columns kept by each stage table next to event_time.
+STAGE_DIMENSIONS = {
+    "raw": ["ip_address", "order_id", "product_id", "order_qty", "from_location", "to_location",
+            "unit_of_measures", "uom_type", "product_price"],
+    "enriched": ["ip_address", "order_id", "product_id", "order_qty", "from_location", "to_location",
+                 "unit_of_measures", "uom_type", "product_price", "to_location_name", "from_location_name"],
+}
+STAGE_DIMENSIONS["valid"] = STAGE_DIMENSIONS["raw"]
+STAGE_DIMENSIONS["internal"] = STAGE_DIMENSIONS["enriched"]
+
+
+def stage_dimensions(spark: SparkSession, root: str, stage: str) -> DataFrame:
+    """A stage table narrowed to ``event_time`` and its listed dimensions."""
+    return stage_table(spark, root, stage).select("event_time", *STAGE_DIMENSIONS[stage], "event_date")
+
+
 def stage_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected rows of every stage, with their ``stage``."""
     return spark.read.parquet(root).filter(F.col("outcome") == "rejected").drop("outcome", "event_date")

@@ -67,7 +67,7 @@ def start_order_totals(spark: SparkSession, source: str, folder: str, out: str,
     batch_id, event_date) and ``checkpoint/``. Restarting with the same
     ``out`` resumes from the checkpoint.
     """
-    totals = order_totals_stream(valid_stream(spark, source, folder, files_per_trigger))
+    totals = order_totals_stream(L.order_prices(valid_stream(spark, source, folder, files_per_trigger)))
     writer = ChangelogWriter(f"{out}/changelog", transform=_with_payload, preview=preview, clock=clock)
     return (totals.writeStream.outputMode("update").foreachBatch(writer)
             .option("checkpointLocation", f"{out}/checkpoint")
@@ -132,7 +132,7 @@ def start_destination_counts(spark: SparkSession, source: str, folder: str, out:
     """Start the running count of internal lines per destination from ``source``."""
     lookups = Lookups(spark, folder)
     routed = L.add_route(valid_stream(spark, source, folder, files_per_trigger), lookups.product_routes())
-    internal = L.internal_lines(routed).select("product_id", "to_location")
+    internal = L.destinations(L.internal_lines(routed))
     writer = ChangelogWriter(f"{out}/changelog", preview=preview)
     return (destination_counts_stream(internal).writeStream.outputMode("update").foreachBatch(writer)
             .option("checkpointLocation", f"{out}/checkpoint").trigger(**(trigger or AVAILABLE_NOW)).start())
