@@ -105,19 +105,14 @@ def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool =
     return spread(df) if spread_rows else df
 
 
-def stream_table(spark: SparkSession, folder_or_path: str, name: str | None = None,
-                 files_per_trigger: int | None = None) -> DataFrame:
-    """Read a stage as a stream of Parquet files.
+def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read a stage as a stream of Parquet files with the fixed schema of table ``name``.
 
-    ``folder_or_path`` is either a stage directory that producers append files
-    to (``name`` omitted) or a data folder holding ``<name>.parquet``. The
-    schema is fixed, so files with extra columns are read without them.
+    ``path`` is a stage folder that producers append files to, or
+    :func:`stream_source` of a data folder. Files with extra columns are read
+    without them. ``files_per_trigger`` bounds the files per micro-batch.
     """
-    path = table_path(folder_or_path, name) if name else folder_or_path
-    schema = SCHEMAS[name] if name else None
-    reader = spark.readStream.format("parquet")
-    if schema is not None:
-        reader = reader.schema(schema)
+    reader = spark.readStream.format("parquet").schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.load(path)

@@ -26,7 +26,7 @@ from retailflow.functions.money import money_sum
 from retailflow.operators import lines as L
 from retailflow.operators.lookups import Lookups
 from retailflow.session import job_dir
-from retailflow.sources.tables import RAW_LINE_SCHEMA, stream_source
+from retailflow.sources.tables import stream_source, stream_table
 from retailflow.streaming.sinks import ChangelogWriter, latest_by_key, read_changelog, run_to_end
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -34,17 +34,10 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def valid_stream(spark: SparkSession, source: str, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Raw-stage lines from ``source`` minus blocked addresses from ``folder``'s blocklist."""
-    lines = _raw_stream(spark, source, files_per_trigger)
+    lines = stream_table(spark, source, "raw_order_lines", files_per_trigger)
     return L.drop_blocked(lines, Lookups(spark, folder).blocked_addresses())
 
 
-def _raw_stream(spark: SparkSession, source: str, files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(RAW_LINE_SCHEMA).format("parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.load(source)
-
-
 def order_totals_stream(valid: DataFrame) -> DataFrame:
     return (valid.filter(F.col("order_id").isNotNull()).groupBy("order_id")
             .agg(money_sum("product_price").alias("total_amount")))

@@ -29,8 +29,8 @@ from retailflow.operators import documents, lines as L
 from retailflow.operators import status as S
 from retailflow.operators.lookups import Lookups, sized_lookup
 from retailflow.session import job_dir
-from retailflow.sources.tables import RAW_COLUMNS, spread, stream_source
-from retailflow.streaming.aggregators import AVAILABLE_NOW, _raw_stream
+from retailflow.sources.tables import RAW_COLUMNS, spread, stream_source, stream_table
+from retailflow.streaming.aggregators import AVAILABLE_NOW
 from retailflow.streaming.sinks import batch_committed, latest_by_key, run_to_end, write_batch
 
 NAME_COLUMNS = ["to_location_name", "from_location_name"]
@@ -113,7 +113,7 @@ class OrderFlowBatch:
 def start_order_flow(spark: SparkSession, source: str, folder: str, out: str,
                      trigger: dict | None = None, files_per_trigger: int | None = None):
     """Start the order flow over raw lines from ``source``; outputs under ``out``."""
-    lines = _raw_stream(spark, source, files_per_trigger)
+    lines = stream_table(spark, source, "raw_order_lines", files_per_trigger)
     return (lines.writeStream.foreachBatch(OrderFlowBatch(folder, out))
             .option("checkpointLocation", f"{out}/checkpoint").trigger(**(trigger or AVAILABLE_NOW)).start())
 

@@ -17,7 +17,7 @@ from retailflow.functions import codec
 from retailflow.operators import lines as L
 from retailflow.operators.lookups import Lookups
 from retailflow.session import job_dir
-from retailflow.sources.tables import LINE_FIELD_TYPES, MESSAGE_SCHEMA, stream_source
+from retailflow.sources.tables import LINE_FIELD_TYPES, stream_source, stream_table
 from retailflow.streaming.aggregators import AVAILABLE_NOW, order_totals_stream
 from retailflow.streaming.sinks import ChangelogWriter, latest_by_key, read_changelog, run_to_end
 
@@ -30,10 +30,7 @@ DECODED_SCHEMA = T.StructType(
 
 def message_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """Messages (msg_id, arrived_at, value) from a Parquet stage folder or file."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.load(source)
+    return stream_table(spark, source, "order_messages", files_per_trigger)
 
 
 def start_decode(spark: SparkSession, source: str, out: str, trigger: dict | None = None,

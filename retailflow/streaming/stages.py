@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 from retailflow.plans.flow import OrderFlow
 from retailflow.plans.stages import PARTITION_COLUMNS, stage_rows
-from retailflow.streaming.aggregators import AVAILABLE_NOW, _raw_stream
+from retailflow.sources.tables import stream_table
+from retailflow.streaming.aggregators import AVAILABLE_NOW
 
 
 def start_stage_landing(spark: SparkSession, source: str, folder: str, root: str, checkpoint: str,
@@ -22,7 +23,7 @@ def start_stage_landing(spark: SparkSession, source: str, folder: str, root: str
     Lookups are read when the query starts; restart the query to pick up
     lookup changes (the order flow re-reads them per micro-batch instead).
     """
-    lines = _raw_stream(spark, source, files_per_trigger)
+    lines = stream_table(spark, source, "raw_order_lines", files_per_trigger)
     rows = stage_rows(OrderFlow(spark, folder, raw=lines))
     return (rows.writeStream.format("parquet").partitionBy(*PARTITION_COLUMNS)
             .option("path", root).option("checkpointLocation", checkpoint)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from retailflow.functions.event_time import parse_event_time
 from retailflow.functions.money import money_sum
 from retailflow.session import job_dir
-from retailflow.sources.tables import stream_source
-from retailflow.streaming.aggregators import AVAILABLE_NOW, _raw_stream
+from retailflow.sources.tables import stream_source, stream_table
+from retailflow.streaming.aggregators import AVAILABLE_NOW
 from retailflow.streaming.sinks import ChangelogWriter, latest_by_key, read_changelog, run_to_end
 
 
@@ -29,7 +29,7 @@ def windowed_counts(lines: DataFrame, width: str = "1 hour") -> DataFrame:
 
 def start_windowed_counts(spark: SparkSession, source: str, out: str, width: str = "1 hour",
                           trigger: dict | None = None, files_per_trigger: int | None = None):
-    counts = windowed_counts(_raw_stream(spark, source, files_per_trigger), width)
+    counts = windowed_counts(stream_table(spark, source, "raw_order_lines", files_per_trigger), width)
     return (counts.writeStream.outputMode("update").foreachBatch(ChangelogWriter(f"{out}/changelog"))
             .option("checkpointLocation", f"{out}/checkpoint").trigger(**(trigger or AVAILABLE_NOW)).start())
 

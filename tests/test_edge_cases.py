@@ -206,3 +206,22 @@ def test_quality_checks(spark, base):
     assert rows(orders.malformed_lines(spark, folder), "order_id", "reason") == [(2, "bad_time"), (None, "missing_order_id")]
     conflicts = rows(quality.dimension_key_conflicts(spark, folder))
     assert conflicts == [("product", 1, 2, 1, False), ("product", 2, 2, 3, True)]
+
+
+def test_status_views_and_ingestion_split(spark, base):
+    from retailflow.operators import quality as Q
+    from retailflow.operators import status as S
+    from retailflow.sources.messages import since
+
+    events = spark.createDataFrame(
+        [(1, "generated", 1, 1), (1, "external_routed", 5, 2), (1, "routed", 4, 3), (2, "generated", 1, 1)],
+        "order_id long, status string, stage_rank int, seq long")
+    # The furthest stage wins; last-write-wins is kept as the alternative view.
+    assert rows(S.current_status(events)) == [(1, "external_routed", 5), (2, "generated", 1)]
+    assert rows(S.last_written_status(events)) == [(1, "routed", 4), (2, "generated", 1)]
+    folder = write_tables(spark, base, raw_order_lines=[line(1), line(None), line(2, time="bad"), line(3, time="1770026400000")])
+    raw = spark.read.parquet(f"{folder}/raw_order_lines.parquet")
+    assert Q.ingestible_lines(raw).count() + Q.malformed_lines(raw).count() == raw.count() == 4
+    msgs = spark.createDataFrame([(1, T0, "a"), (2, T0 + dt.timedelta(hours=1), "b")],
+                                 "msg_id long, arrived_at timestamp, value string")
+    assert rows(since(msgs, T0 + dt.timedelta(minutes=30)), "msg_id") == [(2,)]

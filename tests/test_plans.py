@@ -1,6 +1,6 @@
 """Physical plans: broadcast lookups, no Python in the line path, pruned scans."""
 
-from retailflow.operators.lookups import Lookups, sized_lookup
+from retailflow.operators.lookups import sized_lookup
 from retailflow.operators import lines as L
 from retailflow.plans import analytics, orders, stages
 from tests.conftest import data_folder

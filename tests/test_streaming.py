@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import uuid
 
 import pytest
 from pyspark.sql import Window
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 from retailflow.plans import analytics, orders, status
 from retailflow.streaming import aggregators, flow, messages, windows
 from retailflow.streaming.sinks import ChangelogWriter, latest_by_key, read_changelog, run_to_end
-from tests.compare import assert_same, normalize, spark_rows
+from tests.compare import assert_same, spark_rows
 from tests.conftest import data_folder
-from tests.small_tables import T0, fraud, line, write_tables
+from tests.small_tables import line, write_tables
 
 FOLDER = data_folder("sf0.01")
 
