@@ -27,7 +27,8 @@ from retailflow.operators import lines as L
 from retailflow.operators.lookups import Lookups
 from retailflow.session import job_dir
 from retailflow.sources.tables import stream_source, stream_table
-from retailflow.streaming.sinks import ChangelogWriter, latest_by_key, read_changelog, run_to_end
+from retailflow.streaming.sinks import (ChangelogWriter, current_view, latest_by_key, read_changelog, run_to_end,
+                                        snapshot_current)
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -68,8 +69,13 @@ def start_order_totals(spark: SparkSession, source: str, folder: str, out: str,
 
 
 def current_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Current total per order: its latest changelog row."""
-    return latest_by_key(read_changelog(spark, f"{out}/changelog"), ["order_id"], ["total_amount"])
+    """Current total per order: its latest changelog row (after the newest snapshot, if any)."""
+    return current_view(spark, f"{out}/changelog", ["order_id"], ["total_amount"], f"{out}/snapshots")
+
+
+def compact_totals(spark: SparkSession, out: str) -> int | None:
+    """Snapshot the current totals so that readers skip the older changelog."""
+    return snapshot_current(spark, f"{out}/changelog", f"{out}/snapshots", ["order_id"], ["total_amount"])
 
 
 def _drain_totals(spark: SparkSession, folder: str) -> str:

@@ -46,7 +46,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
         df = df.hint("rebalance", *partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
-    writer = df.write.mode("overwrite")
+    # The batch folder is replaced as a whole (static overwrite), which also
+    # leaves the _SUCCESS marker that tells a finished batch.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(batch_path(root, batch_id))
@@ -94,3 +96,45 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def newest_complete_batch(spark: SparkSession, root: str) -> int | None:
+    """Highest batch id under ``root`` whose output is complete."""
+    ids = read_changelog(spark, root).select(F.max("batch_id")).first()[0]
+    batch = ids
+    while batch is not None and batch >= 0 and not batch_committed(spark, root, batch):
+        batch -= 1
+    return batch if batch is not None and batch >= 0 else None
+
+
+def snapshot_current(spark: SparkSession, root: str, snapshot_root: str, keys: list[str],
+                     values: list[str], upto: int | None = None) -> int | None:
+    """Store the current view up to batch ``upto`` (default: newest complete) as ``upto=<B>``.
+
+    A long-running changelog grows by one row per changed key and batch;
+    readers of :func:`current_view` then read only the snapshot and the
+    batches after it. Returns the snapshot's batch id.
+    """
+    upto = newest_complete_batch(spark, root) if upto is None else upto
+    if upto is None:
+        return None
+    view = current_view(spark, root, keys, values, snapshot_root, upto=upto)
+    view.write.mode("overwrite").parquet(f"{snapshot_root.rstrip('/')}/upto={upto}")
+    return upto
+
+
+def current_view(spark: SparkSession, root: str, keys: list[str], values: list[str],
+                 snapshot_root: str | None = None, upto: int | None = None) -> DataFrame:
+    """Latest row per key: the newest snapshot (if any) plus the changelog after it."""
+    log = read_changelog(spark, root).select(*keys, *values, "batch_id")
+    if upto is not None:
+        log = log.filter(F.col("batch_id") <= upto)
+    if snapshot_root and path_exists(spark, snapshot_root):
+        snaps = spark.read.parquet(snapshot_root)
+        if upto is not None:
+            snaps = snaps.filter(F.col("upto") < upto)
+        newest = snaps.select(F.max("upto")).first()[0]
+        if newest is not None:
+            base = snaps.filter(F.col("upto") == newest).select(*keys, *values, "batch_id")
+            log = base.unionByName(log.filter(F.col("batch_id") > newest))
+    return latest_by_key(log, keys, values)

@@ -62,9 +62,30 @@ def test_repeated_batch_is_stored_once(spark, tmp_path_factory):
     writer(spark.createDataFrame([(1, 15)], "order_id long, total long"), 1)
     stored = read_changelog(spark, root)
     assert stored.count() == 3
+    from retailflow.streaming.sinks import batch_committed, write_batch
+
+    assert batch_committed(spark, root, 0)
+    assert write_batch(batch, root, 0, ["order_id"]) is False
     assert sorted(tuple(r) for r in latest_by_key(stored, ["order_id"], ["total"]).collect()) == [(1, 15, 1), (2, 20, 0)]
 
 
+def test_snapshot_then_more_batches_keeps_the_current_view(spark, stage, tmp_path_factory):
+    out = fresh(tmp_path_factory, "compact")
+    run_to_end(aggregators.start_order_totals(spark, stage, FOLDER, out, files_per_trigger=1,
+                                              trigger={"availableNow": True}))
+    assert aggregators.compact_totals(spark, out) == 2
+    # The view now reads the snapshot; a later batch updates on top of it.
+    from retailflow.streaming.sinks import ChangelogWriter
+
+    some = aggregators.current_totals(spark, out).select("order_id", "total_amount").limit(3)
+    ChangelogWriter(f"{out}/changelog")(some.withColumn("total_amount", F.lit(1).cast("decimal(18,2)")), 3)
+    view = aggregators.current_totals(spark, out)
+    assert view.filter(F.col("batch_id") == 3).count() == 3
+    expected = orders.valid_order_totals(spark, FOLDER)
+    assert view.count() == expected.count()
+    assert view.filter(F.col("batch_id") < 3).select("order_id", "total_amount").exceptAll(expected).count() == 0
+
+
 def test_destination_and_window_streams_equal_batch(spark, stage, tmp_path_factory):
     out = fresh(tmp_path_factory, "dest")
     run_to_end(aggregators.start_destination_counts(spark, stage, FOLDER, out, files_per_trigger=1))
