@@ -41,11 +41,16 @@ def first_match(dim: DataFrame, key: str, values: list[str], order_col: str = "l
 _MEASURED: dict[tuple, int] = {}
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """Rows times overhead plus the byte length of every value, computed by Spark."""
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())))
+def measured_bytes(df: DataFrame, limit: int | None = None) -> int:
+    """Rows times overhead plus the byte length of every value, computed by Spark.
+
+    With ``limit``, at most ``limit / overhead + 1`` rows are read: a frame
+    with more rows than that exceeds the limit whatever its values, so the
+    measurement stops there and returns a size above the limit.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
     if key not in _MEASURED:
-        _MEASURED[key] = _measure(df)
+        _MEASURED[key] = _measure(df if limit is None else df.limit(limit // _ROW_OVERHEAD + 1))
     return _MEASURED[key]
 
 
@@ -79,7 +84,7 @@ def sized_lookup(lookup: DataFrame, measure: DataFrame | None = None, limit: int
     """
     spark = lookup.sparkSession
     limit = broadcast_limit(spark) if limit is None else limit
-    size = measured_bytes(measure if measure is not None else lookup)
+    size = measured_bytes(measure if measure is not None else lookup, limit)
     if size <= limit:
         return F.broadcast(lookup)
     return lookup.hint("shuffle_merge")

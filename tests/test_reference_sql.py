@@ -75,3 +75,10 @@ def test_matches_reference_sql(spark, name, folder):
     expected = duck_rows(con, SQL[name])
     actual = spark_rows(JOBS[name](spark, path))
     assert_same(actual, expected, f"{name}@{folder}")
+
+
+def test_timeseries_day_grain(spark):
+    path = data_folder("sf0.01")
+    sql = SQL["stage_timeseries"].replace("date_trunc('hour', event_time)", "date_trunc('day', event_time)")
+    expected = duck_rows(duck_for(path), sql)
+    assert_same(spark_rows(analytics.stage_timeseries(spark, path, grain="day")), expected, "daily series")
