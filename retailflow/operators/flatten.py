@@ -18,15 +18,16 @@ PRODUCT_FIELDS = ["product_id", "order_qty", "from_location", "to_location", "un
 
 
 def flatten_orders(orders: DataFrame) -> DataFrame:
-    """One line per non-null product, header fields first.
+    """One line per non-null product: order id, line number, header, product fields.
 
     Header fields win over product fields of the same name.
     """
     exploded = orders.select(*HEADER, F.posexplode("products").alias("_pos", "_p"))
     product_names = set(orders.schema["products"].dataType.elementType.fieldNames())
     fields = [F.col(f"_p.{f}").alias(f) for f in PRODUCT_FIELDS if f in product_names and f not in HEADER]
+    line_no = (F.col("_pos") + 1).cast("int").alias("line_no")
     return (exploded.filter(F.col("_p").isNotNull())
-            .select(*HEADER, (F.col("_pos") + 1).cast("int").alias("line_no"), *fields))
+            .select("order_id", line_no, *[h for h in HEADER if h != "order_id"], *fields))
 
 
 def order_rejects(orders: DataFrame) -> DataFrame:

@@ -82,12 +82,13 @@ class ChangelogWriter:
 
 
 def read_changelog(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root)
+    """All stored micro-batch rows, with ``batch_id`` as a 64-bit id."""
+    return spark.read.parquet(root).withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 def latest_by_key(changelog: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Current value per key: the row with the highest ``batch_id``."""
-    latest = F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_l")
+    latest = F.max_by(F.struct(*values, F.col("batch_id").cast("long").alias("batch_id")), F.col("batch_id")).alias("_l")
     return changelog.groupBy(*keys).agg(latest).select(*keys, *[f"_l.{v}" for v in values], "_l.batch_id")
 
 

@@ -116,7 +116,7 @@ def test_flatten_numbering_and_rejects(spark, base):
     rejects = rows(orders.nested_order_rejects(spark, folder), "order_id", "reason")
     assert rejects == [(2, "missing_products"), (3, "empty_products"), (4, "null_products")]
     assert flatten.flatten_orders(spark.read.parquet(f"{folder}/nested_orders.parquet")).columns[:4] == [
-        "order_id", "time", "ip_address", "line_no"]
+        "order_id", "line_no", "time", "ip_address"]
 
 
 def test_event_time_forms(spark):
