@@ -31,7 +31,8 @@ from retailflow.operators.lookups import Lookups, sized_lookup
 from retailflow.session import job_dir
 from retailflow.sources.tables import RAW_COLUMNS, spread, stream_source, stream_table
 from retailflow.streaming.aggregators import AVAILABLE_NOW
-from retailflow.streaming.sinks import batch_committed, latest_by_key, run_to_end, write_batch
+from retailflow.streaming.sinks import (ChangelogWriter, batch_committed, latest_by_key, read_changelog, run_to_end,
+                                        write_batch)
 
 NAME_COLUMNS = ["to_location_name", "from_location_name"]
 # Most order ids a micro-batch may push into a scan filter.
@@ -152,3 +153,31 @@ def continuous_order_flow(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "order-flow")
     run_to_end(start_order_flow(spark, stream_source(folder, "raw_order_lines"), folder, out))
     return flow_lines(spark, out)
+
+
+STATUS_LOG_SCHEMA = "order_id long, status string, stage_rank int, seq long"
+
+
+def start_status_current(spark: SparkSession, out: str, trigger: dict | None = None,
+                         files_per_trigger: int | None = None):
+    """Keep the current status per order as a stream over the flow's status log.
+
+    The current status is the highest stage rank seen, so an event read twice
+    (a replayed batch) changes nothing. Changed orders are stored per
+    micro-batch under ``status-current/``.
+    """
+    reader = spark.readStream.format("parquet").schema(STATUS_LOG_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    events = reader.load(f"{out}/status")
+    best = events.groupBy("order_id").agg(F.max("stage_rank").alias("stage_rank"))
+    return (best.writeStream.outputMode("update").foreachBatch(ChangelogWriter(f"{out}/status-current"))
+            .option("checkpointLocation", f"{out}/status-current-checkpoint")
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def streamed_status(spark: SparkSession, out: str) -> DataFrame:
+    """Current status per order as kept by :func:`start_status_current`."""
+    latest = latest_by_key(read_changelog(spark, f"{out}/status-current"), ["order_id"], ["stage_rank"])
+    return latest.select("order_id", S.rank_to_status(F.col("stage_rank")).alias("status"),
+                         F.col("stage_rank").cast("int").alias("stage_rank"))

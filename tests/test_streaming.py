@@ -112,6 +112,8 @@ def test_order_flow_stream_equals_batch(spark, stage, tmp_path_factory):
     assert got == want
     current = flow.flow_status(spark, out).select("order_id", "status", "stage_rank")
     assert_same(spark_rows(current), spark_rows(status.order_status_current(spark, FOLDER)), "status")
+    run_to_end(flow.start_status_current(spark, out, files_per_trigger=1))
+    assert_same(spark_rows(flow.streamed_status(spark, out)), spark_rows(current), "streamed status")
     # A repeated micro-batch changes nothing.
     before = flow.flow_lines(spark, out).count()
     flow.OrderFlowBatch(FOLDER, out)(spark.read.parquet(stage).limit(5), 0)
