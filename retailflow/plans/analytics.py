@@ -37,11 +37,31 @@ def _timed_valid(flow: OrderFlow) -> DataFrame:
     return valid.filter(F.col("order_id").isNotNull() & F.col("event_time").isNotNull())
 
 
+CUBE_DIMENSIONS = ["event_date", "to_location", "uom_type"]
+
+
 def stage_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched stage by event day, destination and unit type, with every subtotal."""
-    lines = _timed_valid(OrderFlow(spark, folder, spread_rows=True)).withColumn("event_date", utc_date("event_time"))
-    return (lines.cube("event_date", "to_location", "uom_type")
-            .agg(F.grouping_id().cast("int").alias("grouping_id"), *_measures()))
+    """Enriched stage by event day, destination and unit type, with every subtotal.
+
+    Additive measures are summed per (day, destination, unit type) first and
+    only those few groups are cubed. Distinct orders are cubed over the
+    distinct (group, order) pairs, the narrowest input that keeps them exact.
+    The two small results are joined on the grouping (nulls equal), so no
+    line is expanded eight times with all its measures.
+    """
+    lines = _timed_valid(OrderFlow(spark, folder)).withColumn("event_date", utc_date("event_time"))
+    dims = CUBE_DIMENSIONS
+    groups = lines.groupBy(*dims).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("order_qty").cast("long").alias("_qty"), money_sum().alias("_amount"))
+    additive = groups.cube(*dims).agg(
+        F.grouping_id().cast("int").alias("grouping_id"), F.sum("_lines").alias("line_count"),
+        F.sum("_qty").cast("long").alias("qty_sum"), F.sum("_amount").cast(MONEY).alias("amount"))
+    pairs = lines.select(*dims, "order_id").distinct()
+    orders = pairs.cube(*dims).agg(F.grouping_id().cast("int").alias("grouping_id"),
+                                   F.count_distinct("order_id").alias("order_count"))
+    keys = dims + ["grouping_id"]
+    joined = additive.join(orders, [additive[c].eqNullSafe(orders[c]) for c in keys], "inner")
+    return joined.select(*[additive[c] for c in keys], "line_count", "order_count", "qty_sum", "amount")
 
 
 def stage_timeseries(spark: SparkSession, folder: str, grain: str = "hour") -> DataFrame:
