@@ -24,12 +24,21 @@ STAGES = ["raw", "blocked", "valid", "enriched", "internal", "external"]
 DISTINCT_RSD = 0.005
 
 
-def _measures(with_qty: bool = True) -> list:
-    out = [F.count(F.lit(1)).alias("line_count"), F.count_distinct("order_id").alias("order_count")]
+def measures_by(lines: DataFrame, keys: list[str], with_qty: bool = True) -> DataFrame:
+    """The standard measures per ``keys``, exact, without an expand step.
+
+    Lines are first summed per (keys, order id), which spreads a hot key over
+    its orders; the second aggregation then counts each order once.
+    """
+    partial = [F.count(F.lit(1)).alias("_lines"), money_sum().alias("_amount")]
+    if with_qty:
+        partial.append(F.sum("order_qty").cast("long").alias("_qty"))
+    per_order = lines.groupBy(*keys, "order_id").agg(*partial)
+    final = [F.sum("_lines").alias("line_count"), F.count("order_id").alias("order_count")]
     if with_qty:
-        out.append(F.sum("order_qty").cast("long").alias("qty_sum"))
-    out.append(money_sum().alias("amount"))
-    return out
+        final.append(F.sum("_qty").cast("long").alias("qty_sum"))
+    final.append(F.sum("_amount").cast(MONEY).alias("amount"))
+    return per_order.groupBy(*keys).agg(*final)
 
 
 def _timed_valid(flow: OrderFlow) -> DataFrame:
@@ -69,7 +78,7 @@ def stage_timeseries(spark: SparkSession, folder: str, grain: str = "hour") -> D
     if grain not in ("hour", "day"):
         raise ValueError("grain must be 'hour' or 'day'")
     lines = _timed_valid(OrderFlow(spark, folder)).withColumn("bucket", truncate_utc("event_time", grain))
-    return lines.groupBy("bucket", "to_location").agg(*_measures())
+    return measures_by(lines, ["bucket", "to_location"])
 
 
 def _stage_tags(flow: OrderFlow) -> DataFrame:
@@ -83,7 +92,7 @@ def _stage_tags(flow: OrderFlow) -> DataFrame:
 def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, orders and amount at each of the six stages; every stage present."""
     flow = OrderFlow(spark, folder, spread_rows=True)
-    counts = _stage_tags(flow).groupBy("stage").agg(*_measures(with_qty=False))
+    counts = measures_by(_stage_tags(flow), ["stage"], with_qty=False)
     # The six stage names, so that a stage no line reaches still shows zeros.
     names = spark.createDataFrame([(s, i) for i, s in enumerate(STAGES)], "stage string, _pos int")
     return (F.broadcast(names).join(counts, "stage", "left")
@@ -96,7 +105,7 @@ def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def daily_stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """The stage funnel per event day (null day for unreadable times)."""
     tagged = _stage_tags(OrderFlow(spark, folder, spread_rows=True)).withColumn("event_date", utc_date(parse_event_time("time")))
-    return tagged.groupBy("event_date", "stage").agg(*_measures(with_qty=False))
+    return measures_by(tagged, ["event_date", "stage"], with_qty=False)
 
 
 def top_destinations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
