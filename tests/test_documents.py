@@ -27,3 +27,18 @@ def test_documents_hold_each_orders_external_lines(spark):
         assert r.line_count == len(objects)
         got[r.order_id] = Counter(_canon(o) for o in objects)
     assert got == expected
+
+
+def test_document_files_one_per_order(spark, tmp_path):
+    from retailflow.operators.documents import write_document_files
+
+    folder = data_folder("sf0.01")
+    docs = orders.export_external_orders(spark, folder)
+    target = tmp_path / "partner"
+    write_document_files(docs, str(target))
+    write_document_files(docs, str(target))
+    files = sorted(p.name for p in target.iterdir())
+    expected = {f"{r.order_id}.json": r.document for r in docs.collect()}
+    assert files == sorted(expected)
+    sample = files[0]
+    assert (target / sample).read_text(encoding="utf-8") == expected[sample]
