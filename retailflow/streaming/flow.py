@@ -54,9 +54,12 @@ def line_fates(lines: DataFrame, lookups: Lookups) -> DataFrame:
 class OrderFlowBatch:
     """``foreachBatch`` function running one micro-batch through the order flow."""
 
-    def __init__(self, folder: str, out: str):
+    def __init__(self, folder: str, out: str, document_folder: str | None = None):
+        """``document_folder`` (a shared mount) also receives each written
+        document as ``<order_id>.json``."""
         self.folder = folder
         self.out = out.rstrip("/")
+        self.document_folder = document_folder
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -79,6 +82,9 @@ class OrderFlowBatch:
             lines = lines.unionByName(self._earlier_external_lines(spark, external, batch_id))
         docs = documents.partner_documents(lines)
         write_batch(docs, f"{self.out}/documents", batch_id)
+        if self.document_folder:
+            written = spark.read.parquet(f"{self.out}/documents/batch_id={batch_id}")
+            documents.write_document_files(written, self.document_folder)
 
     def _earlier_external_lines(self, spark: SparkSession, external: DataFrame, batch_id: int) -> DataFrame:
         """Stored external lines of earlier batches for the orders this batch touches.
@@ -112,10 +118,11 @@ class OrderFlowBatch:
 
 
 def start_order_flow(spark: SparkSession, source: str, folder: str, out: str,
-                     trigger: dict | None = None, files_per_trigger: int | None = None):
+                     trigger: dict | None = None, files_per_trigger: int | None = None,
+                     document_folder: str | None = None):
     """Start the order flow over raw lines from ``source``; outputs under ``out``."""
     lines = stream_table(spark, source, "raw_order_lines", files_per_trigger)
-    return (lines.writeStream.foreachBatch(OrderFlowBatch(folder, out))
+    return (lines.writeStream.foreachBatch(OrderFlowBatch(folder, out, document_folder))
             .option("checkpointLocation", f"{out}/checkpoint").trigger(**(trigger or AVAILABLE_NOW)).start())
 
 

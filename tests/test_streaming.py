@@ -100,7 +100,8 @@ def test_destination_and_window_streams_equal_batch(spark, stage, tmp_path_facto
 
 def test_order_flow_stream_equals_batch(spark, stage, tmp_path_factory):
     out = fresh(tmp_path_factory, "flow")
-    run_to_end(flow.start_order_flow(spark, stage, FOLDER, out, files_per_trigger=1))
+    files = fresh(tmp_path_factory, "partner-files")
+    run_to_end(flow.start_order_flow(spark, stage, FOLDER, out, files_per_trigger=1, document_folder=files))
     batch_lines = flow.line_fates(spark.read.parquet(f"{FOLDER}/raw_order_lines.parquet"),
                                   flow.Lookups(spark, FOLDER))
     assert_same(spark_rows(flow.flow_lines(spark, out)), spark_rows(batch_lines), "fates")
@@ -110,6 +111,11 @@ def test_order_flow_stream_equals_batch(spark, stage, tmp_path_factory):
     got = {r.order_id: (r.line_count, sorted(map(json.dumps, map(_canon, json.loads(r.document))))) for r in docs.collect()}
     want = {r.order_id: (r.line_count, sorted(map(json.dumps, map(_canon, json.loads(r.document))))) for r in expected.collect()}
     assert got == want
+    # Delivered files hold the latest document of every order.
+    import pathlib
+
+    delivered = {int(p.stem): p.read_text(encoding="utf-8") for p in pathlib.Path(files).glob("*.json")}
+    assert delivered == {r.order_id: r.document for r in docs.collect()}
     current = flow.flow_status(spark, out).select("order_id", "status", "stage_rank")
     assert_same(spark_rows(current), spark_rows(status.order_status_current(spark, FOLDER)), "status")
     run_to_end(flow.start_status_current(spark, out, files_per_trigger=1))
