@@ -113,15 +113,19 @@ def rejected(classified: DataFrame, value_col: str = "value") -> DataFrame:
             .select("msg_id", "arrived_at", value_col, "reason"))
 
 
-def total_payloads(totals: DataFrame, clock=None) -> DataFrame:
-    """The published order-total message: time, order_id and total_amount, all quoted.
+def total_message(time: Column, order_id: Column, total: Column) -> Column:
+    """The order-total message: ``time``, ``order_id`` and ``total_amount``, all quoted.
 
-    ``totals`` holds ``order_id`` and ``total_amount``. The whole value is null
-    when the total is null, as the message would be unreadable downstream.
+    The total is written with exactly two decimals. The whole message is null
+    when the total is null, as it would be unreadable downstream.
     """
-    amount = F.col("total_amount").cast(MONEY)
-    value = F.to_json(F.struct(
-        format_clock(clock).alias("time"),
-        F.col("order_id").cast("string").alias("order_id"),
-        amount.cast("string").alias("total_amount")))
-    return totals.select("order_id", F.when(amount.isNotNull(), value).alias("value"))
+    amount = total.cast(MONEY)
+    value = F.to_json(F.struct(time.alias("time"), order_id.cast("string").alias("order_id"),
+                               amount.cast("string").alias("total_amount")))
+    return F.when(amount.isNotNull(), value)
+
+
+def total_payloads(totals: DataFrame, clock=None) -> DataFrame:
+    """Each order total of ``totals`` (``order_id``, ``total_amount``) as a message stamped ``clock``."""
+    message = total_message(format_clock(clock), F.col("order_id"), F.col("total_amount"))
+    return totals.select("order_id", message.alias("value"))

@@ -21,6 +21,7 @@ import time as _time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow.functions import codec
 from retailflow.functions.event_time import parse_event_time
 from retailflow.functions.money import money_sum
 from retailflow.operators import lines as L
@@ -46,10 +47,7 @@ def order_totals_stream(valid: DataFrame) -> DataFrame:
 
 def _with_payload(rows: DataFrame) -> DataFrame:
     """Adds the quoted-text message for each changed total, stamped with the batch time."""
-    amount = F.col("total_amount").cast("string")
-    value = F.to_json(F.struct(F.col("time"), F.col("order_id").cast("string").alias("order_id"),
-                               amount.alias("total_amount")))
-    return rows.withColumn("value", F.when(F.col("total_amount").isNotNull(), value))
+    return rows.withColumn("value", codec.total_message(F.col("time"), F.col("order_id"), F.col("total_amount")))
 
 
 def start_order_totals(spark: SparkSession, source: str, folder: str, out: str,
