@@ -98,19 +98,25 @@ def flatten_publish_orders(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.flatten_orders(OrderFlow(spark, folder).table("nested_orders"))
 
 
-def publish_orders(spark: SparkSession, folder: str, raw_stage: str, status_log: str) -> DataFrame:
-    """Flatten nested orders, append the lines to the raw stage and log 'generated'.
+def publish_orders(spark: SparkSession, folder: str, raw_stage: str, status_log: str,
+                   run_id: str = "0") -> DataFrame:
+    """Flatten nested orders, publish the lines to the raw stage and log 'generated'.
 
     Each distinct order id that produced a line gets one 'generated' event;
-    orders without lines get none. Returns the published lines.
+    orders without lines get none. Lines and events land under
+    ``run_id=<run_id>``: publishing the same run again replaces that run's
+    rows instead of doubling them. Returns the published lines (computed
+    from the nested orders, not read back, so a later rerun cannot pull
+    files from under the result).
     """
     from retailflow.operators import status as S
 
     lines = flatten.flatten_orders(OrderFlow(spark, folder).table("nested_orders"))
-    lines.write.mode("append").parquet(raw_stage)
-    published = spark.read.parquet(raw_stage)
-    S.stage_events(lines, "generated").write.mode("append").parquet(status_log)
-    return published
+    run = F.lit(str(run_id)).alias("run_id")
+    for rows, path in ((lines, raw_stage), (S.stage_events(lines, "generated"), status_log)):
+        (rows.select("*", run).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(path))
+    return lines
 
 
 def nested_order_rejects(spark: SparkSession, folder: str) -> DataFrame:

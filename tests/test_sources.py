@@ -36,9 +36,11 @@ def test_nested_locations_documents(spark, tmp_path):
 def test_publish_orders_appends_lines_and_generated_status(spark, tmp_path):
     folder = data_folder("sf0.01")
     stage, log = str(tmp_path / "raw"), str(tmp_path / "status")
-    published = orders.publish_orders(spark, folder, stage, log)
+    published = orders.publish_orders(spark, folder, stage, log, run_id="r1")
+    again = orders.publish_orders(spark, folder, stage, log, run_id="r1")
     lines = orders.flatten_publish_orders(spark, folder)
-    assert published.count() == lines.count()
+    assert published.count() == again.count() == lines.count()
+    assert spark.read.parquet(stage).count() == lines.count()
     events = spark.read.parquet(log)
     assert events.filter(F.col("status") != "generated").count() == 0
     assert events.count() == lines.select("order_id").filter("order_id IS NOT NULL").distinct().count()
