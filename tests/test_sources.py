@@ -54,3 +54,19 @@ def test_stage_landing_stream_equals_batch(spark, tmp_path):
     batch = stages.stage_rows(OrderFlow(spark, folder))
     streamed = spark.read.parquet(root)
     assert_same(spark_rows(streamed.select(*batch.columns)), spark_rows(batch), "stage rows")
+
+
+def test_address_only_blocklist_and_stage_dimensions(spark, tmp_path):
+    from retailflow.sources.dimensions import blocklist_from_addresses
+
+    path = tmp_path / "fraud.json"
+    path.write_text('{"ip_address": "10.0.0.1"}\n{"ip_address": null}\n{"ip_address": "10.0.0.2 "}\n')
+    listed = blocklist_from_addresses(spark, str(path))
+    assert listed.columns == ["ip_address", "listed_at", "source"]
+    assert sorted(r.ip_address for r in listed.collect()) == ["10.0.0.1", "10.0.0.2 "]
+    folder = data_folder("sf0.01")
+    root = str(tmp_path / "stages")
+    stages.land_stage_tables(spark, folder, root).collect()
+    enriched = stages.stage_dimensions(spark, root, "enriched")
+    assert enriched.columns == ["event_time", *stages.STAGE_DIMENSIONS["enriched"], "event_date"]
+    assert stages.stage_dimensions(spark, root, "raw").count() == stages.stage_table(spark, root, "raw").count()
