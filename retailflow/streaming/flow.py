@@ -31,8 +31,8 @@ from retailflow.operators.lookups import Lookups, sized_lookup
 from retailflow.session import job_dir
 from retailflow.sources.tables import RAW_COLUMNS, spread, stream_source, stream_table
 from retailflow.streaming.aggregators import AVAILABLE_NOW
-from retailflow.streaming.sinks import (ChangelogWriter, batch_committed, latest_by_key, read_changelog, run_to_end,
-                                        write_batch)
+from retailflow.streaming.sinks import (ChangelogWriter, batch_committed, current_view, latest_by_key, read_changelog,
+                                        run_to_end, snapshot_current, write_batch)
 
 NAME_COLUMNS = ["to_location_name", "from_location_name"]
 # Most order ids a micro-batch may push into a scan filter.
@@ -146,8 +146,14 @@ def flow_stage(spark: SparkSession, out: str, stage: str) -> DataFrame:
 
 
 def flow_documents(spark: SparkSession, out: str) -> DataFrame:
-    """Current partner document per order: the latest one written."""
-    return latest_by_key(spark.read.parquet(f"{out}/documents"), ["order_id"], ["document", "line_count"])
+    """Current partner document per order: the latest one written (after the newest snapshot)."""
+    return current_view(spark, f"{out}/documents", ["order_id"], ["document", "line_count"], f"{out}/document-snapshots")
+
+
+def compact_documents(spark: SparkSession, out: str) -> int | None:
+    """Snapshot the current documents so that readers skip older document batches."""
+    return snapshot_current(spark, f"{out}/documents", f"{out}/document-snapshots", ["order_id"],
+                            ["document", "line_count"])
 
 
 def flow_status(spark: SparkSession, out: str) -> DataFrame:

@@ -118,6 +118,10 @@ def test_order_flow_stream_equals_batch(spark, stage, tmp_path_factory):
     assert delivered == {r.order_id: r.document for r in docs.collect()}
     current = flow.flow_status(spark, out).select("order_id", "status", "stage_rank")
     assert_same(spark_rows(current), spark_rows(status.order_status_current(spark, FOLDER)), "status")
+    # Compacting the documents leaves the current view unchanged.
+    assert flow.compact_documents(spark, out) == 2
+    compacted = flow.flow_documents(spark, out).select("order_id", "line_count", "document")
+    assert_same(spark_rows(compacted), spark_rows(docs), "compacted documents")
     run_to_end(flow.start_status_current(spark, out, files_per_trigger=1))
     assert_same(spark_rows(flow.streamed_status(spark, out)), spark_rows(current), "streamed status")
     # A repeated micro-batch changes nothing.
