@@ -31,8 +31,9 @@ from retailflow.operators.lookups import Lookups, sized_lookup
 from retailflow.session import job_dir
 from retailflow.sources.tables import RAW_COLUMNS, spread, stream_source, stream_table
 from retailflow.streaming.aggregators import AVAILABLE_NOW
-from retailflow.streaming.sinks import (ChangelogWriter, batch_committed, current_view, latest_by_key, read_changelog,
-                                        run_to_end, snapshot_current, write_batch)
+from retailflow.streaming.sinks import (ChangelogWriter, batch_committed, current_view, latest_by_key,
+                                        newest_complete_batch, path_exists, read_changelog, run_to_end,
+                                        snapshot_current, write_batch)
 
 NAME_COLUMNS = ["to_location_name", "from_location_name"]
 # Most order ids a micro-batch may push into a scan filter.
@@ -156,9 +157,37 @@ def compact_documents(spark: SparkSession, out: str) -> int | None:
                             ["document", "line_count"])
 
 
-def flow_status(spark: SparkSession, out: str) -> DataFrame:
-    """Current status per order over the flow's status log."""
-    return S.current_status(spark.read.parquet(f"{out}/status"))
+def flow_status(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+    """Current status per order: the newest status snapshot plus the log after it.
+
+    The current status is a maximum, so a snapshot combines with later events
+    by taking the maximum again. ``upto`` limits the log to batches up to it.
+    """
+    log = read_changelog(spark, f"{out}/status").select("order_id", "stage_rank", "batch_id")
+    if upto is not None:
+        log = log.filter(F.col("batch_id") <= upto)
+    snaps = f"{out}/status-snapshots"
+    if path_exists(spark, snaps):
+        snapshot = spark.read.parquet(snaps)
+        if upto is not None:
+            # Only older snapshots: a snapshot at ``upto`` may be the one being written.
+            snapshot = snapshot.filter(F.col("upto") < upto)
+        newest = snapshot.select(F.max("upto")).first()[0]
+        if newest is not None:
+            base = snapshot.filter(F.col("upto") == newest).select("order_id", "stage_rank",
+                                                                   F.lit(newest).cast("long").alias("batch_id"))
+            log = base.unionByName(log.filter(F.col("batch_id") > newest))
+    return S.current_status(log)
+
+
+def compact_status(spark: SparkSession, out: str) -> int | None:
+    """Snapshot the current status per order up to the newest finished batch."""
+    upto = newest_complete_batch(spark, f"{out}/status")
+    if upto is None:
+        return None
+    snapshot = flow_status(spark, out, upto=upto).select("order_id", "stage_rank")
+    snapshot.write.mode("overwrite").parquet(f"{out}/status-snapshots/upto={upto}")
+    return upto
 
 
 def continuous_order_flow(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,6 +122,9 @@ def test_order_flow_stream_equals_batch(spark, stage, tmp_path_factory):
     assert flow.compact_documents(spark, out) == 2
     compacted = flow.flow_documents(spark, out).select("order_id", "line_count", "document")
     assert_same(spark_rows(compacted), spark_rows(docs), "compacted documents")
+    assert flow.compact_status(spark, out) == 2
+    assert flow.compact_status(spark, out) == 2
+    assert_same(spark_rows(flow.flow_status(spark, out)), spark_rows(current), "compacted status")
     run_to_end(flow.start_status_current(spark, out, files_per_trigger=1))
     assert_same(spark_rows(flow.streamed_status(spark, out)), spark_rows(current), "streamed status")
     # A repeated micro-batch changes nothing.
