@@ -8,6 +8,7 @@ its own, each task keeps the ids of the words it has met.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,7 +19,9 @@ from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
 SLICE_ROWS = 256
-KEPT_WORDS = 500_000
+KEPT_WORDS = 700_000
+# Letters and the ASCII punctuation after them, which vocabularies encode apart; not the apostrophe of "it's".
+CLOSED_WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 
 _ENCODERS: dict[tuple[int, bool], TextEncoder] = {}
 
@@ -41,6 +44,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = literal_specials
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.by_word = self._ids("one, two\nthree") == self._ids("one,") + self._ids("two") + self._ids("three")
 
     def _ids(self, text: str) -> list[int]:
@@ -65,6 +71,28 @@ class TextEncoder:
         return out
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of new words, put together from those of their letters and closing punctuation."""
+        parts = {}
+        for word in words:
+            found = CLOSED_WORD.fullmatch(word)
+            parts[word] = [x.lower() if x.isascii() else x for x in (found.groups() if found else (word,))]
+        new = {x for some in parts.values() for x in some if x not in self.words}
+        known = self._encode_letters([x for x in new if x.isalpha()])
+        known |= self._encode_parts([x for x in new if x not in known])
+        self.words.update(known)
+        return {word: b"".join([self.words[x] for x in some]) for word, some in parts.items()}
+
+    def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words that have letters alone, told apart by the ids that end a word.
+
+        Nothing is returned if they can't be told apart.
+        """
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        cut = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
+        data = ids.tobytes()
+        return {w: data[a:b] for w, a, b in zip(words, cut, cut[1:])} if len(cut) == len(words) + 1 else {}
+
+    def _encode_parts(self, words: list[str]) -> dict[str, bytes]:
         found = self.tokenizer.encode_batch([words], is_pretokenized=True, add_special_tokens=False)[0]
         ids = np.array(found.ids, dtype="<u4").tobytes()
         owner = np.array([-1 if x is None else x for x in found.word_ids], dtype=np.int64)
