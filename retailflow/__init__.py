@@ -9,4 +9,4 @@ tables for cube and time-series queries. Every operator is a
 Structured Streaming micro-batches.
 """
 
-__all__ = ["session", "sources", "functions", "operators", "plans", "streaming", "jobs"]
+__all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]

@@ -35,6 +35,8 @@ _JSON_WS = "[ \\t\\r\\n]*"
 # One JSON object and nothing after it, apart from white space.
 _OBJECT_TEXT = f"(?s)^{_JSON_WS}\\{{.*\\}}{_JSON_WS}\\z"
 
+_AFTER = "\u2403 end of payload"
+
 
 def encode_lines(lines: DataFrame, fields: list[str] = LINE_FIELDS) -> DataFrame:
     """One ``payload`` per line: a JSON object with every field, nulls written as null."""
@@ -81,9 +83,14 @@ def classify_messages(messages: DataFrame, value_col: str = "value") -> DataFram
     applies. All input columns are kept. Each payload is parsed once.
     """
     text = F.col(value_col)
-    parsed = _once(messages, F.try_parse_json(text).alias("_parsed"))
-    is_object = text.rlike(_OBJECT_TEXT) & F.schema_of_variant(F.col("_parsed")).startswith("OBJECT")
-    objects = _once(parsed, F.when(is_object, F.col("_parsed")).alias("_v")).drop("_parsed")
+    # The parser ignores what follows the first value. Read as the first of two
+    # elements, a payload is whole only if the second is the mark put after it.
+    listed = F.concat(F.lit("["), text, F.lit(f',"{_AFTER}"]'))
+    parsed = _once(messages, F.try_parse_json(listed).alias("_parsed"))
+    value = F.variant_get("_parsed", "$[0]", "variant")
+    whole = text.rlike(_OBJECT_TEXT) & ~text.contains(_AFTER) & F.try_variant_get("_parsed", "$[1]", "string").eqNullSafe(_AFTER)
+    is_object = whole & F.schema_of_variant(value).startswith("OBJECT")
+    objects = _once(parsed, F.when(is_object, value).alias("_v")).drop("_parsed")
     v = F.col("_v")
     probes = [F.schema_of_variant(_field(v, name)).alias(f"_kind_{name}") for name in TYPED_LINE_ORDER]
     typed = [_typed(v, name).alias(name) for name in TYPED_LINE_ORDER]

@@ -63,7 +63,8 @@ def format_clock(clock) -> Column:
     import datetime as _dt
 
     if clock is None:
-        return F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
+        return F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     if isinstance(clock, str):
         clock = _dt.datetime.fromisoformat(clock)
     if clock.tzinfo is not None:

@@ -48,12 +48,24 @@ def measured_bytes(df: DataFrame, limit: int | None = None) -> int:
     with more rows than that exceeds the limit whatever its values, so the
     measurement stops there and returns a size above the limit.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), _file_states(df), limit)
     if key not in _MEASURED:
+        if len(_MEASURED) >= 1000:
+            _MEASURED.clear()
         _MEASURED[key] = _measure(df if limit is None else df.limit(limit // _ROW_OVERHEAD + 1))
     return _MEASURED[key]
 
 
+def _file_states(df: DataFrame) -> tuple:
+    """Name, length and time of change of each file the frame reads."""
+    context, states = df.sparkSession.sparkContext, []
+    for name in sorted(df.inputFiles()):
+        path = context._jvm.org.apache.hadoop.fs.Path(name)
+        state = path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path)
+        states.append((name, state.getLen(), state.getModificationTime()))
+    return tuple(states)
+
+
 def _measure(df: DataFrame) -> int:
     widths = []
     for field in df.schema.fields:

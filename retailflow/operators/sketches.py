@@ -50,7 +50,7 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, tolerance: flo
     if not 0 < tolerance <= support <= 1:
         raise ValueError("need 0 < tolerance <= support <= 1")
     k = int(math.ceil(2.0 / tolerance))
-    summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
+    summaries = df.select(F.col(key).cast("long").alias(key)).filter(F.col(key).isNotNull()).mapInPandas(
         _summarize(key, k), "key long, cnt long")
     merged = summaries.groupBy("key").agg(F.sum("cnt").alias("est_count"))
     n = merged.filter(F.col("key").isNull()).select("est_count").scalar()

@@ -15,23 +15,19 @@ from retailflow.sources.tables import read_table
 
 class OrderFlow:
     def __init__(self, spark: SparkSession, folder: str, broadcast_bytes: int | None = None,
-                 raw: DataFrame | None = None, spread_rows: bool = False):
-        """``spread_rows`` spreads a raw scan with fewer splits than cores (see
-        :func:`retailflow.sources.tables.spread`); jobs with heavy per-row work
-        before their first shuffle ask for it."""
+                 raw: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
-        self.spread_rows = spread_rows
         self.lookups = Lookups(spark, folder, broadcast_bytes)
         self._raw = raw
 
     def raw(self) -> DataFrame:
         if self._raw is not None:
             return self._raw
-        return read_table(self.spark, self.folder, "raw_order_lines", spread_rows=self.spread_rows)
+        return read_table(self.spark, self.folder, "raw_order_lines")
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name, spread_rows=name in ("order_messages", "nested_orders"))
+        return read_table(self.spark, self.folder, name)
 
     def valid(self, lines: DataFrame | None = None) -> DataFrame:
         return L.drop_blocked(self.raw() if lines is None else lines, self.lookups.blocked_addresses())

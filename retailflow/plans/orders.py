@@ -9,7 +9,9 @@ from retailflow.functions import codec
 from retailflow.functions.event_time import parse_event_time, with_event_time
 from retailflow.functions.money import money_sum
 from retailflow.operators import documents, flatten, lines as L, quality
+from retailflow.plans import delivery
 from retailflow.plans.flow import OrderFlow
+from retailflow.session import job_dir
 
 
 def order_totals(valid: DataFrame) -> DataFrame:
@@ -55,9 +57,18 @@ def distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
 
 
-def validate_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines that pass the IP blocklist (the valid stage)."""
-    return OrderFlow(spark, folder).valid()
+def validate_stage(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "0") -> DataFrame:
+    """Write raw lines to the valid stage or, if blocked, to its side output; return the valid ones.
+
+    Orders with a valid line are logged as validated. ``root`` holds the
+    outputs and defaults to a new folder under the shared folder.
+    """
+    root = root or job_dir(spark, "order-flow")
+    screened = OrderFlow(spark, folder).screened()
+    written = delivery.write_split(screened, root, "validated", "blocked", run_id)
+    valid = written.filter(~F.col("blocked")).drop("blocked")
+    delivery.record_status(valid, root, "validated", run_id)
+    return valid
 
 
 def fraud_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,27 +86,40 @@ def validate_as_of_listing(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select(*raw.columns, blocked.alias("blocked"))
 
 
-def enrich_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid lines with destination and source location names."""
-    return OrderFlow(spark, folder).enriched()
+def enrich_stage(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "0") -> DataFrame:
+    """Write valid lines with their location names to the enriched stage and log their orders as enriched."""
+    root = root or job_dir(spark, "order-flow")
+    written = delivery.write_run(OrderFlow(spark, folder).enriched(), root, "enriched", run_id)
+    delivery.record_status(written, root, "enriched", run_id)
+    return written
 
 
-def route_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched lines with their ``route``: 'internal' or 'external'."""
+def route_stage(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "0") -> DataFrame:
+    """Write enriched lines to the internal or the external stage and log their orders as routed."""
+    root = root or job_dir(spark, "order-flow")
     flow = OrderFlow(spark, folder)
-    return flow.routed(flow.enriched())
+    written = delivery.write_split(flow.routed(flow.enriched()), root, "routed", "route", run_id)
+    delivery.record_status(written, root, "routed", run_id)
+    return written
 
 
-def export_external_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """One partner document per order with externally routed lines."""
+def export_external_orders(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "0") -> DataFrame:
+    """Write one partner document per order with externally routed lines.
+
+    Orders are logged as external_routed once their documents are written.
+    """
+    root = root or job_dir(spark, "order-flow")
     flow = OrderFlow(spark, folder)
     external = L.external_lines(flow.routed(flow.enriched()))
-    return documents.partner_documents(external)
+    written = delivery.write_run(documents.partner_documents(external), root, "partner_documents", run_id)
+    delivery.record_status(written, root, "external_routed", run_id)
+    return written
 
 
 def flatten_publish_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Nested orders flattened into raw-stage lines with ``line_no``."""
-    return flatten.flatten_orders(OrderFlow(spark, folder).table("nested_orders"))
+    """Flatten nested orders, publish the lines to a raw stage and log their orders as generated."""
+    root = job_dir(spark, "order-flow")
+    return publish_orders(spark, folder, f"{root}/raw", f"{root}/status_log/status_of=generated")
 
 
 def publish_orders(spark: SparkSession, folder: str, raw_stage: str, status_log: str,

@@ -16,12 +16,13 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailflow.functions.event_time import parse_event_time, utc_date
 from retailflow.operators import lines as L
 from retailflow.plans.flow import OrderFlow
 from retailflow.session import job_dir
-from retailflow.sources.tables import RAW_COLUMNS
+from retailflow.sources.tables import RAW_COLUMNS, RAW_LINE_SCHEMA
 
 STAGE_NAMES = ["raw", "valid", "enriched", "internal"]
 NAME_COLUMNS = ["to_location_name", "from_location_name"]
@@ -57,11 +58,18 @@ def write_stage_rows(rows: DataFrame, root: str) -> None:
      .partitionBy(*PARTITION_COLUMNS).parquet(root))
 
 
+def read_stages(spark: SparkSession, root: str) -> DataFrame:
+    """All landed and rejected rows, also where there are none."""
+    fields = [*RAW_LINE_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in NAME_COLUMNS), T.StructField("event_time", T.TimestampType()),
+              T.StructField("outcome", T.StringType()), T.StructField("stage", T.StringType()), T.StructField("event_date", T.DateType())]
+    return spark.read.schema(T.StructType(fields)).parquet(root)
+
+
 def stage_table(spark: SparkSession, root: str, stage: str, outcome: str = "landed") -> DataFrame:
     """One landed stage (or its rejects) as a table with ``event_time`` and ``event_date``."""
     if stage not in STAGE_NAMES:
         raise ValueError(f"stage must be one of {STAGE_NAMES}")
-    rows = spark.read.parquet(root).filter((F.col("outcome") == outcome) & (F.col("stage") == stage))
+    rows = read_stages(spark, root).filter((F.col("outcome") == outcome) & (F.col("stage") == stage))
     names = NAME_COLUMNS if stage in ("enriched", "internal") else []
     return rows.select(*RAW_COLUMNS, *names, "event_time", "event_date")
 
@@ -84,7 +92,7 @@ def stage_dimensions(spark: SparkSession, root: str, stage: str) -> DataFrame:
 
 def stage_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected rows of every stage, with their ``stage``."""
-    return spark.read.parquet(root).filter(F.col("outcome") == "rejected").drop("outcome", "event_date")
+    return read_stages(spark, root).filter(F.col("outcome") == "rejected").drop("outcome", "event_date")
 
 
 def land_stage_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -93,8 +101,8 @@ def land_stage_tables(spark: SparkSession, folder: str, root: str | None = None)
     ``root`` defaults to a new folder under the session's shared folder.
     """
     root = root or job_dir(spark, "stage-tables")
-    write_stage_rows(stage_rows(OrderFlow(spark, folder, spread_rows=True)), root)
-    landed = spark.read.parquet(root).filter(F.col("outcome") == "landed")
+    write_stage_rows(stage_rows(OrderFlow(spark, folder)), root)
+    landed = read_stages(spark, root).filter(F.col("outcome") == "landed")
     return landed.groupBy("stage", "event_date").agg(F.count(F.lit(1)).alias("line_count"))
 
 
@@ -112,9 +120,12 @@ def rebuild_stage_day(spark: SparkSession, folder: str, day: _dt.date | str | No
     dated = raw.withColumn("_day", utc_date(parse_event_time("time")))
     if day is None:
         day = flow.valid(dated).filter(F.col("order_id").isNotNull()).agg(F.min("_day")).first()[0]
+    if day is None:  # no valid line, so no day to rebuild
+        return stage_table(spark, root, "valid").drop("event_date")
     if isinstance(day, str):
         day = _dt.date.fromisoformat(day)
     chosen = dated.filter((F.col("_day") == F.lit(day)) & F.col("order_id").isNotNull()).drop("_day")
     rows = stage_rows(flow, chosen).filter((F.col("stage") == "valid") & (F.col("outcome") == "landed"))
-    write_stage_rows(rows, root)
+    partition = f"{root.rstrip('/')}/outcome=landed/stage=valid/event_date={day}"
+    rows.drop(*PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(partition)
     return stage_table(spark, root, "valid").filter(F.col("event_date") == F.lit(day)).drop("event_date")

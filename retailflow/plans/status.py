@@ -12,31 +12,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators import status as S
+from retailflow.plans import delivery
 from retailflow.plans.flow import OrderFlow
+from retailflow.session import job_dir
 
 
 def _reach(flow: OrderFlow) -> DataFrame:
     return S.order_reach(flow.screened_routed())
 
 
-def order_status_events(spark: SparkSession, folder: str) -> DataFrame:
-    """One event per order id and stage reached."""
-    return S.reach_events(_reach(OrderFlow(spark, folder)))
+def order_status_events(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "0") -> DataFrame:
+    """Append one event per order id and stage reached to the status log and return them."""
+    events = S.reach_events(_reach(OrderFlow(spark, folder)))
+    return delivery.write_run(events, root or job_dir(spark, "order-status"), "status_log/status_of=all", run_id)
 
 
-def order_status_current(spark: SparkSession, folder: str) -> DataFrame:
-    """The furthest stage each order reached."""
+def order_status_current(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "0") -> DataFrame:
+    """Log the orders' status events and bring the status table up to date; the furthest stage of each order."""
+    root = root or job_dir(spark, "order-status")
+    return delivery.upsert_status(order_status_events(spark, folder, root, run_id), root)
+
+
+def furthest_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """The furthest stage each order reached, without writing anything."""
     return S.reach_current(_reach(OrderFlow(spark, folder)))
 
 
 def status_report(spark: SparkSession, folder: str) -> DataFrame:
     """Current status of every order."""
-    return order_status_current(spark, folder).select("order_id", "status")
+    return furthest_stages(spark, folder).select("order_id", "status")
 
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of orders per current status."""
-    return order_status_current(spark, folder).groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
+    return furthest_stages(spark, folder).groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def status_lookup(spark: SparkSession, folder: str, order_id: int | None = None) -> DataFrame:

@@ -23,15 +23,17 @@ from pyspark.sql import functions as F
 
 from retailflow.functions import codec
 from retailflow.functions.event_time import parse_event_time
-from retailflow.functions.money import money_sum
+from retailflow.functions.money import MONEY, money_sum
 from retailflow.operators import lines as L
 from retailflow.operators.lookups import Lookups
 from retailflow.session import job_dir
 from retailflow.sources.tables import stream_source, stream_table
-from retailflow.streaming.sinks import (ChangelogWriter, current_view, latest_by_key, read_changelog, run_to_end,
+from retailflow.streaming.sinks import (ChangelogWriter, current_view, latest_by_key, path_exists, read_changelog, run_to_end,
                                         snapshot_current)
 
 AVAILABLE_NOW = {"availableNow": True}
+TOTAL_COLUMNS = f"order_id long, total_amount {MONEY}, time string, value string"
+COUNT_COLUMNS = "to_location int, total_product long, time string"
 
 
 def valid_stream(spark: SparkSession, source: str, folder: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -68,7 +70,8 @@ def start_order_totals(spark: SparkSession, source: str, folder: str, out: str,
 
 def current_totals(spark: SparkSession, out: str) -> DataFrame:
     """Current total per order: its latest changelog row (after the newest snapshot, if any)."""
-    return current_view(spark, f"{out}/changelog", ["order_id"], ["total_amount"], f"{out}/snapshots")
+    return current_view(spark, f"{out}/changelog", ["order_id"], ["total_amount"], f"{out}/snapshots",
+                        columns=TOTAL_COLUMNS)
 
 
 def compact_totals(spark: SparkSession, out: str) -> int | None:
@@ -90,7 +93,7 @@ def order_price_aggregator(spark: SparkSession, folder: str) -> DataFrame:
 def order_total_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Every emitted total with its batch stamp and published message."""
     out = _drain_totals(spark, folder)
-    return read_changelog(spark, f"{out}/changelog").select(
+    return read_changelog(spark, f"{out}/changelog", TOTAL_COLUMNS).select(
         "batch_id", "time", "order_id", "total_amount", "value", "event_date")
 
 
@@ -113,6 +116,8 @@ def resume_order_totals_after_stop(spark: SparkSession, folder: str, stop_after:
         progress = first.lastProgress
         if progress and progress.get("batchId", -1) >= stop_after - 1:
             break
+        if progress and not first.status["isTriggerActive"] and not first.status["isDataAvailable"]:
+            break  # all input is read
         _time.sleep(0.2)
     first.stop()
     run_to_end(start_order_totals(spark, source, folder, out, files_per_trigger=files_per_trigger))
@@ -139,7 +144,7 @@ def destination_aggregator(spark: SparkSession, folder: str) -> DataFrame:
     """Running internal line counts per destination, drained; the final count per destination."""
     out = job_dir(spark, "destination-counts")
     run_to_end(start_destination_counts(spark, stream_source(folder, "raw_order_lines"), folder, out))
-    return latest_by_key(read_changelog(spark, f"{out}/changelog"), ["to_location"], ["total_product"]) \
+    return latest_by_key(read_changelog(spark, f"{out}/changelog", COUNT_COLUMNS), ["to_location"], ["total_product"]) \
         .select("to_location", "total_product")
 
 
@@ -163,7 +168,14 @@ def start_watermarked_totals(spark: SparkSession, source: str, folder: str, out:
 
 
 def watermarked_order_totals_stream(spark: SparkSession, folder: str, delay: str = "1 hour") -> DataFrame:
-    """Watermarked totals per order and order time, drained; the groups finalised so far."""
+    """Watermarked totals per order and order time, drained.
+
+    Groups newer than the watermark are still open and not returned, so the
+    last ``delay`` before the newest order time is missing.
+    """
     out = job_dir(spark, "watermarked-totals")
     run_to_end(start_watermarked_totals(spark, stream_source(folder, "raw_order_lines"), folder, out, delay))
-    return spark.read.parquet(f"{out}/totals")
+    columns = f"order_id long, event_time timestamp, total_amount {MONEY}, line_count long"
+    if not path_exists(spark, f"{out}/totals"):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(f"{out}/totals")

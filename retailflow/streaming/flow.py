@@ -23,21 +23,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailflow.functions.event_time import parse_event_time, utc_date
 from retailflow.operators import documents, lines as L
 from retailflow.operators import status as S
-from retailflow.operators.lookups import Lookups, sized_lookup
+from retailflow.operators.lookups import Lookups
 from retailflow.session import job_dir
-from retailflow.sources.tables import RAW_COLUMNS, spread, stream_source, stream_table
+from retailflow.sources.tables import RAW_COLUMNS, RAW_LINE_SCHEMA, stream_source, stream_table
 from retailflow.streaming.aggregators import AVAILABLE_NOW
 from retailflow.streaming.sinks import (ChangelogWriter, batch_committed, current_view, latest_by_key,
                                         newest_complete_batch, path_exists, read_changelog, run_to_end,
                                         snapshot_current, write_batch)
 
 NAME_COLUMNS = ["to_location_name", "from_location_name"]
-# Most order ids a micro-batch may push into a scan filter.
-MAX_PUSHED_IDS = 20_000
 
 
 def line_fates(lines: DataFrame, lookups: Lookups) -> DataFrame:
@@ -67,14 +66,13 @@ class OrderFlowBatch:
         if batch_committed(spark, f"{self.out}/status", batch_id):
             return
         lookups = Lookups(spark, self.folder)
-        fates = line_fates(spread(batch), lookups).withColumn("event_date", utc_date(parse_event_time("time")))
-        fates = fates.persist()
-        try:
-            write_batch(fates, f"{self.out}/lines", batch_id, ["fate", "event_date"], sort_by=["order_id"])
-            self._export(spark, fates, batch_id)
-            self._record_status(fates, batch_id)
-        finally:
-            fates.unpersist()
+        fates = line_fates(batch, lookups).withColumn("event_date", utc_date(parse_event_time("time")))
+        write_batch(fates, f"{self.out}/lines", batch_id, ["fate", "event_date"], sort_by=["order_id"])
+        # A replayed batch finds its lines written; documents and status follow
+        # those lines, whatever the lookups say by now.
+        written = spark.read.schema(fates.schema).parquet(f"{self.out}/lines/batch_id={batch_id}")
+        self._export(spark, written, batch_id)
+        self._record_status(written, batch_id)
 
     def _export(self, spark: SparkSession, fates: DataFrame, batch_id: int) -> None:
         external = fates.filter((F.col("fate") == "external") & F.col("order_id").isNotNull())
@@ -91,19 +89,12 @@ class OrderFlowBatch:
         """Stored external lines of earlier batches for the orders this batch touches.
 
         An order's lines can come from any earlier batch and day (an order id
-        can be reused by a later run). A micro-batch touches few orders:
-        their ids go into the scan as a filter, which skips row groups of the
-        files sorted by order id. A large set (a backfill) is joined instead.
+        can be reused by a later run).
         """
         touched = external.select("order_id").distinct()
-        stored = (spark.read.parquet(f"{self.out}/lines")
+        stored = (stored_lines(spark, self.out)
                   .filter((F.col("fate") == "external") & (F.col("batch_id") < batch_id)))
-        few = touched.limit(MAX_PUSHED_IDS + 1).collect()
-        if len(few) <= MAX_PUSHED_IDS:
-            earlier = stored.filter(F.col("order_id").isin([r[0] for r in few]))
-        else:
-            earlier = stored.join(sized_lookup(touched), "order_id", "left_semi")
-        return earlier.select(*RAW_COLUMNS, *NAME_COLUMNS)
+        return stored.join(touched, "order_id", "left_semi").select(*RAW_COLUMNS, *NAME_COLUMNS)
 
     def _record_status(self, fates: DataFrame, batch_id: int) -> None:
         """Status events of the batch's orders, from one aggregation per order.
@@ -127,14 +118,23 @@ def start_order_flow(spark: SparkSession, source: str, folder: str, out: str,
             .option("checkpointLocation", f"{out}/checkpoint").trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+def stored_lines(spark: SparkSession, out: str) -> DataFrame:
+    """All lines the flow has stored, also where there are none."""
+    fields = [*RAW_LINE_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in [*NAME_COLUMNS, "fate"]),
+              T.StructField("batch_id", T.LongType()), T.StructField("event_date", T.DateType())]
+    if not path_exists(spark, f"{out}/lines"):
+        return spark.createDataFrame([], T.StructType(fields))
+    return spark.read.schema(T.StructType(fields)).parquet(f"{out}/lines")
+
+
 def flow_lines(spark: SparkSession, out: str) -> DataFrame:
     """Every line the flow has seen, with names and fate."""
-    return spark.read.parquet(f"{out}/lines").select(*RAW_COLUMNS, *NAME_COLUMNS, "fate")
+    return stored_lines(spark, out).select(*RAW_COLUMNS, *NAME_COLUMNS, "fate")
 
 
 def flow_stage(spark: SparkSession, out: str, stage: str) -> DataFrame:
     """A stage view: 'valid', 'enriched', 'internal', 'external' or 'blocked'."""
-    lines = spark.read.parquet(f"{out}/lines")
+    lines = stored_lines(spark, out)
     if stage == "valid":
         return lines.filter(F.col("fate") != "blocked").select(*RAW_COLUMNS)
     if stage == "enriched":

@@ -18,7 +18,7 @@ from retailflow.operators import lines as L
 from retailflow.operators.lookups import Lookups
 from retailflow.session import job_dir
 from retailflow.sources.tables import LINE_FIELD_TYPES, stream_source, stream_table
-from retailflow.streaming.aggregators import AVAILABLE_NOW, order_totals_stream
+from retailflow.streaming.aggregators import AVAILABLE_NOW, TOTAL_COLUMNS, order_totals_stream
 from retailflow.streaming.sinks import ChangelogWriter, latest_by_key, read_changelog, run_to_end
 
 DECODED_SCHEMA = T.StructType(
@@ -83,5 +83,5 @@ def message_stream_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "message-totals")
     run_to_end(start_decode(spark, stream_source(folder, "order_messages"), out))
     run_to_end(start_message_totals(spark, out, folder))
-    return latest_by_key(read_changelog(spark, f"{out}/totals"), ["order_id"], ["total_amount"]) \
+    return latest_by_key(read_changelog(spark, f"{out}/totals", TOTAL_COLUMNS), ["order_id"], ["total_amount"]) \
         .select("order_id", "total_amount")

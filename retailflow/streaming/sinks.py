@@ -76,13 +76,26 @@ class ChangelogWriter:
         if self.transform is not None:
             rows = self.transform(rows)
         rows = rows.withColumn("event_date", utc_date(F.to_timestamp(F.concat(F.col("time"), F.lit("Z")))))
-        if self.preview:
-            batch.show(20, truncate=False)
-        write_batch(rows, self.root, batch_id, ["event_date"])
-
-
-def read_changelog(spark: SparkSession, root: str) -> DataFrame:
-    """All stored micro-batch rows, with ``batch_id`` as a 64-bit id."""
+        if not self.preview:
+            write_batch(rows, self.root, batch_id, ["event_date"])
+            return
+        rows = rows.persist()  # shown and written from one computation
+        try:
+            rows.select(batch.columns).show(20, truncate=False)
+            write_batch(rows, self.root, batch_id, ["event_date"])
+        finally:
+            rows.unpersist()
+
+
+def read_changelog(spark: SparkSession, root: str, columns: str | None = None) -> DataFrame:
+    """All stored micro-batch rows, with ``batch_id`` as a 64-bit id.
+
+    With ``columns`` (names and types) a changelog without rows, or not yet
+    begun, reads as an empty table.
+    """
+    if columns:
+        schema = f"{columns}, batch_id long, event_date date"
+        return spark.read.schema(schema).parquet(root) if path_exists(spark, root) else spark.createDataFrame([], schema)
     return spark.read.parquet(root).withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
@@ -125,9 +138,9 @@ def snapshot_current(spark: SparkSession, root: str, snapshot_root: str, keys: l
 
 
 def current_view(spark: SparkSession, root: str, keys: list[str], values: list[str],
-                 snapshot_root: str | None = None, upto: int | None = None) -> DataFrame:
+                 snapshot_root: str | None = None, upto: int | None = None, columns: str | None = None) -> DataFrame:
     """Latest row per key: the newest snapshot (if any) plus the changelog after it."""
-    log = read_changelog(spark, root).select(*keys, *values, "batch_id")
+    log = read_changelog(spark, root, columns).select(*keys, *values, "batch_id")
     if upto is not None:
         log = log.filter(F.col("batch_id") <= upto)
     if snapshot_root and path_exists(spark, snapshot_root):

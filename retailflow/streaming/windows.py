@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.event_time import parse_event_time
-from retailflow.functions.money import money_sum
+from retailflow.functions.money import MONEY, money_sum
 from retailflow.session import job_dir
 from retailflow.sources.tables import stream_source, stream_table
 from retailflow.streaming.aggregators import AVAILABLE_NOW
 from retailflow.streaming.sinks import ChangelogWriter, latest_by_key, read_changelog, run_to_end
 
+WINDOW_COLUMNS = f"window_start timestamp, window_end timestamp, line_count long, amount {MONEY}, time string"
+
 
 def windowed_counts(lines: DataFrame, width: str = "1 hour") -> DataFrame:
     timed = lines.withColumn("event_time", parse_event_time("time")).filter(F.col("event_time").isNotNull())
@@ -35,7 +37,7 @@ def start_windowed_counts(spark: SparkSession, source: str, out: str, width: str
 
 
 def current_windows(spark: SparkSession, out: str) -> DataFrame:
-    return latest_by_key(read_changelog(spark, f"{out}/changelog"), ["window_start"],
+    return latest_by_key(read_changelog(spark, f"{out}/changelog", WINDOW_COLUMNS), ["window_start"],
                          ["window_end", "line_count", "amount"]).drop("batch_id")
 
 

@@ -17,7 +17,8 @@ def test_documents_hold_each_orders_external_lines(spark):
     folder = data_folder("odd")
     docs = orders.export_external_orders(spark, folder)
     routed = orders.route_stage(spark, folder).filter((F.col("route") == "external") & F.col("order_id").isNotNull())
-    lines = routed.drop("route").select(F.col("order_id"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("j"))
+    lines = routed.drop("route").select(F.col("order_id"), F.to_json(F.struct("*"), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}).alias("j"))
     expected = {}
     for r in lines.collect():
         expected.setdefault(r.order_id, Counter())[_canon(json.loads(r.j))] += 1
