@@ -24,7 +24,9 @@ from retailflow.llm.shingles import mix, shingle_set
 
 LEVELS = 3
 SPARE_TOKENS = 28
-MOST_BRANCHINGS = 40
+# A large node branches by so many further tokens at once, as often as keeps a pair at the threshold together once on average.
+STEP_TOKENS = 4
+MOST_BRANCHINGS = 10
 
 
 @dataclass(frozen=True)
@@ -95,11 +97,12 @@ def small_nodes(sets: DataFrame, near: Similarity) -> DataFrame:
         placed = placed.filter("large")
         if depth == MOST_BRANCHINGS or placed.isEmpty():
             break
-        again = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(1000)) < round(1000 * (100 / near.percent - 1))
-        picks = F.when(again, F.array(F.lit(2), F.lit(3))).otherwise(F.array(F.lit(2)))
-        token = F.pmod(F.xxhash64("node", "pick"), F.lit(SPARE_TOKENS)).cast("int")
-        placed = placed.select("node", "id", "size", F.explode(picks).alias("pick")).join(sets.select("id", "spare"), "id") \
-            .select("id", "size", F.xxhash64("node", "pick", F.get("spare", token)).alias("node"))
+        wanted = (100 / near.percent) ** STEP_TOKENS
+        more = F.when(F.pmod(F.xxhash64("node"), F.lit(1000)) < int(1000 * (wanted % 1)), 1).otherwise(0)
+        picks = F.sequence(F.lit(1), F.lit(int(wanted)) + more)
+        tokens = [F.get("spare", F.pmod(F.xxhash64("node", "pick", F.lit(i)), F.lit(SPARE_TOKENS)).cast("int")) for i in range(STEP_TOKENS)]
+        placed = placed.join(sets.select("id", "spare"), "id").select("id", "size", "node", "spare", F.explode(picks).alias("pick")) \
+            .select("id", "size", F.xxhash64("node", "pick", *tokens).alias("node"))
     parts = F.greatest(F.ceil(F.col("texts") / near.node_texts), F.ceil(F.col("shingles") / near.node_shingles))
     rest = placed.withColumn("parts", parts)
     own = rest.select(F.xxhash64("node", F.pmod(F.xxhash64("id"), "parts")).alias("node"), "id")
