@@ -75,7 +75,7 @@ def count_tokens(spark: SparkSession, folder: str, end_id: int = END_ID, block_i
     earlier = W.partitionBy("file").orderBy("block").rowsBetween(W.unboundedPreceding, -1)
     stitched = found.select(
         "file", "ends", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("texts_before"),
-        F.coalesce(F.max(F.element_at("ends", -1)).over(earlier), F.lit(0)).alias("last_end"))
+        F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(earlier), F.lit(0)).alias("last_end"))
     texts = stitched.select("file", "texts_before", "last_end", "ends", F.posexplode("ends").alias("i", "stop"))
     start = F.when(F.col("i") == 0, F.col("last_end")).otherwise(F.expr("ends[i - 1]"))
     return texts.select("file", (F.col("texts_before") + F.col("i")).alias("place"), start.alias("start"), (F.col("stop") - start).alias("n_tokens"))
