@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.event_time import parse_event_time, utc_date
-from retailflow.functions.money import money_sum
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -66,14 +65,6 @@ def key_conflicts(dim: DataFrame, key: str, label: str, order_col: str = "load_s
                     "winner_load_seq", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("values_differ")))
 
 
-def unknown_products(valid: DataFrame, catalogue_ids: DataFrame) -> DataFrame:
-    """Per product id missing from the catalogue: lines, orders and amount."""
-    missing = valid.filter(F.col("product_id").isNotNull()).join(catalogue_ids, "product_id", "left_anti")
-    return (missing.groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("line_count"), F.count_distinct("order_id").alias("order_count"),
-                 money_sum().alias("amount")))
-
-
 def location_misses(valid: DataFrame, location_ids: DataFrame) -> DataFrame:
     """Per role ('to', 'from') and location id with no location document: line count."""
     roles = F.explode(F.array(

@@ -1,59 +1,28 @@
-"""Heavy hitters in one pass, with bounded memory per task.
-
-Each task folds its Arrow batches into a Misra-Gries summary of at most
-``k`` counters (mergeable summaries: adding two summaries and subtracting the
-(k+1)-th largest count keeps every estimate within n/(k+1) below the true
-count). Only the summaries, at most ``k`` rows per task plus the task's row
-count, are shuffled and added up. With ``k + 1 >= 2 / tolerance`` every
-estimate is within ``tolerance * n / 2`` below its exact count, so reporting
-keys whose estimate reaches ``(support - tolerance / 2) * n`` returns every
-key with at least ``support * n`` rows and none with fewer than
-``(support - tolerance) * n``.
-"""
+"""Heavy hitters in one pass, with bounded memory per task."""
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _summarize(key: str, k: int):
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        n = 0
-        for pdf in batches:
-            values = pdf[key].dropna().to_numpy(dtype="int64")
-            n += len(values)
-            if len(values) == 0:
-                continue
-            keys, counts = np.unique(values, return_counts=True)
-            summary = summary.add(pd.Series(counts, index=keys), fill_value=0).astype("int64")
-            if len(summary) > k:
-                cut = np.partition(summary.to_numpy(), len(summary) - k - 1)[len(summary) - k - 1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out_keys = pd.array(list(summary.index) + [None], dtype="Int64")
-        out_counts = pd.array(list(summary.to_numpy()) + [n], dtype="Int64")
-        yield pd.DataFrame({"key": out_keys, "cnt": out_counts})
-    return run
-
-
 def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, tolerance: float = 0.005) -> DataFrame:
     """Keys holding at least ``support`` of the non-null rows, with estimated counts.
 
-    Returns ``key`` (named as the input column) and ``est_count``.
+    Every such key is returned, and none with under ``support - tolerance`` of
+    the rows; estimates are off by at most half the tolerance. Tasks keep a
+    sketch of the most frequent keys, whose error shrinks with the number of
+    keys it tracks; rows are counted in the same pass. Returns ``key`` (named
+    as the input column) and ``est_count``.
     """
     if not 0 < tolerance <= support <= 1:
         raise ValueError("need 0 < tolerance <= support <= 1")
-    k = int(math.ceil(2.0 / tolerance))
-    summaries = df.select(F.col(key).cast("long").alias(key)).filter(F.col(key).isNotNull()).mapInPandas(
-        _summarize(key, k), "key long, cnt long")
-    merged = summaries.groupBy("key").agg(F.sum("cnt").alias("est_count"))
-    n = merged.filter(F.col("key").isNull()).select("est_count").scalar()
-    threshold = F.lit(support - tolerance / 2.0) * n
-    return (merged.filter(F.col("key").isNotNull() & (F.col("est_count") >= threshold))
-            .select(F.col("key").alias(key), "est_count"))
+    least = support - tolerance / 2
+    tracked = math.ceil(16 / tolerance)
+    returned = min(tracked, math.ceil(2 / least))
+    counted = df.select(F.col(key).alias("key")).filter("key IS NOT NULL").agg(
+        F.count("key").alias("n"), F.expr(f"approx_top_k(key, {returned}, {tracked})").alias("top"))
+    return counted.select("n", F.inline("top").alias("item", "count")).filter(F.col("count") >= least * F.col("n")) \
+        .select(F.col("item").alias(key), F.col("count").alias("est_count"))

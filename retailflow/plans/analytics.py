@@ -52,25 +52,15 @@ CUBE_DIMENSIONS = ["event_date", "to_location", "uom_type"]
 def stage_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched stage by event day, destination and unit type, with every subtotal.
 
-    Additive measures are summed per (day, destination, unit type) first and
-    only those few groups are cubed. Distinct orders are cubed over the
-    distinct (group, order) pairs, the narrowest input that keeps them exact.
-    The two small results are joined on the grouping (nulls equal), so no
-    line is expanded eight times with all its measures.
+    Lines are shuffled once, by order id. Next to each other, an order's lines
+    are summed for each of the eight groupings, so that an order counts once in
+    each; what is left to add up across orders is combined before its shuffle.
     """
     lines = _timed_valid(OrderFlow(spark, folder)).withColumn("event_date", utc_date("event_time"))
-    dims = CUBE_DIMENSIONS
-    groups = lines.groupBy(*dims).agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("order_qty").cast("long").alias("_qty"), money_sum().alias("_amount"))
-    additive = groups.cube(*dims).agg(
-        F.grouping_id().cast("int").alias("grouping_id"), F.sum("_lines").alias("line_count"),
-        F.sum("_qty").cast("long").alias("qty_sum"), F.sum("_amount").cast(MONEY).alias("amount"))
-    pairs = lines.select(*dims, "order_id").distinct()
-    orders = pairs.cube(*dims).agg(F.grouping_id().cast("int").alias("grouping_id"),
-                                   F.count_distinct("order_id").alias("order_count"))
-    keys = dims + ["grouping_id"]
-    joined = additive.join(orders, [additive[c].eqNullSafe(orders[c]) for c in keys], "inner")
-    return joined.select(*[additive[c] for c in keys], "line_count", "order_count", "qty_sum", "amount")
+    rolled_up = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))).alias("grouping_id")
+    copies = lines.select("order_id", *CUBE_DIMENSIONS, "order_qty", "product_price").repartition("order_id").select("*", rolled_up)
+    kept = [F.when(F.col("grouping_id").bitwiseAND(4 >> i) == 0, F.col(c)).alias(c) for i, c in enumerate(CUBE_DIMENSIONS)]
+    return measures_by(copies.select("order_id", *kept, "grouping_id", "order_qty", "product_price"), [*CUBE_DIMENSIONS, "grouping_id"])
 
 
 def stage_timeseries(spark: SparkSession, folder: str, grain: str = "hour") -> DataFrame:
@@ -81,31 +71,35 @@ def stage_timeseries(spark: SparkSession, folder: str, grain: str = "hour") -> D
     return measures_by(lines, ["bucket", "to_location"])
 
 
-def _stage_tags(flow: OrderFlow) -> DataFrame:
-    """Every raw line once per stage it reaches, as a ``stage`` column."""
-    lines = flow.screened_routed()
-    tags = F.when(F.col("blocked"), F.array(F.lit("raw"), F.lit("blocked"))).otherwise(
-        F.array(F.lit("raw"), F.lit("valid"), F.lit("enriched"), F.col("route")))
-    return lines.withColumn("stage", F.explode(tags))
+def _funnel(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Measures of all six stages per ``keys``, from one row per order instead of one per line and stage."""
+    valid, internal = ~F.col("blocked"), F.col("route") == "internal"
+    reached = {"raw": F.lit(True), "blocked": ~valid, "valid": valid, "internal": valid & internal, "external": valid & ~internal}
+    per_order, total = [], []
+    for stage, here in reached.items():
+        count, amount = f"{stage}_lines", f"{stage}_amount"
+        per_order += [F.count_if(here).alias(count), money_sum(F.when(here, F.col("product_price"))).alias(amount)]
+        total += [F.sum(count).alias(count), F.count(F.when(F.col(count) > 0, F.col("order_id"))).alias(f"{stage}_orders"),
+                  F.sum(amount).cast(MONEY).alias(amount)]
+    sums = lines.groupBy(*keys, "order_id").agg(*per_order).groupBy(*keys).agg(*total)
+    # Every valid line is enriched.
+    rows = [F.struct(F.lit(stage).alias("stage"), *[F.col(f"{of}_{x}").alias(name) for x, name in
+                                                   (("lines", "line_count"), ("orders", "order_count"), ("amount", "amount"))])
+            for stage in STAGES for of in ["valid" if stage == "enriched" else stage]]
+    return sums.select(*keys, F.inline(F.array(*rows)))
 
 
 def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, orders and amount at each of the six stages; every stage present."""
-    flow = OrderFlow(spark, folder)
-    counts = measures_by(_stage_tags(flow), ["stage"], with_qty=False)
-    # The six stage names, so that a stage no line reaches still shows zeros.
-    names = spark.createDataFrame([(s, i) for i, s in enumerate(STAGES)], "stage string, _pos int")
-    return (F.broadcast(names).join(counts, "stage", "left")
-            .select("stage",
-                    F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
-                    F.coalesce("order_count", F.lit(0)).cast("long").alias("order_count"),
-                    F.coalesce("amount", F.lit(0).cast(MONEY)).cast(MONEY).alias("amount")))
+    counts = _funnel(OrderFlow(spark, folder).screened_routed(), [])
+    return counts.select("stage", F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"), "order_count",
+                         F.coalesce("amount", F.lit(0).cast(MONEY)).alias("amount"))
 
 
 def daily_stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """The stage funnel per event day (null day for unreadable times)."""
-    tagged = _stage_tags(OrderFlow(spark, folder)).withColumn("event_date", utc_date(parse_event_time("time")))
-    return measures_by(tagged, ["event_date", "stage"], with_qty=False)
+    dated = OrderFlow(spark, folder).screened_routed().withColumn("event_date", utc_date(parse_event_time("time")))
+    return _funnel(dated, ["event_date"]).filter("line_count > 0")
 
 
 def top_destinations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -198,22 +192,21 @@ def daily_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def blocked_ip_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per blocked address seen in orders: lines, orders, amount and first listing."""
+    """Per blocked address seen in orders: lines, orders, amount and first listing.
+
+    Lines are summed per address before the join, so a gateway address with
+    many lines is one row of it.
+    """
     flow = OrderFlow(spark, folder)
-    listed = flow.lookups.first_listings()
-    hits = flow.raw().join(listed, "ip_address", "inner")
-    return hits.groupBy("ip_address").agg(
-        F.count(F.lit(1)).alias("line_count"), F.count_distinct("order_id").alias("order_count"),
-        money_sum().alias("amount"), F.min("first_listed").alias("first_listed"))
+    seen = measures_by(flow.raw().filter("ip_address IS NOT NULL"), ["ip_address"], with_qty=False)
+    return seen.join(flow.lookups.first_listings(), "ip_address")
 
 
 def unknown_product_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines whose product is not in the catalogue, per product id."""
-    from retailflow.operators.quality import unknown_products
-
     flow = OrderFlow(spark, folder)
-    ids = flow.lookups.product_routes(()).select("product_id")
-    return unknown_products(flow.valid(), ids)
+    sold = measures_by(flow.valid().filter("product_id IS NOT NULL"), ["product_id"], with_qty=False)
+    return sold.join(flow.lookups.product_routes(()).select("product_id"), "product_id", "left_anti")
 
 
 def location_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,11 +229,40 @@ def busiest_buyer_addresses(spark: SparkSession, folder: str, k: int = 20) -> Da
     Shared gateways and fraud candidates stand out here; ``blocked`` tells
     whether the address is on the blocklist. Ties go to the smaller address.
     """
-    screened = OrderFlow(spark, folder).screened().filter(F.col("ip_address").isNotNull())
-    per_ip = screened.groupBy("ip_address").agg(
-        F.count_distinct("order_id").alias("order_count"), F.count(F.lit(1)).alias("line_count"),
-        money_sum().alias("amount"), F.max("blocked").alias("blocked"))
-    top = per_ip.orderBy(F.col("order_count").desc(), F.col("ip_address").asc()).limit(k)
+    flow = OrderFlow(spark, folder)
+    per_ip = measures_by(flow.raw().filter("ip_address IS NOT NULL"), ["ip_address"], with_qty=False)
+    top = flow.screened(per_ip.orderBy(F.col("order_count").desc(), F.col("ip_address").asc()).limit(k))
     order = Window.orderBy(F.col("order_count").desc(), F.col("ip_address").asc())
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "ip_address", "order_count",
                       "line_count", "amount", "blocked")
+
+
+# The dimensions of a stage table; the names are known from the enriched stage on.
+PROFILED = ["product_id", "order_id", "order_qty", "from_location", "to_location", "unit_of_measures", "uom_type", "product_price", "ip_address"]
+PROFILED_NAMES = ["to_location_name", "from_location_name"]
+
+
+def stage_dimension_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, nulls and distinct values of every dimension at the raw, valid, enriched and internal stage.
+
+    Each value is counted once for all stages, and combined before the
+    shuffle, so a value that most lines share is no burden.
+    """
+    flow = OrderFlow(spark, folder)
+    lines = L.add_location_names(flow.screened_routed(), flow.lookups.location_names())
+    valid = ~F.col("blocked")
+    # Adding 0.0 makes -0.0 and 0.0 one price.
+    values = [F.struct(F.lit(c).alias("dimension"), (F.col(c) + 0.0 if c == "product_price" else F.col(c)).cast("string").alias("value"))
+              for c in PROFILED + PROFILED_NAMES]
+    stages = {"raw": F.lit(1), "valid": valid, "internal": valid & (F.col("route") == "internal")}
+    per_value = lines.select(*[x.cast("int").alias(s) for s, x in stages.items()], F.inline(F.array(*values))) \
+        .groupBy("dimension", "value").agg(*[F.sum(s).alias(s) for s in stages])
+    counted = per_value.groupBy("dimension").agg(*[
+        F.struct(F.sum(s).alias("lines"), F.sum(F.when(F.col("value").isNull(), F.col(s))).alias("nulls"),
+                 F.count_if(F.col("value").isNotNull() & (F.col(s) > 0)).alias("kinds")).alias(s) for s in stages])
+    wanted = [(stage, "valid" if stage == "enriched" else stage, c) for stage in ("raw", "valid", "enriched", "internal")
+              for c in PROFILED + (PROFILED_NAMES if stage in ("enriched", "internal") else [])]
+    rows = spark.createDataFrame(wanted, "stage string, of string, dimension string")
+    found = F.when(F.col("of") == "raw", F.col("raw")).when(F.col("of") == "valid", F.col("valid")).otherwise(F.col("internal"))
+    return F.broadcast(rows).join(counted, "dimension", "left").select("stage", "dimension", *[
+        F.coalesce(found[x], F.lit(0)).alias(name) for x, name in (("lines", "line_count"), ("nulls", "null_count"), ("kinds", "distinct_count"))])

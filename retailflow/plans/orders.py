@@ -86,6 +86,19 @@ def validate_as_of_listing(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select(*raw.columns, blocked.alias("blocked"))
 
 
+def orders_to_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with lines that were let through before their buyer's address was first listed.
+
+    Per order: such lines, those that partners fulfil, their amount and the
+    earliest listing.
+    """
+    flow = OrderFlow(spark, folder)
+    late = flow.raw().join(flow.lookups.first_listings(), "ip_address").filter("order_id IS NOT NULL AND first_listed > arrived_at")
+    return flow.routed(late).groupBy("order_id").agg(
+        F.count("*").alias("line_count"), F.count_if(F.col("route") == "external").alias("partner_lines"),
+        money_sum().alias("amount"), F.min("first_listed").alias("listed_at"))
+
+
 def enrich_stage(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "0") -> DataFrame:
     """Write valid lines with their location names to the enriched stage and log their orders as enriched."""
     root = root or job_dir(spark, "order-flow")
@@ -143,6 +156,39 @@ def publish_orders(spark: SparkSession, folder: str, raw_stage: str, status_log:
     return lines
 
 
+def process_nested_orders(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "0") -> DataFrame:
+    """Take nested orders through all stages, each reading what the one before it wrote.
+
+    Under ``root`` are then the stages, the partner documents, the status log
+    and the order totals as messages. Returns how each order ended: its lines
+    by fate, the total of those that passed the fraud check, and its status.
+    """
+    root = root or job_dir(spark, "order-flow")
+    flow = OrderFlow(spark, folder)
+    raw = delivery.write_run(flatten.flatten_orders(flow.table("nested_orders")), root, "raw", run_id)
+    delivery.record_status(raw, root, "generated", run_id)
+    screened = delivery.write_split(flow.screened(raw), root, "validated", "blocked", run_id)
+    valid = screened.filter(~F.col("blocked")).drop("blocked")
+    delivery.record_status(valid, root, "validated", run_id)
+    enriched = delivery.write_run(L.add_location_names(valid, flow.lookups.location_names()), root, "enriched", run_id)
+    delivery.record_status(enriched, root, "enriched", run_id)
+    routed = delivery.write_split(flow.routed(enriched), root, "routed", "route", run_id)
+    delivery.record_status(routed, root, "routed", run_id)
+    exported = delivery.write_run(documents.partner_documents(L.external_lines(routed)), root, "partner_documents", run_id)
+    delivery.record_status(exported, root, "external_routed", run_id)
+    messages = codec.total_payloads(order_totals(valid)).filter("value IS NOT NULL")
+    delivery.write_run(messages, root, "order_total_messages", run_id)
+
+    fate = ["order_id", "product_price", "route"]
+    ended = routed.select(fate).union(screened.filter("blocked").withColumn("route", F.lit("blocked")).select(fate))
+    passed = F.when(F.col("route") != "blocked", F.col("product_price"))
+    counts = ended.groupBy("order_id").agg(
+        F.count("*").alias("line_count"), *[F.count_if(F.col("route") == r).alias(f"{r}_lines") for r in ("blocked", "internal", "external")],
+        money_sum(passed).alias("total_amount"))
+    status = F.when(F.col("external_lines") > 0, "external_routed").when(F.col("internal_lines") > 0, "routed").otherwise("generated")
+    return counts.withColumn("status", status)
+
+
 def nested_order_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Nested orders that give no line, with the reason."""
     return flatten.order_rejects(OrderFlow(spark, folder).table("nested_orders"))

@@ -29,6 +29,7 @@ from retailflow.functions.event_time import parse_event_time, utc_date
 from retailflow.operators import documents, lines as L
 from retailflow.operators import status as S
 from retailflow.operators.lookups import Lookups
+from retailflow.plans.status import order_status_events
 from retailflow.session import job_dir
 from retailflow.sources.tables import RAW_COLUMNS, RAW_LINE_SCHEMA, stream_source, stream_table
 from retailflow.streaming.aggregators import AVAILABLE_NOW
@@ -197,12 +198,12 @@ def continuous_order_flow(spark: SparkSession, folder: str) -> DataFrame:
     return flow_lines(spark, out)
 
 
-STATUS_LOG_SCHEMA = "order_id long, status string, stage_rank int, seq long"
+STATUS_LOG_SCHEMA = "order_id long, status string, stage_rank int"
 
 
 def start_status_current(spark: SparkSession, out: str, trigger: dict | None = None,
-                         files_per_trigger: int | None = None):
-    """Keep the current status per order as a stream over the flow's status log.
+                         files_per_trigger: int | None = None, log: str | None = None):
+    """Keep the current status per order as a stream over a status log, by default the flow's.
 
     The current status is the highest stage rank seen, so an event read twice
     (a replayed batch) changes nothing. Changed orders are stored per
@@ -211,7 +212,7 @@ def start_status_current(spark: SparkSession, out: str, trigger: dict | None = N
     reader = spark.readStream.format("parquet").schema(STATUS_LOG_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    events = reader.load(f"{out}/status")
+    events = reader.load(log or f"{out}/status")
     best = events.groupBy("order_id").agg(F.max("stage_rank").alias("stage_rank"))
     return (best.writeStream.outputMode("update").foreachBatch(ChangelogWriter(f"{out}/status-current"))
             .option("checkpointLocation", f"{out}/status-current-checkpoint")
@@ -220,6 +221,14 @@ def start_status_current(spark: SparkSession, out: str, trigger: dict | None = N
 
 def streamed_status(spark: SparkSession, out: str) -> DataFrame:
     """Current status per order as kept by :func:`start_status_current`."""
-    latest = latest_by_key(read_changelog(spark, f"{out}/status-current"), ["order_id"], ["stage_rank"])
+    latest = latest_by_key(read_changelog(spark, f"{out}/status-current", "order_id long, stage_rank int"), ["order_id"], ["stage_rank"])
     return latest.select("order_id", S.rank_to_status(F.col("stage_rank")).alias("status"),
                          F.col("stage_rank").cast("int").alias("stage_rank"))
+
+
+def status_stream_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Log the status events of all orders and stream the log, drained; the current status of every order."""
+    out = job_dir(spark, "order-status")
+    order_status_events(spark, folder, out)
+    run_to_end(start_status_current(spark, out, log=f"{out}/status_log"))
+    return streamed_status(spark, out)

@@ -34,9 +34,16 @@ def message_stream(spark: SparkSession, source: str, files_per_trigger: int | No
 
 
 def start_decode(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
-                 files_per_trigger: int | None = None):
-    """Decode messages from ``source`` into ``out/decoded`` (accepted and rejected)."""
-    classified = codec.classify_messages(message_stream(spark, source, files_per_trigger))
+                 files_per_trigger: int | None = None, once: bool = False):
+    """Decode messages from ``source`` into ``out/decoded`` (accepted and rejected).
+
+    With ``once``, a payload delivered again is left out, however much later
+    it comes; the stream keeps a digest of each payload for that.
+    """
+    messages = message_stream(spark, source, files_per_trigger)
+    if once:
+        messages = messages.withColumn("digest", F.sha2("value", 256)).dropDuplicates(["digest"]).drop("digest")
+    classified = codec.classify_messages(messages)
     accepted = F.col("reason").isNull()
     rows = classified.select(
         "msg_id", "arrived_at", *codec.TYPED_LINE_ORDER, "event_time",
@@ -65,6 +72,13 @@ def decode_order_messages_stream(spark: SparkSession, folder: str) -> DataFrame:
     return decoded_lines(spark, out)
 
 
+def ingest_messages_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a raw stage from the message stage, each distinct payload once; the stored lines."""
+    out = job_dir(spark, "ingested-messages")
+    run_to_end(start_decode(spark, stream_source(folder, "order_messages"), out, once=True))
+    return decoded_lines(spark, out).drop("msg_id", "arrived_at")
+
+
 def start_message_totals(spark: SparkSession, out: str, folder: str, trigger: dict | None = None,
                          files_per_trigger: int | None = None):
     """Running order totals over the accepted messages in ``out/decoded``."""

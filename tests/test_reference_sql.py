@@ -58,6 +58,11 @@ JOBS = {
     "continuous_order_flow": flow.continuous_order_flow,
     "stage_rejects_summary": quality.stage_rejects_summary,
     "busiest_buyer_addresses": analytics.busiest_buyer_addresses,
+    "stage_dimension_profile": analytics.stage_dimension_profile,
+    "orders_to_recall": orders.orders_to_recall,
+    "process_nested_orders": orders.process_nested_orders,
+    "ingest_messages_once": messages.ingest_messages_once,
+    "status_stream_current": flow.status_stream_current,
 }
 
 SQL = reference_sql()
