@@ -129,6 +129,21 @@ def export_external_orders(spark: SparkSession, folder: str, root: str | None =
     return written
 
 
+def partner_document_files(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "0") -> DataFrame:
+    """Deliver each order's partner document as a file named after the order and read the files back.
+
+    Orders are logged as external_routed once their file is in place; an
+    order whose file could not be written is neither logged nor returned.
+    """
+    root = root or job_dir(spark, "order-flow")
+    flow = OrderFlow(spark, folder)
+    written = documents.write_document_files(documents.partner_documents(L.external_lines(flow.routed(flow.enriched()))), f"{root}/partner_files")
+    delivered = written.filter("file_name IS NOT NULL")
+    delivery.record_status(delivered, root, "external_routed", run_id)
+    files = spark.read.text(f"{root}/partner_files", wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("document"))
+    return delivered.join(files, "file_name").select("order_id", "file_name", "document", F.json_array_length("document").cast("long").alias("line_count"))
+
+
 def flatten_publish_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten nested orders, publish the lines to a raw stage and log their orders as generated."""
     root = job_dir(spark, "order-flow")

@@ -125,7 +125,8 @@ def rebuild_stage_day(spark: SparkSession, folder: str, day: _dt.date | str | No
     if isinstance(day, str):
         day = _dt.date.fromisoformat(day)
     chosen = dated.filter((F.col("_day") == F.lit(day)) & F.col("order_id").isNotNull()).drop("_day")
-    rows = stage_rows(flow, chosen).filter((F.col("stage") == "valid") & (F.col("outcome") == "landed"))
+    no_names = [F.lit(None).cast("string").alias(c) for c in NAME_COLUMNS]
+    rows = flow.valid(chosen).select(*RAW_COLUMNS, *no_names, parse_event_time("time").alias("event_time"))
     partition = f"{root.rstrip('/')}/outcome=landed/stage=valid/event_date={day}"
-    rows.drop(*PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(partition)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(partition)
     return stage_table(spark, root, "valid").filter(F.col("event_date") == F.lit(day)).drop("event_date")

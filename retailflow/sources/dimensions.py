@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailflow.sources.tables import FRAUD_IP_SCHEMA, LOCATION_SCHEMA, PRODUCT_SCHEMA
+from retailflow.sources.tables import FRAUD_IP_SCHEMA, LOCATION_SCHEMA, PRODUCT_SCHEMA, read_table
 
 JSON_SCHEMAS = {"fraud_ips": FRAUD_IP_SCHEMA, "products": PRODUCT_SCHEMA, "locations": LOCATION_SCHEMA}
 
@@ -36,6 +36,27 @@ def write_dimension_tables(spark: SparkSession, sources: dict[str, str], folder:
         read_dimension_json(spark, path, name).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# What a document of each lookup is called when all are listed together.
+COLLECTIONS = {"fraud_ips": "fraud_ip", "locations": "location_details", "products": "product_details"}
+DOCUMENT_COLUMNS = ["collection", "ip_address", "listed_at", "source", "location_id", "coordinates", "logistic_id", "name",
+                    "product_id", "product_name", "route_id", "category", "load_seq"]
+
+
+def load_lookups(spark: SparkSession, sources: dict[str, str], folder: str) -> DataFrame:
+    """Store the JSON files of all three lookups as tables in ``folder`` and list the stored documents.
+
+    One row per document, repeated ones repeated; fields that a collection
+    lacks are null.
+    """
+    write_dimension_tables(spark, sources, folder)
+    stored = {name: read_table(spark, folder, name).withColumn("collection", F.lit(label)) for name, label in COLLECTIONS.items()}
+    stored["locations"] = stored["locations"].withColumn("coordinates", F.col("location.coordinates")).drop("location")
+    documents = stored["fraud_ips"]
+    for name in ("locations", "products"):
+        documents = documents.unionByName(stored[name], allowMissingColumns=True)
+    return documents.select(DOCUMENT_COLUMNS)
+
+
 def blocklist_from_addresses(spark: SparkSession, path: str) -> DataFrame:
     """A blocklist given only as ``{"ip_address": ...}`` lines, listed at load time."""
     schema = T.StructType([T.StructField("ip_address", T.StringType())])

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from retailflow.plans import orders
+from retailflow.plans import delivery, orders
 from tests.conftest import data_folder
 
 
@@ -43,3 +43,13 @@ def test_document_files_one_per_order(spark, tmp_path):
     assert files == sorted(expected)
     sample = files[0]
     assert (target / sample).read_text(encoding="utf-8") == expected[sample]
+
+
+def test_one_file_per_order_is_delivered_and_logged(spark, tmp_path):
+    path, root = data_folder("odd"), str(tmp_path)
+    for _ in range(2):  # a second run replaces the files
+        files = {r.order_id: r for r in orders.partner_document_files(spark, path, root).collect()}
+    table = {r.order_id: r for r in orders.export_external_orders(spark, path).collect()}
+    assert {k: (f"{k}.json", r.document, r.line_count) for k, r in table.items()} == {k: (r.file_name, r.document, r.line_count) for k, r in files.items()}
+    assert len(list((tmp_path / "partner_files").glob("[!.]*.json"))) == len(files) > 0
+    assert {r.order_id for r in delivery.status_log(spark, root).collect()} == set(files)
