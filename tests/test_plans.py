@@ -66,3 +66,14 @@ def test_rebuild_replaces_only_its_day(spark, tmp_path):
              spark.read.parquet(root).filter("outcome = 'landed'").groupBy("stage", "event_date").count().withColumnRenamed("count", "n").collect()}
     assert first == second == counts[("valid", day)]
     assert after == counts
+
+
+def test_reports_scan_the_lines_once(spark):
+    for report in (analytics.stage_cube, analytics.stage_funnel, analytics.daily_stage_funnel, analytics.heavy_hitter_products,
+                   analytics.blocked_ip_summary, analytics.unknown_product_lines, analytics.stage_dimension_profile):
+        text = plan(report(spark, FOLDER))
+        assert text.count("raw_order_lines.parquet") == 1, report.__name__
+        assert "MapInPandas" not in text
+    # The lines of the cube are dealt by order once; after that only sums move.
+    cube = plan(analytics.stage_cube(spark, FOLDER))
+    assert cube.count("hashpartitioning(order_id") == 1 and cube.count("Exchange hashpartitioning") <= 3
