@@ -185,8 +185,9 @@ def learn_toxicity(texts: DataFrame, key: str, text: str, labels: DataFrame, lab
     """Fit a model on the texts that ``labels`` marks 0 or 1; a quarter of them calibrate it."""
     marks = labels.filter(F.col(label).isin(0, 1)).select(F.col(label_key).cast("long").alias("id"), F.col(label).cast("int").alias("label"))
     rows = texts.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    chosen = balanced_sample(marks.join(rows.select("id"), "id", "left_semi"), "id", "label", how.texts)
-    labelled = one_of_each(rows.join(chosen, "id")).checkpoint()
+    chosen = balanced_sample(marks.join(rows.select("id"), "id", "left_semi"), "id", "label", how.texts).distinct()
+    # At most about ``how.texts`` ids, so only the chosen texts are moved, not all.
+    labelled = one_of_each(rows.join(F.broadcast(chosen), "id")).checkpoint()
     lexicon = learn_lexicon(labelled, how)
     if not lexicon.toxic or not lexicon.other:
         return ToxicityModel(lexicon, None)
