@@ -3,9 +3,12 @@
 Texts are sent down random trees: at each node a text follows the smallest
 hash of its shingles under a randomly chosen ordering, so two texts stay
 together with the probability of their similarity. Texts that meet in a
-small node are compared exhaustively, on their full sets. Nodes that are
-still large branch further. As many independent trees are grown as it takes
-to bring together two texts at the threshold with the wanted probability.
+small node are compared exhaustively, on their full sets. In a large node all
+are compared with its first text, and those near it are one class; the others
+are compared with all that they can be near to, after further branching where
+that is less work. As many independent trees are grown, and as many branches at
+each further step, as it takes to bring together two texts at the threshold
+with the wanted probability.
 """
 
 from __future__ import annotations
@@ -16,26 +19,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm.components import connected_components
 from retailflow.llm.shingles import mix, shingle_set
 
 LEVELS = 3
-SPARE_TOKENS = 28
-# A large node branches by so many further tokens at once, as often as keeps a pair at the threshold together once on average.
-STEP_TOKENS = 4
-MOST_BRANCHINGS = 10
+# A large node branches by so many further tokens at once. What is large after the last branching is compared in blocks.
+BRANCH_LEVELS = 6
+MOST_BRANCHINGS = 3
 
 
 @dataclass(frozen=True)
 class Similarity:
     """What counts as near: ``percent`` of all shingles of ``words`` words shared.
 
-    ``recall`` is the probability that a pair right at the threshold meets in
-    some node; closer pairs meet more often. ``node_texts`` and
-    ``node_shingles`` bound what one comparison holds in memory.
+    ``recall`` is the probability that a pair right at the threshold is
+    compared or linked through others, all branchings included; closer pairs
+    meet more often. ``node_texts`` and ``node_shingles`` bound what one
+    comparison holds in memory.
     """
 
     words: int = 5
@@ -44,75 +47,137 @@ class Similarity:
     node_texts: int = 1000
     node_shingles: int = 2_000_000
 
-    @property
-    def trees(self) -> int:
-        return math.ceil(math.log(1 - self.recall) / math.log(1 - (self.percent / 100) ** LEVELS))
+    def trees(self, levels: int) -> int:
+        """How many trees of so many levels bring a pair together; each branching may miss an equal share."""
+        missed = (1 - self.recall) / (MOST_BRANCHINGS + 1)
+        return math.ceil(math.log(missed) / math.log(1 - (self.percent / 100) ** levels))
 
 
-def describe_sets(docs: DataFrame, near: Similarity) -> DataFrame:
-    """For each text: its set's size and digest, its node in each tree, and spare minwise tokens."""
-    trees = near.trees
-    seeds = mix(np.arange(1, trees * LEVELS + SPARE_TOKENS + 1, dtype=np.uint64))[:, None]
+class Trees:
+    """Random trees; those of another ``step`` use other orderings."""
 
+    def __init__(self, near: Similarity, levels: int, step: int = 0):
+        self.count, self.levels = near.trees(levels), levels
+        self.seeds = mix(np.arange(1, self.count * levels + 1, dtype=np.uint64) + np.uint64(step << 32))[:, None]
+
+    def nodes(self, found: np.ndarray) -> np.ndarray:
+        """The node of a set in each tree."""
+        least = np.full(len(self.seeds), np.iinfo(np.uint64).max, dtype=np.uint64)
+        for at in range(0, len(found), 4096):
+            ranks = (found[at:at + 4096] ^ self.seeds) * np.uint64(0xD6E8FEB86659FD93)
+            np.minimum(least, (ranks ^ (ranks >> np.uint64(32))).min(axis=1), out=least)
+        nodes = np.arange(self.count, dtype=np.uint64)
+        for level in range(self.levels):
+            nodes = mix(nodes + least[level * self.count:(level + 1) * self.count])
+        return nodes.view(np.int64)
+
+
+def describe_sets(docs: DataFrame, near: Similarity, trees: Trees) -> DataFrame:
+    """For each text: its set's size and digest, and its node in each tree."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = shingle_set(text, near.words)
                 if not len(found):
-                    rows.append((key, 0, None, None, None, None))
+                    rows.append((key, 0, None, None, None))
                     continue
-                least = np.full(len(seeds), np.iinfo(np.uint64).max, dtype=np.uint64)
-                for at in range(0, len(found), 4096):
-                    ranks = (found[at:at + 4096] ^ seeds) * np.uint64(0xD6E8FEB86659FD93)
-                    np.minimum(least, (ranks ^ (ranks >> np.uint64(32))).min(axis=1), out=least)
-                nodes = np.arange(trees, dtype=np.uint64)
-                for level in range(LEVELS):
-                    nodes = mix(nodes + least[level * trees:(level + 1) * trees])
                 total = [int(x.sum(dtype=np.uint64).view(np.int64)) for x in (found, mix(found))]
-                rows.append((key, len(found), *total, nodes.view(np.int64), (least[trees * LEVELS:] >> np.uint64(33)).astype(np.int32)))
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+                rows.append((key, len(found), *total, trees.nodes(found)))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 names=["id", "size", "sum_a", "sum_b", "nodes", "spare"])
+                                                 names=["id", "size", "sum_a", "sum_b", "nodes"])
+
+    return docs.mapInArrow(run, "id long, size long, sum_a long, sum_b long, nodes array<long>")
+
+
+def full_sets(texts: DataFrame, ids: DataFrame, near: Similarity) -> DataFrame:
+    """The whole shingle sets of the texts with these ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(x, near.words).tobytes() for x in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["id", "shingles"])
+
+    return texts.join(ids.select("id").distinct(), "id", "left_semi").mapInArrow(run, "id long, shingles binary")
+
 
-    return docs.mapInArrow(run, "id long, size long, sum_a long, sum_b long, nodes array<long>, spare array<int>")
+def _parts(near: Similarity, texts: Column, shingles: Column, share: int = 1) -> Column:
+    """Into how many parts to deal texts so that each fills one ``share``-th of a comparison."""
+    return F.greatest(F.ceil(texts * share / near.node_texts), F.ceil(shingles * share / near.node_shingles), F.lit(1))
 
 
-def small_nodes(sets: DataFrame, near: Similarity) -> DataFrame:
-    """Grow the trees until every node is small; returns the distinct nodes with their members.
+def compare_with_first(texts: DataFrame, members: DataFrame, near: Similarity) -> DataFrame:
+    """Distance of each member (first, id, size) to its node's first text, and whether it is near."""
+    def run(part: pa.Table) -> pa.Table:
+        ids, first = part.column("id").to_numpy(), part.column("first")[0].as_py()
+        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in part.column("shingles")]
+        center = sets[int(np.flatnonzero(ids == first)[0])]
+        size = np.array([len(x) for x in sets])
+        shared = np.array([np.count_nonzero(center[np.minimum(np.searchsorted(center, x), len(center) - 1)] == x) for x in sets])
+        union = size + len(center) - shared
+        other = ids != first
+        return pa.table({"first": pa.array(np.full(other.sum(), first), pa.int64()), "id": pa.array(ids[other], pa.int64()),
+                         "size": pa.array(size[other], pa.int64()), "distance": pa.array((1 - shared / union)[other], pa.float64()),
+                         "near": pa.array((100 * shared >= near.percent * union)[other], pa.bool_())})
+
+    parts = members.groupBy("first").agg(_parts(near, F.count("*"), F.sum("size")).alias("parts"))
+    own = members.filter("id <> first").join(parts, "first").select("first", "id", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+    firsts = parts.select("first", F.col("first").alias("id"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    return own.union(firsts).join(full_sets(texts, members, near), "id").groupBy("first", "part") \
+        .applyInArrow(run, "first long, id long, size long, distance double, near boolean")
+
+
+def _blocks(rest: DataFrame) -> DataFrame:
+    """Deal large nodes into small ones in which each text that is not near its first one meets all others."""
+    number = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+    part = lambda parts: F.pmod(F.xxhash64("id"), parts)
+    columns = rest.select("first", "id", number("far_parts").alias("row"), part("parts").alias("column"))
+    rows = rest.filter("not near").select("first", "id", part("far_parts").alias("row"), number("parts").alias("column"))
+    return columns.union(rows).select(F.xxhash64("first", "row", "column").alias("node"), "id").distinct()
+
+
+def grow_trees(texts: DataFrame, sets: DataFrame, near: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Grow the trees until every node is small.
 
-    ``sets`` has one row per distinct set. A node that stays large although
-    its members agree in 40 more tokens holds sets that are almost equal;
-    it is dealt into small parts, each with the node's first set, to which
-    all others are near.
+    ``sets`` has one row per distinct set. Returns the distinct nodes with
+    their members, and links (a, b) found on the way. Large nodes with the
+    same first text are one. Those near the first text are linked to it and
+    need no comparison with each other. By the triangle inequality, the
+    others can only be near to texts that are not much closer to the first.
     """
     placed = sets.select("id", "size", F.explode("nodes").alias("node"))
-    done = []
-    for depth in range(MOST_BRANCHINGS + 1):
+    done, links = [], texts.sparkSession.createDataFrame([], "a long, b long")
+    for step in range(1, MOST_BRANCHINGS + 2):
         sizes = placed.groupBy("node").agg(F.count("*").alias("texts"), F.sum("size").alias("shingles"), F.min("id").alias("first")).filter("texts > 1")
         large = (F.col("texts") > near.node_texts) | ((F.col("texts") > 2) & (F.col("shingles") > near.node_shingles))
         placed = placed.join(sizes.withColumn("large", large), "node").checkpoint()
         done.append(placed.filter("not large").select("node", "id"))
-        placed = placed.filter("large")
-        if depth == MOST_BRANCHINGS or placed.isEmpty():
+        if placed.filter("large").isEmpty():
             break
-        wanted = (100 / near.percent) ** STEP_TOKENS
-        more = F.when(F.pmod(F.xxhash64("node"), F.lit(1000)) < int(1000 * (wanted % 1)), 1).otherwise(0)
-        picks = F.sequence(F.lit(1), F.lit(int(wanted)) + more)
-        tokens = [F.get("spare", F.pmod(F.xxhash64("node", "pick", F.lit(i)), F.lit(SPARE_TOKENS)).cast("int")) for i in range(STEP_TOKENS)]
-        placed = placed.join(sets.select("id", "spare"), "id").select("id", "size", "node", "spare", F.explode(picks).alias("pick")) \
-            .select("id", "size", F.xxhash64("node", "pick", *tokens).alias("node"))
-    parts = F.greatest(F.ceil(F.col("texts") / near.node_texts), F.ceil(F.col("shingles") / near.node_shingles))
-    rest = placed.withColumn("parts", parts)
-    own = rest.select(F.xxhash64("node", F.pmod(F.xxhash64("id"), "parts")).alias("node"), "id")
-    first = rest.filter("id = first").select("node", "id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    done.append(own.union(first.select(F.xxhash64("node", "part"), "id")).distinct())
+        members = compare_with_first(texts, placed.filter("large").select("first", "id", "size").distinct(), near).checkpoint()
+        links = links.union(members.filter("near").select("id", "first"))
+        far = lambda value: F.sum(F.when(~F.col("near"), value).otherwise(0))
+        gaps = members.filter("not near").groupBy("first").agg(F.min("distance").alias("gap"))
+        rest = members.join(gaps, "first").filter(F.col("distance") + (1 - near.percent / 100) >= F.col("gap") - 1e-9)
+        parts = rest.groupBy("first").agg(_parts(near, F.count("*"), F.sum("size"), 2).alias("parts"),
+                                          _parts(near, far(F.lit(1)), far(F.col("size")), 2).alias("far_parts"))
+        rest = rest.join(parts, "first").checkpoint()
+        # Blocks hold each text about 2 * far_parts times, branches once each.
+        costly = 2 * F.col("far_parts") > near.trees(BRANCH_LEVELS)
+        many = rest.filter(costly)
+        if step > MOST_BRANCHINGS or many.isEmpty():
+            done.append(_blocks(rest))
+            break
+        done.append(_blocks(rest.filter(~costly)))
+        described = describe_sets(texts.join(many.select("id").distinct(), "id", "left_semi"), near, Trees(near, BRANCH_LEVELS, step))
+        placed = many.select("first", "id").join(described, "id").select("first", "id", "size", F.explode("nodes").alias("node")) \
+            .select("id", "size", F.xxhash64("first", "node").alias("node"))
     members = done[0]
     for more in done[1:]:
         members = members.union(more)
     lists = members.groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    return lists.groupBy("ids").agg(F.min("node").alias("node")).filter("size(ids) > 1")
+    return lists.groupBy("ids").agg(F.min("node").alias("node")).filter("size(ids) > 1"), links
 
 
 def _compare(near: Similarity):
@@ -177,21 +242,15 @@ def near_duplicate_classes(docs: DataFrame, key: str, text: str, near: Similarit
     ignored.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
-    described = describe_sets(texts, near).checkpoint()
+    described = describe_sets(texts, near, Trees(near, LEVELS)).checkpoint()
     same = ["size", "sum_a", "sum_b"]
     distinct = described.filter("size > 0").groupBy(*same).agg(F.min("id").alias("first"))
-    sets = described.join(distinct.select(F.col("first").alias("id")), "id", "left_semi").select("id", "size", "nodes", "spare")
-    nodes = small_nodes(sets, near).checkpoint()
+    sets = described.join(distinct.select(F.col("first").alias("id")), "id", "left_semi").select("id", "size", "nodes")
+    nodes, links = grow_trees(texts, sets, near)
+    nodes = nodes.checkpoint()
     members = nodes.select("node", F.explode("ids").alias("id"))
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(x, near.words).tobytes() for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["id", "shingles"])
-
-    full = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(shingles, "id long, shingles binary")
-    links = members.join(full, "id").groupBy("node").applyInArrow(_compare(near), "a long, b long")
-    classes = connected_components(links)
+    compared = members.join(full_sets(texts, members, near), "id").groupBy("node").applyInArrow(_compare(near), "a long, b long")
+    classes = connected_components(links.union(compared))
     labels = distinct.join(classes, distinct["first"] == classes["id"], "left").select(*same, F.coalesce("component", "first").alias("component"))
     return described.join(labels, same, "left").select(
         "id", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component"))

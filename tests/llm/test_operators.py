@@ -106,6 +106,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_at_the_threshold_join_large_groups(spark):
+    rows = []
+    for group in range(20):
+        base = [f"w{group}x{i}" for i in range(200)]
+        rows += [(100 * group + i, " ".join(base[:110 + 2 * i] + ["new"] + base[111 + 2 * i:])) for i in range(40)]
+        rows.append((100 * group + 40, " ".join(w if i not in (10, 30, 50, 70) else "other" for i, w in enumerate(base))))
+    near = near_duplicates.Similarity(words=3, percent=85, node_texts=8)
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "id long, text string"), "id", "text", near).collect()
+    assert {r.id: r.component for r in found} == {i: i - i % 100 for i, _ in rows}
+
+
 def test_edit_distance_equals_table():
     rng = random.Random(4)
     for _ in range(200):
