@@ -17,10 +17,12 @@ MOST_LOST_PERCENT = 50
 # Lower-case phrases of lines that sites add to every page: notices, consent and licences.
 NOTICES = ("cookie", "javascript", "privacy policy", "terms of use", "terms of service", "all rights reserved", "copyright", "\u00a9",
            "licensed under", "sign in", "sign up", "log in", "subscribe", "newsletter", "read more", "lorem ipsum")
+# A phrase starts and ends with a word, but for the ending of a plural or past tense; the sign needs no bounds.
+NOTICE = r"(?<![\p{L}\p{N}])(?:" + "|".join(NOTICES) + r")(?:s|e?d)?(?![\p{L}\p{N}])|\u00a9"
 
 
-def has_notice(text: Column) -> Column:
-    """Whether a lower-case text has one of the phrases."""
+def may_have_notice(text: Column) -> Column:
+    """Whether a lower-case text has the letters of one of the phrases, be it within other words."""
     found = F.lit(False)
     for phrase in NOTICES:
         found = found | text.contains(phrase)
@@ -37,7 +39,7 @@ def line_fails(line: Column, noticed: Column) -> Column:
     no_sentence = ~line.rlike(r"[.!?\u2026\u3002\uff01\uff1f][\p{Pe}\p{Pf}\"']*(?:" + SPACE + "|$)")
     navigation = F.regexp_count(line, F.lit(r"[|\u00bb\u203a\u2022\u00b7]")) >= 3
     symbols = F.regexp_count(line, F.lit(SYMBOL))
-    return no_sentence | navigation | (symbols > 0) & (symbols * 10 > F.size(F.split(line, SPACE + "+"))) | noticed & has_notice(F.lower(line))
+    return no_sentence | navigation | (symbols > 0) & (symbols * 10 > F.size(F.split(line, SPACE + "+"))) | noticed & F.lower(line).rlike(NOTICE)
 
 
 def clean_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -55,7 +57,7 @@ def clean_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     split = rows.select("id", "text", F.filter(F.split("text", SPACE + "+"), lambda w: w != "").alias("words"),
                         F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD)).alias("lines"), F.lower("text").alias("lower"))
     found = split.select("id", "text", "lines", F.size("words").cast("long").alias("n_words"), _word_chars(F.col("words")).alias("word_chars"),
-                         _sorted_runs(F.col("words")).alias("runs"), has_notice(F.col("lower")).alias("noticed"))
+                         _sorted_runs(F.col("words")).alias("runs"), may_have_notice(F.col("lower")).alias("noticed"))
     measured = found.select(
         "id", F.array_join(F.filter("lines", lambda x: ~line_fails(x, F.col("noticed"))), "\n").alias("clean_text"), "n_words", "word_chars",
         F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),

@@ -165,6 +165,13 @@ def test_navigation_and_notices_are_removed(spark):
     assert quality.clean_lines(spark.createDataFrame([(1, text)], "id long, text string"), "id", "text").first().clean_text == "\n".join([prose] * 5)
 
 
+def test_notices_are_whole_words(spark):
+    prose = "She put much thought and design in every garden, as the blog in her own name and the catalog in the hall say. "
+    rows = [(1, prose + " ".join(f"word{i}" for i in range(40)) + "."), (2, "Please sign in to go on."), (3, "Cookies help us."), (4, "\u00a92020 by us.")]
+    found = quality.clean_lines(spark.createDataFrame(rows, "id long, text string"), "id", "text").orderBy("id").collect()
+    assert [(r.clean_text, r.kept) for r in found] == [(rows[0][1], True), ("", False), ("", False), ("", False)]
+
+
 def test_longest_rule_wins(spark):
     urls = ["https://a.example.net/en/1", "http://example.net/de/", "http://notexample.com/de/", "HTTP://X.example.COM/de/?q", "http://b.org/fr/x#y", "http://net", None, "", "no address"]
     rows = addresses.judge_addresses(spark.createDataFrame(list(enumerate(urls)), "id long, url string"), "id", "url").orderBy("id").collect()
