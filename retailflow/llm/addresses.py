@@ -1,7 +1,7 @@
 """Allow or block web addresses by rules and, where none fits, by their spelling.
 
 Addresses that rules allow and block are examples for two character models.
-Each predicts a character from up to two before it; a longer context counts
+Each predicts a character from up to five before it; a longer context counts
 the more, the more often it was seen. An address is allowed if its characters
 are likelier, on average, under the model of allowed ones than a threshold
 that errs equally often on both kinds of examples. Everything here is
@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-# Characters that the models tell apart. Others count as one, digits too, so
-# there are at most 40 * 40 * 40 runs of three characters to keep scores for.
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
-MARKS = "./-_?=&%:#"
-START, DIGIT, OTHER = "^", "0", "*"
+START, DIGIT = "^", "0"
+# So many characters before each one are its context.
+CONTEXT = 5
 
 
 @dataclass(frozen=True)
@@ -56,35 +55,42 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...], value) ->
 
 
 def spelling(url: Column) -> Column:
-    """What the models read: the address without its scheme, in their characters."""
-    text = F.regexp_replace(F.lower(F.coalesce(url, F.lit(""))), r"(?s)^.*?://", "")
-    return F.regexp_replace(F.regexp_replace(text, r"[0-9]+", DIGIT), r"(?s)[^a-z0" + r"./\-_?=&%:#" + "]", OTHER)
+    """What the models read: the lower-case address without its scheme, letters decoded, each number as one digit."""
+    text = F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^.*?://", "")
+    return F.regexp_replace(F.lower(F.coalesce(F.try_url_decode(text), text)), r"[0-9]+", DIGIT)
 
 
-def triples(text: Column) -> Column:
-    """Each character with the two before it."""
-    chars = F.filter(F.split(F.concat(F.lit(START * 2), text), ""), lambda c: c != "")
-    return F.slice(F.transform(chars, lambda c, i: F.concat(c, F.get(chars, i + 1), F.get(chars, i + 2))), F.lit(1), F.size(chars) - 2)
+def runs(text: Column) -> Column:
+    """Each character of a text that is not empty, with its context before it."""
+    padded = F.concat(F.lit(START * CONTEXT), text)
+    return F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.substr(padded, i, F.lit(CONTEXT + 1)))
 
 
-def score_triples(seen: DataFrame) -> DataFrame:
-    """Log-likelihood ratio of each triple's last character, allowed against blocked.
+def score_runs(seen: DataFrame) -> DataFrame:
+    """Log-likelihood ratio of each run's last character, allowed against blocked.
 
-    ``seen`` has triple, n_allow and n_block, at most 64,000 rows. Each
-    model mixes in the shorter context's estimate by the number of different
-    characters that follow the longer one.
+    ``seen`` has run, n_allow and n_block, one row per run. Each model mixes
+    in the shorter context's estimate by the number of different characters
+    that follow the longer one; a context it never saw leaves the shorter
+    one's estimate. The tables grow with the variety of the addresses.
     """
-    rows = seen.select("*", F.substring("triple", 1, 2).alias("two"), F.substring("triple", 2, 1).alias("one"), F.substring("triple", 3, 1).alias("next"))
-    ratio = F.lit(0.0)
-    for name, sign in (("n_allow", 1), ("n_block", -1)):
-        estimate = F.lit(1 / (len(LETTERS) + len(MARKS) + 2))
-        for context in ([F.lit(0)], [F.col("one")], [F.col("two")]):
-            within, pair = W.partitionBy(*context), W.partitionBy(*context, "next")
-            count, total = F.sum(name).over(pair), F.sum(name).over(within)
-            kinds = F.size(F.collect_set(F.when(F.col(name) > 0, F.col("next"))).over(within))
-            estimate = F.when(total > 0, (count + kinds * estimate) / (total + kinds)).otherwise(estimate)
-        ratio = ratio + sign * F.log(estimate)
-    return rows.select("triple", ratio.alias("ratio"))
+    tables = [seen]
+    for length in range(CONTEXT, 0, -1):
+        tables.append(tables[-1].groupBy(F.substring("run", 2, length).alias("run")).agg(F.sum("n_allow").alias("n_allow"), F.sum("n_block").alias("n_block")))
+    known = None
+    for length, table in enumerate(reversed(tables)):
+        within = W.partitionBy("context")
+        rows = table.withColumn("context", F.substring("run", 1, length))
+        measures = [x for name in ("n_allow", "n_block") for x in (F.sum(name).over(within).alias(f"{name}_total"), F.count_if(F.col(name) > 0).over(within).alias(f"{name}_kinds"))]
+        rows = rows.select("run", "n_allow", "n_block", *measures, (1 / (F.count("*").over(within) + 1)).alias("even"))
+        if known is not None:
+            rows = rows.withColumn("shorter", F.substring("run", 2, length)).join(known, "shorter")
+        estimates = []
+        for name in ("n_allow", "n_block"):
+            before, total, kinds = F.col("even" if known is None else f"{name}_before"), F.col(f"{name}_total"), F.col(f"{name}_kinds")
+            estimates.append(F.when(total > 0, (F.col(name) + kinds * before) / (total + kinds)).otherwise(before).alias(f"{name}_before"))
+        known = rows.select(F.col("run").alias("shorter"), *estimates)
+    return known.select(F.col("shorter").alias("run"), (F.log("n_allow_before") - F.log("n_block_before")).alias("ratio"))
 
 
 def judge_addresses(pages: DataFrame, key: str, url: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -100,10 +106,12 @@ def judge_addresses(pages: DataFrame, key: str, url: str, rules: tuple[Rule, ...
     rows = pages.select(F.col(key).alias("id"), host.alias("host"), path.alias("path"), spelling(F.col(url)).alias("spelling"))
     rows = rows.select("*", matching_rule(F.col("host"), F.col("path"), rules, lambda r: r.name).cast("string").alias("rule"),
                        matching_rule(F.col("host"), F.col("path"), rules, lambda r: r.allow).cast("boolean").alias("allowed"))
-    read = rows.select("spelling", "allowed", F.explode(triples(F.col("spelling"))).alias("triple"))
-    seen = read.groupBy("triple").agg(F.count_if("allowed").alias("n_allow"), F.count_if(~F.col("allowed")).alias("n_block"))
-    scores = read.join(F.broadcast(score_triples(seen)), "triple").groupBy("spelling", "allowed").agg(
-        F.round(F.avg("ratio"), 9).alias("score"), F.count("*").alias("chars"))
+    spellings = rows.filter("spelling <> ''").groupBy("spelling", "allowed").agg(F.count("*").alias("pages"))
+    read = spellings.select("*", F.explode(runs(F.col("spelling"))).alias("run"))
+    times = lambda chosen: F.sum(F.when(chosen, F.col("pages")).otherwise(0))
+    seen = read.groupBy("run").agg(times(F.col("allowed")).alias("n_allow"), times(~F.col("allowed")).alias("n_block")).checkpoint()
+    scores = read.join(score_runs(seen), "run").groupBy("spelling", "allowed").agg(
+        F.round(F.avg("ratio"), 9).alias("score"), F.sum("pages").alias("chars"))
     scores = scores.checkpoint()
 
     examples = scores.filter("allowed is not null").groupBy("allowed").agg(

@@ -180,6 +180,16 @@ def test_longest_rule_wins(spark):
     assert (rows[3].host, rows[3].path) == ("x.example.com", "/de/")
 
 
+def test_spellings_differ_by_order_and_letters(spark):
+    # Invented addresses: each pair has the same runs of three characters, or the same letters in another order.
+    good, bad = ["abpabqab", "\u043c\u0438\u0440"], ["abqabpab", "\u0440\u0438\u043c"]
+    urls = [f"http://{host}.example/{word}" for host, words in (("x", good), ("y", bad)) for word in words for _ in range(9)]
+    asked = [f"http://z.example/{word}" for word in good + ["%D0%BC%D0%B8%D1%80"] + bad + ["%D1%80%D0%B8%D0%BC"]]
+    rules = (addresses.Rule("x.example", "/", True), addresses.Rule("y.example", "/", False))
+    rows = addresses.judge_addresses(spark.createDataFrame(list(enumerate(asked + urls)), "id long, url string"), "id", "url", rules).filter("id < 6")
+    assert [r.verdict for r in rows.orderBy("id").collect()] == ["allow"] * 3 + ["block"] * 3
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{data_folder('sf0.01')}/documents.parquet")
     found = languages.predict_document_languages(spark, data_folder("sf0.01")).join(docs, "doc_id").filter("held_out").collect()
