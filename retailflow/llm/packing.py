@@ -134,9 +134,13 @@ class Packer:
 
 
 def pack_texts(docs: DataFrame, key: str, text: str, limits: Limits = Limits(), vocabulary: str | None = None,
-               end_id: int = END_ID) -> DataFrame:
+               end_id: int = END_ID, prompt: str | None = None, cut: bool = True) -> DataFrame:
     """Tokenize and pack whole texts; one row per piece, with its ids.
 
+    ``prompt`` names a column with the number of tokens at a text's start
+    that bear no loss; without it, or where it is null, all do. With ``cut``
+    false texts stay whole, and one longer than a limit raises ValueError.
+
     Every text is followed by ``end_id``; a null or empty text gives that id
     alone. Each task packs the rows it reads, so nothing is shuffled, and
     leaves at most one sequence unfilled, dealt into powers of two. Repeated
@@ -147,14 +151,14 @@ def pack_texts(docs: DataFrame, key: str, text: str, limits: Limits = Limits(),
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(limits)
+        packer = Packer(limits, cut)
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
 
         def sequences() -> Iterator[list[tuple]]:
             for keys, encoded in encoded_rows(batches, shared, end_id):
                 for k, ids in zip(keys, encoded):
-                    yield from packer.add(k, ids)
+                    yield from packer.add(k["id"], ids, k["prompt"])
             yield from packer.finish()
 
         for pieces in sequences():
@@ -169,7 +173,8 @@ def pack_texts(docs: DataFrame, key: str, text: str, limits: Limits = Limits(),
         if rows:
             yield _batch(rows)
 
-    return docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(run, PIECE_SCHEMA)
+    no_loss = F.coalesce(F.col(prompt).cast("long"), F.lit(0)) if prompt else F.lit(0)
+    return docs.select(F.struct(F.col(key).cast("long").alias("id"), no_loss.alias("prompt")), F.col(text)).mapInArrow(run, PIECE_SCHEMA)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

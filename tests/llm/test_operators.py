@@ -56,6 +56,19 @@ def test_whole_examples_keep_all_limits():
         list(packer.add(1, bytes(4 * 101)))
 
 
+def test_prompts_bear_no_loss_in_packed_texts(spark):
+    rows = [(i, "word " * (20 + i % 7), None if i % 5 == 0 else 15) for i in range(60)]
+    docs = spark.createDataFrame(rows, "id long, text string, asked int").coalesce(1)
+    for cut in (True, False):
+        loss, tokens_seen = Counter(), Counter()
+        for r in packing.pack_texts(docs, "id", "text", packing.Limits(tokens=100, segments=9, loss_tokens=40, window=8), prompt="asked", cut=cut).collect():
+            stop = r.start + len(r.ids) // 4
+            loss[r.sequence_id] += max(0, stop - max(r.start, rows[r.id][2] or 0))
+            tokens_seen[r.id] += len(r.ids) // 4
+            assert cut or stop - r.start == r.total
+        assert max(loss.values()) <= 40 and len(tokens_seen) == 60
+
+
 def test_token_files_round_trip(spark, texts, ids, tmp_path):
     folder = str(tmp_path)
     huffman.write_token_files(texts, "id", "text", folder)
