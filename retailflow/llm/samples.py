@@ -14,7 +14,8 @@ def balanced_sample(rows: DataFrame, key: str, label: str, size: int) -> DataFra
     """
     counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
     share = size / max(len(counts), 1)
+    place = F.shiftrightunsigned(F.xxhash64(key, F.lit(1)), 1)
     taken = F.lit(False)
     for value, count in counts.items():
-        taken = taken | (F.col(label) == value) & (F.pmod(F.xxhash64(key, F.lit(1)), F.lit(1 << 20)) < int(min(1.0, share / count) * (1 << 20)))
+        taken = taken | (F.col(label) == value) & (place <= min((1 << 63) - 1, int(share / count * (1 << 63))))
     return rows.filter(taken)

@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from retailflow.llm import (addresses, chat, decontamination, huffman, languages, near_duplicates, packing, quality, separators, tokens,
-                            toxicity)
+from retailflow.llm import (addresses, chat, decontamination, huffman, languages, near_duplicates, packing, quality, samples, separators,
+                            tokens, toxicity)
 from tests.conftest import data_folder
 
 SCHEMA = "id long, text string, start string, node string"
@@ -203,6 +203,11 @@ def test_spellings_differ_by_order_and_letters(spark):
     assert [r.verdict for r in rows.orderBy("id").collect()] == ["allow"] * 3 + ["block"] * 3
 
 
+def test_samples_hold_some_rows_of_very_common_labels(spark):
+    rows = spark.range(1 << 24).selectExpr("id", "'a' AS label")
+    assert 0 < samples.balanced_sample(rows, "id", "label", 8).count() < 30
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{data_folder('sf0.01')}/documents.parquet")
     found = languages.predict_document_languages(spark, data_folder("sf0.01")).join(docs, "doc_id").filter("held_out").collect()
