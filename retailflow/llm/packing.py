@@ -28,11 +28,15 @@ ARROW_SCHEMA = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("ids", pa.
 
 @dataclass(frozen=True)
 class Limits:
-    """What a sequence holds at most; ``window`` examples wait at a time in each task."""
+    """What a sequence holds at most; ``window`` examples wait at a time in each task.
+
+    Segments and loss-bearing tokens are limited by the tokens alone unless a
+    lower limit is given, as instruction data needs one.
+    """
 
     tokens: int = 4096
-    segments: int = 64
-    loss_tokens: int = 4096
+    segments: int | None = None
+    loss_tokens: int | None = None
     window: int = 1024
 
 
@@ -46,7 +50,7 @@ class Packer:
 
     def __init__(self, limits: Limits, cut: bool = True):
         self.limits, self.cut = limits, cut
-        self.full = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=np.int64)
+        self.full = np.array([limits.tokens, limits.segments or limits.tokens, limits.loss_tokens or limits.tokens], dtype=np.int64)
         self.waiting: list[list] = []  # key, ids, start, tokens, prompt length
         self.needs = np.zeros((2 * limits.window, 3), dtype=np.int64)
         self.open: list[tuple] = []

@@ -2,7 +2,8 @@
 
 Encoding a rare word costs far more than looking it up, and most words of a
 corpus repeat. Where a vocabulary treats every white-space separated word on
-its own, each task keeps the ids of the words it has met.
+its own, each task keeps the ids of the words it has met, asks once for each
+distinct word of a slice of texts and puts the texts' ids together with numpy.
 """
 
 from __future__ import annotations
@@ -13,15 +14,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-SLICE_ROWS = 256
+SLICE_BYTES = 8 << 20
 KEPT_WORDS = 700_000
-# Letters and the ASCII punctuation after them, which vocabularies encode apart; not the apostrophe of "it's".
-CLOSED_WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
+# Latin letters and the ASCII punctuation after them, which vocabularies encode apart; not the apostrophe of "it's".
+# The capital dotted I is left out: in lower case it ends in a mark that belongs to the punctuation.
+CLOSED_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
 
 _ENCODERS: dict[tuple[int, bool], TextEncoder] = {}
 
@@ -43,44 +46,68 @@ class TextEncoder:
     def __init__(self, content: str, literal_specials: bool = False):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = literal_specials
-        self.words: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.by_word = self._ids("one, two\nthree") == self._ids("one,") + self._ids("two") + self._ids("three")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.parts: dict[str, bytes] = {}  # ids of letters, punctuation and words that can't be split
+        self.places: dict[str, int] = {}  # a word's row in the arrays below
+        self.starts, self.sizes, self.ids = (np.zeros(0, dtype=t) for t in (np.int64, np.int64, "<u4"))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text; a null text has none."""
-        texts = [text or "" for text in texts]
+    def encode(self, texts: Iterable[str | None], end: int | None = None) -> list[bytes]:
+        """The ids of each text, followed by ``end`` if given; a null text has none of its own."""
+        texts = texts if isinstance(texts, (pa.Array, pa.ChunkedArray)) else pa.array(texts, pa.string())
+        closing = [] if end is None else [end]
         if not self.by_word:
-            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        known = [list(map(self.words.get, words)) for words in split]
-        missing = {w for words, ids in zip(split, known) if None in ids for w, x in zip(words, ids) if x is None}
-        if not missing:
-            return [b"".join(ids) for ids in known]
-        new = self._encode_words(list(missing))
-        out = [b"".join([new[w] if x is None else x for w, x in zip(words, ids)]) for words, ids in zip(split, known)]
-        if len(self.words) + len(new) > KEPT_WORDS:
-            self.words.clear()
-        self.words.update(new)
-        return out
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+            found = self.tokenizer.encode_batch_fast([x or "" for x in texts.to_pylist()], add_special_tokens=False)
+            return [np.array(x.ids + closing, dtype="<u4").tobytes() for x in found]
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        distinct = words.flatten().dictionary_encode()
+        rows = self._rows(distinct.dictionary.to_pylist())
+        starts, sizes, ids = self.starts[rows], self.sizes[rows], self.ids
+        used = distinct.indices.to_numpy(zero_copy_only=False)
+        stops = words.offsets.to_numpy() - words.offsets[0].as_py()
+        if closing:  # one more word after each text
+            starts, sizes, ids = np.append(starts, len(ids)), np.append(sizes, 1), np.append(ids, np.array(closing, dtype="<u4"))
+            used = np.insert(used, stops[1:], len(sizes) - 1)
+            stops = stops + np.arange(len(stops))
+        length = sizes[used]
+        after = np.concatenate([[0], np.cumsum(length)])
+        data = ids[np.repeat((starts[used] - after[:-1]).astype(np.int32), length) + np.arange(after[-1], dtype=np.int32)].tobytes()
+        cut = (4 * after[stops]).tolist()
+        return [data[a:b] for a, b in zip(cut, cut[1:])]
+
+    def _rows(self, words: list[str]) -> np.ndarray:
+        """Where the ids of distinct words are kept; those of new words are added."""
+        if len(self.places) > KEPT_WORDS:
+            self._forget()
+        rows = list(map(self.places.get, words))
+        new = [word for word, row in zip(words, rows) if row is None]
+        if new:
+            found = self._encode_words(new)
+            sizes = np.array(list(map(len, found)), dtype=np.int64) // 4
+            self.places.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
+            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes = np.append(self.sizes, sizes)
+            self.ids = np.append(self.ids, np.frombuffer(b"".join(found), dtype="<u4"))
+            rows = list(map(self.places.get, words))
+        return np.array(rows, dtype=np.int64)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of new words, put together from those of their letters and closing punctuation."""
-        parts = {}
-        for word in words:
-            found = CLOSED_WORD.fullmatch(word)
-            parts[word] = [x.lower() if x.isascii() else x for x in (found.groups() if found else (word,))]
-        new = {x for some in parts.values() for x in some if x not in self.words}
-        known = self._encode_letters([x for x in new if x.isalpha()])
-        known |= self._encode_parts([x for x in new if x not in known])
-        self.words.update(known)
-        return {word: b"".join([self.words[x] for x in some]) for word, some in parts.items()}
+        found = list(map(CLOSED_WORD.fullmatch, words))
+        split = [(x[1].lower(), x[2]) if x else ("", word) for x, word in zip(found, words)]
+        known = self.parts
+        known[""] = b""
+        known |= self._encode_letters(list({x for x, _ in split}.difference(known)))
+        known |= self._encode_parts(list({x for some in split for x in some}.difference(known)))
+        return [known[letters] + known[rest] for letters, rest in split]
 
     def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
         """Ids of words that have letters alone, told apart by the ids that end a word.
@@ -115,8 +142,17 @@ def encoded_rows(batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: i
                  literal_specials: bool = False) -> Iterator[tuple[list, list[bytes]]]:
     """Slices of (keys, ids with the end id) from batches whose columns are a key and a text."""
     encode = encoder(shared, literal_specials).encode
-    end = np.array([end_id], dtype="<u4").tobytes()
     for batch in batches:
-        for start in range(0, batch.num_rows, SLICE_ROWS):
-            rows = batch.slice(start, SLICE_ROWS)
-            yield rows.column(0).to_pylist(), [ids + end for ids in encode(rows.column(1).to_pylist())]
+        for rows in text_slices(batch, 1):
+            yield rows.column(0).to_pylist(), encode(rows.column(1), end_id)
+
+
+def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts have about ``most_bytes`` at most; a longer text is alone."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        before = size[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(size, before + most_bytes, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop

@@ -30,6 +30,21 @@ def ids(texts):
     return {r.id: np.array(encoder.encode(r.text or "", add_special_tokens=False).ids + [2], dtype="<u4") for r in texts.collect()}
 
 
+def test_ids_of_odd_strings_equal_the_library(ids):
+    encoder = tokens.TextEncoder(open(tokens.vocabulary_path(), encoding="utf-8").read())
+    rng = random.Random(7)
+    letters = [*"abXY .,!?'-_<>|\n\t", *"\u0130\u0131\u00e9\u00df\u01c5\u03a3\u03c2\u0301\u0327\ufb2a\u05d0\u3000\uac01\u1100\u00b2\u00bd\x1c\x85", "'s", "<|endoftext|>"]
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 12))) for _ in range(20_000)] + ["BELED\u0130YES\u0130.", None]
+    found = encoder.tokenizer.encode_batch([x or "" for x in texts], add_special_tokens=False)
+    assert encoder.encode(texts, 2) == [np.array(x.ids + [2], dtype="<u4").tobytes() for x in found]
+
+
+def test_short_texts_fill_their_sequences(spark):
+    docs = spark.createDataFrame([(i, "a b") for i in range(20_000)], "id long, text string").coalesce(1)
+    sequences = packing.pack_texts(docs, "id", "text").groupBy("sequence_id").agg({"ids": "count"}).count()
+    assert 4096 * (sequences - 12) <= 3 * 20_000  # the last one is dealt into at most 12 lengths that need no padding
+
+
 def test_packing_places_each_id_once(texts, ids):
     limits = packing.Limits(tokens=512, segments=5, loss_tokens=512, window=4)
     texts_seen, sequences = defaultdict(list), defaultdict(list)
