@@ -63,7 +63,7 @@ class ItemFinder:
     """Searches texts for any of the given items; an item allows for ``rate`` edits a character."""
 
     def __init__(self, items: list[tuple[int, str]], rate: float):
-        self.items = [(key, text, int(rate * len(text))) for key, text in items]
+        self.items = [(key, text, int(rate * len(text)) if len(text) >= LEAST_CHARS else 0) for key, text in items]
         pieces = defaultdict(list)
         for i, (_, text, errors) in enumerate(self.items):
             for offset, piece in cut_pieces(text, errors):
@@ -76,9 +76,15 @@ class ItemFinder:
     def find(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """Item id, distance, start and stop of the best match of each item found."""
         windows: dict[int, list[list[int]]] = defaultdict(list)
+        short = set()
         for stop, (length, found) in self.search.iter(text):
             for i, offset in found:
-                _, item, errors = self.items[i]
+                key, item, errors = self.items[i]
+                if len(item) < LEAST_CHARS:
+                    if i not in short and text[stop - length:stop - length + 1] in ("", " ") and text[stop + 1:stop + 2] in ("", " "):
+                        short.add(i)
+                        yield key, 0, stop + 1 - length, stop + 1
+                    continue
                 start = stop + 1 - length - offset - errors
                 end = start + len(item) + 2 * errors
                 if windows[i] and start <= windows[i][-1][1]:
@@ -98,7 +104,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for key, text in items.toLocalIterator():
         text = plain(text)
-        if len(text) >= LEAST_CHARS:
+        if text:
             if block and size + len(text) > BLOCK_CHARS:
                 yield block
                 block, size = [], 0
@@ -114,9 +120,11 @@ def find_items(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
     Both are compared as lower-case letters and digits with single spaces;
     start and stop are positions in that form of the text. A match differs
     by at most ``rate`` edits for each character of the item. Items of under
-    20 such characters would be found by chance and are not searched for;
-    null and empty texts contain nothing. Items are searched in blocks, each
-    against all texts. Repeated rows of ``docs`` give repeated matches.
+    20 such characters would be found by chance within other words: they must
+    stand there as whole words and without edits. Null and empty texts contain
+    nothing, and null and empty items are nowhere. Items are searched in
+    blocks, each against all texts. Repeated rows of ``docs`` give repeated
+    matches; other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long"), F.col(text))

@@ -29,6 +29,12 @@ def new_file(path: str):
     store.move(part, target)
 
 
+def make_folder(path: str) -> None:
+    """Make a folder for files that tasks write."""
+    store, target = open_store(path)
+    store.create_dir(target)
+
+
 def remove_folder(path: str) -> None:
     """Delete a folder that the caller made in this run."""
     store, target = open_store(path)

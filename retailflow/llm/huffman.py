@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm.files import new_file, open_store, remove_folder
-from retailflow.llm.tokens import encoded_rows, share_vocabulary
+from retailflow.llm.tokens import encoded_rows, narrow, share_vocabulary
 from retailflow.session import job_dir
 
 LONGEST_CODE = 16
@@ -111,7 +111,7 @@ def _group_texts(docs: DataFrame, vocabulary: str | None, end_id: int) -> DataFr
         def group() -> pa.RecordBatch:
             sizes = np.array([len(x) // 4 for x in ids], dtype="<i8")
             row = [part, number, before, np.array(keys, dtype="<i8").tobytes(), sizes.tobytes(),
-                   np.frombuffer(b"".join(ids), dtype="<u4").astype("<u2").tobytes()]
+                   narrow(b"".join(ids)).tobytes()]
             types = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)],
                                               names=["part", "number", "before", "keys", "sizes", "ids"])
@@ -137,7 +137,7 @@ def write_token_files(docs: DataFrame, key: str, text: str, folder: str, vocabul
     File names sort as the keys do. Each text is followed by ``end_id``; a
     null text has that id alone. Rows with equal keys are all stored. Rows
     without a key come first, under the smallest 64-bit number. An empty
-    table gives an empty folder. Ids must be below 65,536.
+    table gives an empty folder. An id of 65,536 or more raises an error.
     """
     spark = docs.sparkSession
     work = job_dir(spark, "token-ids")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.files import new_file, open_store
 from retailflow.llm.huffman import spread
-from retailflow.llm.tokens import encoded_rows, share_vocabulary
+from retailflow.llm.tokens import encoded_rows, narrow, share_vocabulary
 from retailflow.session import job_dir
 
 END_ID = 49407
@@ -33,7 +33,7 @@ def write_flat_files(docs: DataFrame, key: str, text: str, folder: str, vocabula
     Returns which text went where: key, file (its name) and place (0 for the
     file's first text). Strings like the end-of-text marker inside a text are
     encoded as ordinary text, so ``end_id`` stands at the end of texts alone.
-    A null or empty text is an end id. Ids must be below 65,536.
+    A null or empty text is an end id. An id of 65,536 or more raises an error.
     """
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
@@ -41,7 +41,7 @@ def write_flat_files(docs: DataFrame, key: str, text: str, folder: str, vocabula
         name, place = f"{TaskContext.get().partitionId():08d}.ids", 0
         with new_file(f"{folder}/{name}") as out:
             for keys, encoded in encoded_rows(batches, shared, end_id, literal_specials=True):
-                out.write(np.frombuffer(b"".join(encoded), dtype="<u4").astype("<u2").tobytes())
+                out.write(narrow(b"".join(encoded)).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, pa.int64()), pa.array([name] * len(keys)), pa.array(range(place, place + len(keys)), pa.int64())],
                     names=["key", "file", "place"])

@@ -27,9 +27,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word, A-Z lower-cased; ASCII white space alone parts words."""
-    raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
+    return hash_words(np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8))[0]
+
+
+def hash_words(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of a text given as UTF-8 bytes, and the byte at which it starts."""
     if not len(raw):
-        return np.zeros(0, dtype=np.uint64)
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     raw = np.where((raw >= 65) & (raw <= 90), raw + 32, raw).astype(np.uint8)
     inside = np.ones(len(raw) + 2, dtype=np.int8)
     inside[0] = inside[-1] = 0
@@ -38,7 +42,7 @@ def word_hashes(text: str) -> np.ndarray:
     start, stop = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     up, down = _powers(len(raw) + 1)
     total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum((raw + np.uint64(1)) * up[:-1])])
-    return mix((total[stop] - total[start]) * down[start] + (stop - start).astype(np.uint64))
+    return mix((total[stop] - total[start]) * down[start] + (stop - start).astype(np.uint64)), start
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:

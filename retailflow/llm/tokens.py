@@ -156,3 +156,11 @@ def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = SLICE_BYTE
         stop = max(start + 1, int(np.searchsorted(size, before + most_bytes, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+
+
+def narrow(ids: bytes) -> np.ndarray:
+    """32-bit ids as the 16-bit ids that token files hold; an id that doesn't fit raises ValueError."""
+    wide = np.frombuffer(ids, dtype="<u4")
+    if len(wide) and wide.max() >= 1 << 16:
+        raise ValueError(f"id {wide.max()} does not fit 16 bits")
+    return wide.astype("<u2")

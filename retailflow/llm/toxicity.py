@@ -50,7 +50,6 @@ class Training:
     least_texts: int = 3
     least_share: float = 0.003
     least_odds: float = 8.0
-    most_entries: int = 50_000
     trees: int = 20
     depth: int = 3
 
@@ -127,7 +126,11 @@ def one_of_each(labelled: DataFrame) -> DataFrame:
 
 
 def learn_lexicon(labelled: DataFrame, how: Training) -> Lexicon:
-    """Count entries over texts with a label; columns text and label."""
+    """Count entries over texts with a label; columns text and label.
+
+    All telling entries are kept: the texts are a sample of bounded size, and
+    an entry occurs in a share of the toxic ones.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter(), Counter()
         for batch in batches:
@@ -147,7 +150,7 @@ def learn_lexicon(labelled: DataFrame, how: Training) -> Lexicon:
     toxic, other = (total[0].toxic, total[0].other) if total else (0, 0)
     ratio = (F.col("toxic") + 0.5) / (toxic + 1) * (other + 1) / (F.col("other") + 0.5)
     telling = counts.filter((F.col("entry") != "") & (F.col("toxic") >= max(how.least_texts, how.least_share * toxic)) & (ratio >= how.least_odds))
-    rows = telling.orderBy(F.desc("toxic"), "other", "entry").limit(how.most_entries).collect()
+    rows = telling.collect()
     return Lexicon({r.entry: (r.toxic, r.other) for r in rows}, toxic, other, how)
 
 

@@ -159,10 +159,18 @@ def test_edit_distance_equals_table():
 
 def test_edited_items_are_found(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards boil green tea"
-    docs = [(1, "Intro. " + item.upper() + "!"), (2, "x " + item.replace("brown", "browm").replace("seven ", "") + " y"), (3, item[:30]), (4, None), (5, "")]
+    docs = [(1, "Intro. " + item.upper() + "!"), (2, "x " + item.replace("brown", "browm").replace("seven ", "") + " y"), (3, item[:30]), (4, None), (5, ""),
+            (6, "Green tea."), (7, "Team steam")]
     found = decontamination.find_items(spark.createDataFrame(docs, "id long, text string"), "id", "text",
                                        spark.createDataFrame([(9, item), (8, None), (7, "tea")], "k long, t string"), "k", "t", rate=0.12).collect()
-    assert sorted((r.id, r.item_id, r.distance) for r in found) == [(1, 9, 0), (2, 9, 7)]
+    assert sorted((r.id, r.item_id, r.distance) for r in found if r.item_id == 9) == [(1, 9, 0), (2, 9, 7)]
+    assert sorted((r.id, r.start, r.stop) for r in found if r.item_id != 9) == [(1, 81, 84), (2, 71, 74), (6, 6, 9)]
+
+
+def test_ids_that_need_more_than_16_bits_are_refused():
+    assert tokens.narrow(np.array([0, 65535], dtype="<u4").tobytes()).tolist() == [0, 65535]
+    with pytest.raises(ValueError):
+        tokens.narrow(np.array([65536], dtype="<u4").tobytes())
 
 
 def test_chat_parts_and_control_strings(spark):
