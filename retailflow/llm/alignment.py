@@ -62,12 +62,13 @@ class TokenizerPair:
         self.length_a[list(found.values())] = [len(x) for x in found]
         self.sizes = len(self.length_a), len(names)
 
-    def encode(self, texts: list[bytes]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
+    def encode(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray], list[bool]]:
         """Ids of both for texts that start with a space, and whether the second's bytes give the text again."""
         plain = [x.decode("utf-8", "surrogatepass") for x in texts]
         b = self.b.encode([x[1:] for x in plain], num_threads=1)
         same = [b"".join(map(self.bytes_b.__getitem__, ids)) == x for ids, x in zip(b, texts)]
-        return [self.a.encode_ordinary(x) if ok else [] for x, ok in zip(plain, same)], [x if ok else [] for x, ok in zip(b, same)], same
+        numbers = lambda found: [np.array(ids if ok else [], dtype=np.int64) for ids, ok in zip(found, same)]
+        return numbers(map(self.a.encode_ordinary, plain)), numbers(b), same
 
 
 def _pair(shared: Broadcast) -> TokenizerPair:
@@ -79,11 +80,17 @@ def _pair(shared: Broadcast) -> TokenizerPair:
     return _PAIRS[key]
 
 
+def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
+    """The places where tokens of both end, from rising places."""
+    if not len(ends_a) or not len(ends_b):
+        return np.zeros(0, np.int64)
+    return ends_a[ends_b[np.minimum(np.searchsorted(ends_b, ends_a), len(ends_b) - 1)] == ends_a]
+
+
 def segment_sizes(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each lie before, between and after the places where tokens of both end."""
-    cuts = np.intersect1d(ends_a, ends_b)
-    count = lambda ends: np.diff(np.concatenate([[0], np.searchsorted(ends, cuts, side="right"), [len(ends)]]))
-    return count(ends_a), count(ends_b)
+    cuts = common_ends(ends_a, ends_b)
+    return tuple(np.diff(np.searchsorted(ends, cuts, side="right"), prepend=0, append=len(ends)) for ends in (ends_a, ends_b))
 
 
 def join_sizes(parts: list[np.ndarray]) -> np.ndarray:
@@ -110,17 +117,31 @@ def stretches(text: bytes, most: int = STRETCH_BYTES, reach: int = REACH_BYTES)
     yield start, len(text), read_from, len(text)
 
 
-def _align(pair: TokenizerPair, texts: list[bytes], ranges: list[tuple[int, int, int, int]]) -> Iterator[tuple]:
-    """The tokens of each range of a text, their segment sizes, and whether the text could be tokenized without loss."""
-    for a, b, same, (start, stop, read_from, _) in zip(*pair.encode([x[r[2]:r[3]] for x, r in zip(texts, ranges)]), ranges):
-        found = []
-        for ids, length in ((a, pair.length_a), (b, pair.length_b)):
-            ids = np.array(ids, dtype=np.int64)
-            ends = read_from + np.cumsum(length[ids])
-            inside = slice(*np.searchsorted(ends, [start, stop], side="right"))
-            found.append((ids[inside], ends[inside]))
-        (a, ends_a), (b, ends_b) = found
-        yield *(np.asarray(x, dtype="<u4").tobytes() for x in (a, b, *segment_sizes(ends_a, ends_b))), same
+def _align_stretch(pair: TokenizerPair, part: bytes, start: int, stop: int) -> tuple:
+    """The tokens that end within a range of ``part``, their segment sizes, and whether it could be tokenized without loss."""
+    (a,), (b,), (same,) = pair.encode([part])
+    found = []
+    for ids, length in ((a, pair.length_a), (b, pair.length_b)):
+        ends = np.cumsum(length[ids])
+        inside = slice(*np.searchsorted(ends, [start, stop], side="right"))
+        found.append((ids[inside], ends[inside]))
+    return *(np.asarray(x, dtype="<u4").tobytes() for x in (found[0][0], found[1][0], *segment_sizes(found[0][1], found[1][1]))), same
+
+
+def _align_whole(pair: TokenizerPair, texts: list[bytes]) -> list[list]:
+    """Tokens, group sizes and whether nothing was lost, for many texts at once; each text's end closes a group."""
+    *found, same = pair.encode(texts)
+    counts = [np.cumsum([0, *map(len, ids)]) for ids in found]
+    flat = [np.concatenate([np.zeros(0, np.int64), *ids]) for ids in found]
+    ends = [np.cumsum(length[ids]) for ids, length in zip(flat, (pair.length_a, pair.length_b))]
+    cuts = common_ends(*ends)
+    sizes = [np.diff(np.searchsorted(x, cuts, side="right"), prepend=0) for x in ends]
+    edges = np.searchsorted(np.cumsum(sizes[0]), counts[0], side="right")
+    columns = []
+    for values, at in ((flat[0], counts[0]), (flat[1], counts[1]), (sizes[0], edges), (sizes[1], edges)):
+        data, at = values.astype("<u4").tobytes(), (4 * at).tolist()
+        columns.append([data[x:y] for x, y in zip(at, at[1:])])
+    return [*columns, same]
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -141,9 +162,9 @@ def align_texts(docs: DataFrame, key: str, text: str, pair: Broadcast, most: int
 
     Texts of over ``most`` bytes are cut into ranges of that length, which
     different tasks align; the ranges are then joined, a few neighbours at a
-    time. Columns: id, and a, b, sizes_a and sizes_b (32-bit numbers; the
-    last size is 0), and same, which is false where a tokenizer changes the
-    text. Such a text, a null and an empty one have no tokens.
+    time. Columns: id, and a, b, sizes_a and sizes_b (32-bit numbers), and
+    same, which is false where a tokenizer changes the text. Such a text, a
+    null and an empty one have no tokens.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     is_long = F.coalesce(F.octet_length("text") >= most, F.lit(False))
@@ -152,8 +173,8 @@ def align_texts(docs: DataFrame, key: str, text: str, pair: Broadcast, most: int
         for batch in batches:
             for part in text_slices(batch, 1, 1 << 20):
                 texts = [_raw(x) for x in part.column(1).to_pylist()]
-                found = _align(_pair(pair), texts, [(0, len(x), 0, len(x)) for x in texts])
-                yield _batch([(i, *x) for i, x in zip(part.column(0).to_pylist(), found)], ALIGNED_SCHEMA)
+                columns = [part.column(0).to_pylist(), *_align_whole(_pair(pair), texts)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, ALIGNED_SCHEMA.types)], schema=ALIGNED_SCHEMA)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,8 +188,7 @@ def align_texts(docs: DataFrame, key: str, text: str, pair: Broadcast, most: int
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, at, i, start, stop, read_from, part in zip(*(c.to_pylist() for c in batch.columns)):
-                found = next(_align(_pair(pair), [part], [(start - read_from, stop - read_from, 0, len(part))]))
-                yield _batch([(number, at, i, *found)], STRETCH_SCHEMA)
+                yield _batch([(number, at, i, *_align_stretch(_pair(pair), part, start - read_from, stop - read_from))], STRETCH_SCHEMA)
 
     def join(table: pa.Table) -> pa.Table:
         parts = sorted(table.to_pylist(), key=lambda r: r["number"])
@@ -188,8 +208,9 @@ def align_texts(docs: DataFrame, key: str, text: str, pair: Broadcast, most: int
     while count > 1:
         parts = parts.groupBy("text", F.floor(F.col("number") / JOINED)).applyInArrow(join, STRETCHES)
         count = -(-count // JOINED)
-    none = F.lit(b"")
-    whole = parts.select("id", *(F.when(F.col("same"), F.col(c)).otherwise(none).alias(c) for c in ("a", "b", "sizes_a", "sizes_b")), "same")
+    groups = [F.substring(c, F.lit(1), F.length(c) - 4).alias(c) for c in ("sizes_a", "sizes_b")]  # no token follows the last end
+    whole = parts.select("id", *(F.when(F.col("same"), c).otherwise(F.lit(b"")).alias(n)
+                                 for n, c in zip(("a", "b", "sizes_a", "sizes_b"), (F.col("a"), F.col("b"), *groups))), "same")
     return aligned.union(whole)
 
 
@@ -258,14 +279,28 @@ def count_pairs(aligned: DataFrame, sizes: tuple[int, int], folder: str, bits: i
     return best
 
 
-def group_texts(rows: pa.RecordBatch) -> list[str]:
+def _marked_numbers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers below ``count`` as text after a comma, then after a semicolon and after a bar, and where each ends."""
+    texts = [f"{mark}{i}".encode() for mark in ",;|" for i in range(count)]
+    return np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum([len(x) for x in texts])
+
+
+def group_texts(rows: pa.RecordBatch, marked: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
     """Each row's groups as text: ids of a, a bar and ids of b, with commas between ids and semicolons between groups."""
-    out = []
-    for a, b, sizes_a, sizes_b in zip(*(rows.column(i).to_pylist() for i in range(1, 5))):
-        a, b = (list(map(str, np.frombuffer(x, "<u4").tolist())) for x in (a, b))
-        stops_a, stops_b = (np.cumsum(np.frombuffer(x, "<u4")[:-1]).tolist() for x in (sizes_a, sizes_b))
-        out.append(";".join([f"{','.join(a[i:j])}|{','.join(b[k:m])}" for i, j, k, m in zip([0, *stops_a], stops_a, [0, *stops_b], stops_b)]))
-    return out
+    (a, in_row_a), (b, in_row_b), (sizes_a, _), (sizes_b, _) = (_numbers(rows.column(i)) for i in range(1, 5))
+    letters, stops = marked
+    count = len(stops) // 3
+    order = np.empty(len(a) + len(b), dtype=np.int64)
+    first = np.cumsum(sizes_a + sizes_b) - sizes_a - sizes_b
+    for ids, sizes, start, mark in ((a, sizes_a, first, 1), (b, sizes_b, first + sizes_a, 2)):
+        place = np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(len(ids))
+        order[place] = ids
+        order[start[sizes > 0]] += mark * count
+    size = np.diff(stops, prepend=0)[order]
+    after = np.concatenate([[0], np.cumsum(size)])
+    data = letters[np.repeat((stops[order] - after[1:]).astype(np.int32), size) + np.arange(after[-1], dtype=np.int32)].tobytes()
+    edges = after[np.concatenate([[0], np.cumsum(in_row_a + in_row_b)])].tolist()
+    return [data[x + 1:y] for x, y in zip(edges, edges[1:])]
 
 
 def share_tokenizers(spark: SparkSession, ranks: str | None = None, pieces: str | None = None) -> Broadcast:
@@ -294,10 +329,11 @@ def link_tokens(docs: DataFrame, key: str, text: str, ranks: str | None = None,
     make_folder(counts)
     align_texts(docs, key, text, pair).write.option("compression", "zstd").mode("overwrite").parquet(tokens)
     aligned = spark.read.schema(ALIGNED).parquet(tokens)
-    bits = shard_bits(2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bits = shard_bits(docs, text)
     best = spark.sparkContext.broadcast(count_pairs(aligned, sizes, counts, bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = _marked_numbers(max(sizes))
         for rows in _sliced(batches):
             n = rows.num_rows
             linked, top, total = (np.zeros(n, dtype=np.int64) for _ in range(3))
@@ -307,9 +343,9 @@ def link_tokens(docs: DataFrame, key: str, text: str, ranks: str | None = None,
                 top += np.bincount(owner[texts == best.value[pairs // sizes[1]]], minlength=n)
                 total += np.bincount(owner, texts, n).astype(np.int64)
             count = [np.array([len(x) // 4 for x in rows.column(i).to_pylist()], dtype=np.int64) for i in (1, 2, 3)]
-            digests = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in group_texts(rows)]
+            digests = [hashlib.sha256(x).hexdigest() if x else "" for x in group_texts(rows, marked)]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), *map(pa.array, (count[0], count[1], np.maximum(count[2] - 1, 0), linked, top, total)), pa.array(digests, pa.string())],
+                [rows.column(0), *map(pa.array, (count[0], count[1], count[2], linked, top, total)), pa.array(digests, pa.string())],
                 names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
     return aligned.mapInArrow(run, RESULT)

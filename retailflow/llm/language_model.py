@@ -29,7 +29,7 @@ from retailflow.session import job_dir
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 SLICE_BYTES = 2 << 20
-COUNTED_TOKENS = 2_000_000
+COUNTED_TOKENS = 4_000_000
 # What is known of an n-gram as a history: summed counts of what follows it, and how much follows once, twice and more often.
 AFTER = ["total", "ones", "twos", "more"]
 SUMS = {"grams": ["history", "suffix", "count"], "after": ["key", *AFTER], "before": ["key", "count"], "seen": ["key", "seen"], "level": ["sums"]}
@@ -237,7 +237,7 @@ def learn_language_model(texts: DataFrame, text: str, order: int = 2) -> Languag
     if order < 2:
         raise ValueError("a model needs n-grams of two tokens or more")
     spark = texts.sparkSession
-    bits = shard_bits(2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bits = shard_bits(texts, text)
     folder = job_dir(spark, "language-model")
     parts = _count_texts(texts.select(F.col(text).alias("text")), order, bits)
     for level in range(order, 0, -1):

@@ -22,9 +22,11 @@ from tokenizers import Tokenizer
 VOCABULARY = "word_bpe_49k.json"
 SLICE_BYTES = 8 << 20
 KEPT_WORDS = 700_000
-# Latin letters and the ASCII punctuation after them, which vocabularies encode apart; not the apostrophe of "it's".
+# Latin letters, and the ASCII punctuation after them, which vocabularies encode apart; not the apostrophe of "it's".
 # The capital dotted I is left out: in lower case it ends in a mark that belongs to the punctuation.
-CLOSED_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
+LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and c not in "\u00aa\u00b5\u00ba\u0130")
+PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
+WORD = re.compile(f"[{LETTERS}]+")
 
 _ENCODERS: dict[tuple[int, bool], TextEncoder] = {}
 
@@ -53,8 +55,7 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.parts: dict[str, bytes] = {}  # ids of letters, punctuation and words that can't be split
-        self.places: dict[str, int] = {}  # a word's row in the arrays below
+        self.places: dict[str, int] = {}  # a part's row in the arrays below
         self.starts, self.sizes, self.ids = (np.zeros(0, dtype=t) for t in (np.int64, np.int64, "<u4"))
 
     def _ids(self, text: str) -> list[int]:
@@ -69,45 +70,48 @@ class TextEncoder:
             return [np.array(x.ids + closing, dtype="<u4").tobytes() for x in found]
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         distinct = words.flatten().dictionary_encode()
-        rows = self._rows(distinct.dictionary.to_pylist())
+        parts = self._split(distinct.dictionary)
+        rows = self._rows(parts.dictionary.to_pylist())
         starts, sizes, ids = self.starts[rows], self.sizes[rows], self.ids
-        used = distinct.indices.to_numpy(zero_copy_only=False)
+        both = parts.indices.to_numpy().reshape(2, -1).T  # a word's two parts
         stops = words.offsets.to_numpy() - words.offsets[0].as_py()
+        used = distinct.indices.to_numpy()
         if closing:  # one more word after each text
             starts, sizes, ids = np.append(starts, len(ids)), np.append(sizes, 1), np.append(ids, np.array(closing, dtype="<u4"))
-            used = np.insert(used, stops[1:], len(sizes) - 1)
+            both = np.concatenate([both, [[len(sizes) - 1, parts.dictionary.index("").as_py()]]])
+            used = np.insert(used, stops[1:], len(both) - 1)
             stops = stops + np.arange(len(stops))
+        used = both[used].ravel()
         length = sizes[used]
         after = np.concatenate([[0], np.cumsum(length)])
         data = ids[np.repeat((starts[used] - after[:-1]).astype(np.int32), length) + np.arange(after[-1], dtype=np.int32)].tobytes()
-        cut = (4 * after[stops]).tolist()
+        cut = (4 * after[2 * stops]).tolist()
         return [data[a:b] for a, b in zip(cut, cut[1:])]
 
-    def _rows(self, words: list[str]) -> np.ndarray:
-        """Where the ids of distinct words are kept; those of new words are added."""
+    def _split(self, words: pa.Array) -> pa.DictionaryArray:
+        """The letters of all words in lower case, then what follows them; other words are whole and nothing follows."""
+        letters, rest = pc.utf8_rtrim(words, PUNCTUATION), pc.utf8_ltrim(words, LETTERS)
+        closed = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(rest)), pc.binary_length(words))
+        parts = [pc.if_else(closed, pc.utf8_lower(letters), words), pc.if_else(closed, rest, ""), pa.array([""])]
+        found = pa.concat_arrays(parts).dictionary_encode()
+        return pa.DictionaryArray.from_arrays(found.indices[:-1], found.dictionary)
+
+    def _rows(self, parts: list[str]) -> np.ndarray:
+        """Where the ids of distinct parts of words are kept; those of new ones are added."""
         if len(self.places) > KEPT_WORDS:
             self._forget()
-        rows = list(map(self.places.get, words))
-        new = [word for word, row in zip(words, rows) if row is None]
+        new = [x for x in parts if x not in self.places]
         if new:
-            found = self._encode_words(new)
+            known = {"": b""}
+            known |= self._encode_letters(list(filter(WORD.fullmatch, new)))
+            known |= self._encode_parts([x for x in new if x not in known])
+            found = [known[x] for x in new]
             sizes = np.array(list(map(len, found)), dtype=np.int64) // 4
             self.places.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
             self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
             self.sizes = np.append(self.sizes, sizes)
             self.ids = np.append(self.ids, np.frombuffer(b"".join(found), dtype="<u4"))
-            rows = list(map(self.places.get, words))
-        return np.array(rows, dtype=np.int64)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of new words, put together from those of their letters and closing punctuation."""
-        found = list(map(CLOSED_WORD.fullmatch, words))
-        split = [(x[1].lower(), x[2]) if x else ("", word) for x, word in zip(found, words)]
-        known = self.parts
-        known[""] = b""
-        known |= self._encode_letters(list({x for x, _ in split}.difference(known)))
-        known |= self._encode_parts(list({x for some in split for x in some}.difference(known)))
-        return [known[letters] + known[rest] for letters, rest in split]
+        return np.array(list(map(self.places.__getitem__, parts)), dtype=np.int64)
 
     def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
         """Ids of words that have letters alone, told apart by the ids that end a word.
