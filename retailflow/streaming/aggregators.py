@@ -1,13 +1,16 @@
 """Running aggregates over the order-line stages.
 
-* Order totals: the exact sum of line prices per order over the valid
-  (enriched) stage, re-emitted whenever it changes, as a typed changelog and
-  as quoted-text messages for downstream consumers.
+* Order totals: the exact sum of line prices per order over the enriched
+  stage, re-emitted whenever it changes, as a typed changelog and as
+  quoted-text messages for downstream consumers.
 * Destination counts: internal lines with a product per destination.
 * Watermarked order totals: totals per (order, order time) whose state is
   evicted once the watermark passes, dropping lines that arrive too late.
 
-Sources are Parquet stage folders (or a single stage file); with
+Totals and counts read stages that the order flow has written (see
+:mod:`retailflow.streaming.flow`), so their own streams join nothing and hold
+only sums. Each trigger reports how many rows changed and shows some of them.
+With
 ``availableNow`` a job drains what is there and stops, with a processing-time
 trigger it runs as a service. State lives in the checkpoint, so a stopped job
 restarts with its totals. Running totals keep one state row per order, which
@@ -28,10 +31,11 @@ from retailflow.operators import lines as L
 from retailflow.operators.lookups import Lookups
 from retailflow.session import job_dir
 from retailflow.sources.tables import stream_source, stream_table
-from retailflow.streaming.sinks import (ChangelogWriter, current_view, latest_by_key, path_exists, read_changelog, run_to_end,
-                                        snapshot_current)
+from retailflow.streaming.flow import stage_stream, start_stages
+from retailflow.streaming.previews import preview
+from retailflow.streaming.sinks import (AVAILABLE_NOW, ChangelogWriter, current_view, latest_by_key, path_exists, read_changelog,
+                                        run_to_end, snapshot_current)
 
-AVAILABLE_NOW = {"availableNow": True}
 TOTAL_COLUMNS = f"order_id long, total_amount {MONEY}, time string, value string"
 COUNT_COLUMNS = "to_location int, total_product long, time string"
 
@@ -52,22 +56,28 @@ def _with_payload(rows: DataFrame) -> DataFrame:
     return rows.withColumn("value", codec.total_message(F.col("time"), F.col("order_id"), F.col("total_amount")))
 
 
-def start_order_totals(spark: SparkSession, source: str, folder: str, out: str,
-                       trigger: dict | None = None, files_per_trigger: int | None = None,
-                       preview: bool = False, clock=None):
-    """Start the running order totals from ``source``; changelog under ``out``.
+def start_order_totals(lines: DataFrame, out: str, trigger: dict | None = None, clock=None):
+    """Start the running order totals over a stream of valid lines; changelog under ``out``.
 
     ``out`` holds ``changelog/`` (time, order_id, total_amount, value,
     batch_id, event_date) and ``checkpoint/``. Restarting with the same
-    ``out`` resumes from the checkpoint.
+    ``out`` resumes from the checkpoint. Each trigger reports its
+    ``changed_totals`` (see :mod:`retailflow.streaming.previews`).
     """
-    totals = order_totals_stream(L.order_prices(valid_stream(spark, source, folder, files_per_trigger)))
-    writer = ChangelogWriter(f"{out}/changelog", transform=_with_payload, preview=preview, clock=clock)
+    totals = preview(order_totals_stream(L.order_prices(lines)), "changed_totals")
+    writer = ChangelogWriter(f"{out}/changelog", transform=_with_payload, clock=clock)
     return (totals.writeStream.outputMode("update").foreachBatch(writer)
             .option("checkpointLocation", f"{out}/checkpoint")
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+def write_stages(spark: SparkSession, folder: str) -> str:
+    """Take the raw stage of a folder through the order flow's stages, drained; returns where they are."""
+    out = job_dir(spark, "stages")
+    run_to_end(start_stages(spark, stream_source(folder, "raw_order_lines"), folder, out))
+    return out
+
+
 def current_totals(spark: SparkSession, out: str) -> DataFrame:
     """Current total per order: its latest changelog row (after the newest snapshot, if any)."""
     return current_view(spark, f"{out}/changelog", ["order_id"], ["total_amount"], f"{out}/snapshots",
@@ -81,12 +91,12 @@ def compact_totals(spark: SparkSession, out: str) -> int | None:
 
 def _drain_totals(spark: SparkSession, folder: str) -> str:
     out = job_dir(spark, "order-totals")
-    run_to_end(start_order_totals(spark, stream_source(folder, "raw_order_lines"), folder, out))
+    run_to_end(start_order_totals(stage_stream(spark, write_stages(spark, folder), "enriched"), out))
     return out
 
 
 def order_price_aggregator(spark: SparkSession, folder: str) -> DataFrame:
-    """Running order totals over the valid lines, drained; the final total per order."""
+    """Running order totals over the enriched stage, drained; the final total per order."""
     return current_totals(spark, _drain_totals(spark, folder)).select("order_id", "total_amount")
 
 
@@ -110,8 +120,8 @@ def resume_order_totals_after_stop(spark: SparkSession, folder: str, stop_after:
     """
     source = source or stream_source(folder, "raw_order_lines")
     out = job_dir(spark, "order-totals-resume")
-    first = start_order_totals(spark, source, folder, out, trigger={"processingTime": "0 seconds"},
-                               files_per_trigger=files_per_trigger)
+    lines = lambda: valid_stream(spark, source, folder, files_per_trigger)
+    first = start_order_totals(lines(), out, trigger={"processingTime": "0 seconds"})
     while first.isActive:
         progress = first.lastProgress
         if progress and progress.get("batchId", -1) >= stop_after - 1:
@@ -120,7 +130,7 @@ def resume_order_totals_after_stop(spark: SparkSession, folder: str, stop_after:
             break  # all input is read
         _time.sleep(0.2)
     first.stop()
-    run_to_end(start_order_totals(spark, source, folder, out, files_per_trigger=files_per_trigger))
+    run_to_end(start_order_totals(lines(), out))
     return current_totals(spark, out).select("order_id", "total_amount")
 
 
@@ -128,22 +138,20 @@ def destination_counts_stream(internal: DataFrame) -> DataFrame:
     return internal.groupBy("to_location").agg(F.count("product_id").alias("total_product"))
 
 
-def start_destination_counts(spark: SparkSession, source: str, folder: str, out: str,
-                             trigger: dict | None = None, files_per_trigger: int | None = None,
-                             preview: bool = False):
-    """Start the running count of internal lines per destination from ``source``."""
-    lookups = Lookups(spark, folder)
-    routed = L.add_route(valid_stream(spark, source, folder, files_per_trigger), lookups.product_routes())
-    internal = L.destinations(L.internal_lines(routed))
-    writer = ChangelogWriter(f"{out}/changelog", preview=preview)
-    return (destination_counts_stream(internal).writeStream.outputMode("update").foreachBatch(writer)
+def start_destination_counts(internal: DataFrame, out: str, trigger: dict | None = None):
+    """Start the running count per destination over a stream of internal lines.
+
+    Each trigger reports the ``destination_rows`` it counts.
+    """
+    rows = preview(L.destinations(internal), "destination_rows")
+    return (destination_counts_stream(rows).writeStream.outputMode("update").foreachBatch(ChangelogWriter(f"{out}/changelog"))
             .option("checkpointLocation", f"{out}/checkpoint").trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def destination_aggregator(spark: SparkSession, folder: str) -> DataFrame:
-    """Running internal line counts per destination, drained; the final count per destination."""
+    """Running line counts per destination over the internal stage, drained; the final count per destination."""
     out = job_dir(spark, "destination-counts")
-    run_to_end(start_destination_counts(spark, stream_source(folder, "raw_order_lines"), folder, out))
+    run_to_end(start_destination_counts(stage_stream(spark, write_stages(spark, folder), "internal"), out))
     return latest_by_key(read_changelog(spark, f"{out}/changelog", COUNT_COLUMNS), ["to_location"], ["total_product"]) \
         .select("to_location", "total_product")
 

@@ -1,22 +1,23 @@
-"""The continuous order flow: validate, enrich, route and export as one stream.
+"""The continuous order flow: validate, enrich, route and export as chained streams.
 
-Each micro-batch of raw lines is handled by :class:`OrderFlowBatch`:
+The first stream takes raw lines. For each micro-batch, :class:`StageBatch`
 
-1. the blocklist, catalogue and locations are read afresh, so entries added
+1. reads the blocklist, catalogue and locations afresh, so entries added
    while the stream runs take effect on the next batch;
-2. every line gets its location names and its ``fate`` ('blocked',
-   'internal' or 'external') and is stored under ``lines/``, partitioned by
+2. gives every line its location names and its ``fate`` ('blocked',
+   'internal' or 'external') and stores it under ``lines/``, partitioned by
    batch, fate and event day; the valid, enriched, internal and external
-   stages are views of it;
-3. every order with external lines in the batch gets one complete partner
-   document, rebuilt from all of its stored external lines (orders can span
-   batches, and a reused order id gathers lines of several runs);
-4. status events (generated, validated, enriched, routed, external_routed)
-   are appended last, marking the batch as done.
+   stages are views of it, in batch and as streams (:func:`stage_stream`);
+3. appends status events (generated, validated, enriched, routed).
+
+The second stream reads the external stage and keeps each order's external
+lines in its state. An order that gets lines has its partner document written
+anew and complete, without reading stored lines, however many batches the
+order spans; then the status event external_routed is appended.
 
 Every output is written under ``batch_id=N`` and a finished batch is
 skipped, so a batch replayed after a failure is stored once; together with
-the checkpoint this makes a stop and restart lose or double nothing.
+the checkpoints this makes a stop and restart lose or double nothing.
 """
 
 from __future__ import annotations
@@ -32,8 +33,7 @@ from retailflow.operators.lookups import Lookups
 from retailflow.plans.status import order_status_events
 from retailflow.session import job_dir
 from retailflow.sources.tables import RAW_COLUMNS, RAW_LINE_SCHEMA, stream_source, stream_table
-from retailflow.streaming.aggregators import AVAILABLE_NOW
-from retailflow.streaming.sinks import (ChangelogWriter, batch_committed, current_view, latest_by_key,
+from retailflow.streaming.sinks import (AVAILABLE_NOW, ChangelogWriter, batch_committed, current_view, latest_by_key, make_folder,
                                         newest_complete_batch, path_exists, read_changelog, run_to_end,
                                         snapshot_current, write_batch)
 
@@ -52,80 +52,116 @@ def line_fates(lines: DataFrame, lookups: Lookups) -> DataFrame:
         F.when(blocked, F.lit("blocked")).otherwise(F.col("route")).alias("fate"))
 
 
-class OrderFlowBatch:
-    """``foreachBatch`` function running one micro-batch through the order flow."""
+class StageBatch:
+    """``foreachBatch`` function taking one micro-batch of raw lines through the stages."""
 
-    def __init__(self, folder: str, out: str, document_folder: str | None = None):
-        """``document_folder`` (a shared mount) also receives each written
-        document as ``<order_id>.json``."""
+    def __init__(self, folder: str, out: str):
         self.folder = folder
         self.out = out.rstrip("/")
-        self.document_folder = document_folder
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_committed(spark, f"{self.out}/status", batch_id):
             return
-        lookups = Lookups(spark, self.folder)
-        fates = line_fates(batch, lookups).withColumn("event_date", utc_date(parse_event_time("time")))
+        # Streams run without adaptive execution for the sake of their state. This one has none, and its joins need skew splitting.
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        fates = line_fates(batch, Lookups(spark, self.folder)).withColumn("event_date", utc_date(parse_event_time("time")))
         write_batch(fates, f"{self.out}/lines", batch_id, ["fate", "event_date"], sort_by=["order_id"])
-        # A replayed batch finds its lines written; documents and status follow
-        # those lines, whatever the lookups say by now.
+        # A replayed batch finds its lines written; the status follows those lines, whatever the lookups say by now.
         written = spark.read.schema(fates.schema).parquet(f"{self.out}/lines/batch_id={batch_id}")
-        self._export(spark, written, batch_id)
-        self._record_status(written, batch_id)
-
-    def _export(self, spark: SparkSession, fates: DataFrame, batch_id: int) -> None:
-        external = fates.filter((F.col("fate") == "external") & F.col("order_id").isNotNull())
-        lines = external.select(*RAW_COLUMNS, *NAME_COLUMNS)
-        if batch_id > 0:
-            lines = lines.unionByName(self._earlier_external_lines(spark, external, batch_id))
-        docs = documents.partner_documents(lines)
-        write_batch(docs, f"{self.out}/documents", batch_id)
+        reach = (written.filter(F.col("order_id").isNotNull()).groupBy("order_id")
+                 .agg(F.max((F.col("fate") != "blocked").cast("int")).alias("_valid"), F.lit(0).alias("_external")))
+        write_batch(S.reach_events(reach).withColumn("seq", F.lit(batch_id).cast("long")), f"{self.out}/status", batch_id)
+
+
+class DocumentBatch:
+    """``foreachBatch`` function delivering the documents that changed, then logging their orders as exported."""
+
+    def __init__(self, out: str, document_folder: str | None = None):
+        """``document_folder`` (a shared mount) also receives each written document as ``<order_id>.json``."""
+        self.out = out.rstrip("/")
+        self.document_folder = document_folder
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_committed(batch.sparkSession, f"{self.out}/exported", batch_id):
+            return
+        write_batch(batch, f"{self.out}/documents", batch_id)
+        written = batch.sparkSession.read.schema(batch.schema).parquet(f"{self.out}/documents/batch_id={batch_id}")
         if self.document_folder:
-            written = spark.read.parquet(f"{self.out}/documents/batch_id={batch_id}")
             documents.write_document_files(written, self.document_folder)
+        write_batch(S.stage_events(written, "external_routed"), f"{self.out}/exported", batch_id)
 
-    def _earlier_external_lines(self, spark: SparkSession, external: DataFrame, batch_id: int) -> DataFrame:
-        """Stored external lines of earlier batches for the orders this batch touches.
 
-        An order's lines can come from any earlier batch and day (an order id
-        can be reused by a later run).
-        """
-        touched = external.select("order_id").distinct()
-        stored = (stored_lines(spark, self.out)
-                  .filter((F.col("fate") == "external") & (F.col("batch_id") < batch_id)))
-        return stored.join(touched, "order_id", "left_semi").select(*RAW_COLUMNS, *NAME_COLUMNS)
+class ChainedQueries:
+    """Two streams of which the second reads what the first writes, handled as one.
 
-    def _record_status(self, fates: DataFrame, batch_id: int) -> None:
-        """Status events of the batch's orders, from one aggregation per order.
+    With ``drain`` the second is started when the first has read all its
+    input; else both run at once.
+    """
 
-        An order gets 'external_routed' when it has an external line in this
-        batch, whose document was written just before.
-        """
-        reach = (fates.filter(F.col("order_id").isNotNull()).groupBy("order_id")
-                 .agg(F.max((F.col("fate") != "blocked").cast("int")).alias("_valid"),
-                      F.max((F.col("fate") == "external").cast("int")).alias("_external")))
-        events = S.reach_events(reach).withColumn("seq", F.lit(batch_id).cast("long"))
-        write_batch(events, f"{self.out}/status", batch_id)
+    def __init__(self, first, start_second, drain: bool):
+        self.first, self.start_second = first, start_second
+        self.second = None if drain else start_second()
 
+    def awaitTermination(self) -> None:
+        self.first.awaitTermination()
+        if self.second is None and self.first.exception() is None:
+            self.second = self.start_second()
+        if self.second is not None:
+            self.second.awaitTermination()
 
-def start_order_flow(spark: SparkSession, source: str, folder: str, out: str,
-                     trigger: dict | None = None, files_per_trigger: int | None = None,
-                     document_folder: str | None = None):
-    """Start the order flow over raw lines from ``source``; outputs under ``out``."""
+    def exception(self):
+        return self.first.exception() or (self.second.exception() if self.second else None)
+
+    def stop(self) -> None:
+        for query in (self.first, self.second):
+            if query is not None:
+                query.stop()
+
+
+def start_stages(spark: SparkSession, source: str, folder: str, out: str, trigger: dict | None = None,
+                 files_per_trigger: int | None = None):
+    """Start taking raw lines from ``source`` through the stages, stored under ``out``."""
     lines = stream_table(spark, source, "raw_order_lines", files_per_trigger)
-    return (lines.writeStream.foreachBatch(OrderFlowBatch(folder, out, document_folder))
+    return (lines.writeStream.foreachBatch(StageBatch(folder, out))
             .option("checkpointLocation", f"{out}/checkpoint").trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+def start_documents(spark: SparkSession, out: str, trigger: dict | None = None, files_per_trigger: int | None = None,
+                    document_folder: str | None = None):
+    """Start keeping one partner document for each order with external lines in the stages under ``out``."""
+    docs = documents.partner_documents(stage_stream(spark, out, "external", files_per_trigger))
+    return (docs.writeStream.outputMode("update").foreachBatch(DocumentBatch(out, document_folder))
+            .option("checkpointLocation", f"{out}/document-checkpoint").trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def start_order_flow(spark: SparkSession, source: str, folder: str, out: str,
+                     trigger: dict | None = None, files_per_trigger: int | None = None,
+                     document_folder: str | None = None) -> ChainedQueries:
+    """Start the whole order flow over raw lines from ``source``; outputs under ``out``."""
+    stages = start_stages(spark, source, folder, out, trigger, files_per_trigger)
+    return ChainedQueries(stages, lambda: start_documents(spark, out, trigger, document_folder=document_folder),
+                          drain="availableNow" in (trigger or AVAILABLE_NOW))
+
+
+STORED_SCHEMA = T.StructType(
+    [*RAW_LINE_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in [*NAME_COLUMNS, "fate"]),
+     T.StructField("batch_id", T.LongType()), T.StructField("event_date", T.DateType())])
+
+
 def stored_lines(spark: SparkSession, out: str) -> DataFrame:
     """All lines the flow has stored, also where there are none."""
-    fields = [*RAW_LINE_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in [*NAME_COLUMNS, "fate"]),
-              T.StructField("batch_id", T.LongType()), T.StructField("event_date", T.DateType())]
     if not path_exists(spark, f"{out}/lines"):
-        return spark.createDataFrame([], T.StructType(fields))
-    return spark.read.schema(T.StructType(fields)).parquet(f"{out}/lines")
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).parquet(f"{out}/lines")
+
+
+def stage_stream(spark: SparkSession, out: str, stage: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stage that the flow writes under ``out``, as a stream for the next job."""
+    reader = spark.readStream.format("parquet").schema(STORED_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    return _stage_view(reader.load(make_folder(spark, f"{out}/lines")), stage)
 
 
 def flow_lines(spark: SparkSession, out: str) -> DataFrame:
@@ -135,7 +171,10 @@ def flow_lines(spark: SparkSession, out: str) -> DataFrame:
 
 def flow_stage(spark: SparkSession, out: str, stage: str) -> DataFrame:
     """A stage view: 'valid', 'enriched', 'internal', 'external' or 'blocked'."""
-    lines = stored_lines(spark, out)
+    return _stage_view(stored_lines(spark, out), stage)
+
+
+def _stage_view(lines: DataFrame, stage: str) -> DataFrame:
     if stage == "valid":
         return lines.filter(F.col("fate") != "blocked").select(*RAW_COLUMNS)
     if stage == "enriched":
@@ -167,6 +206,7 @@ def flow_status(spark: SparkSession, out: str, upto: int | None = None) -> DataF
     log = read_changelog(spark, f"{out}/status").select("order_id", "stage_rank", "batch_id")
     if upto is not None:
         log = log.filter(F.col("batch_id") <= upto)
+    exported = read_changelog(spark, f"{out}/exported", "order_id long, stage_rank int").select("order_id", "stage_rank")
     snaps = f"{out}/status-snapshots"
     if path_exists(spark, snaps):
         snapshot = spark.read.parquet(snaps)
@@ -178,7 +218,7 @@ def flow_status(spark: SparkSession, out: str, upto: int | None = None) -> DataF
             base = snapshot.filter(F.col("upto") == newest).select("order_id", "stage_rank",
                                                                    F.lit(newest).cast("long").alias("batch_id"))
             log = base.unionByName(log.filter(F.col("batch_id") > newest))
-    return S.current_status(log)
+    return S.current_status(log.select("order_id", "stage_rank").union(exported))
 
 
 def compact_status(spark: SparkSession, out: str) -> int | None:
@@ -209,10 +249,13 @@ def start_status_current(spark: SparkSession, out: str, trigger: dict | None = N
     (a replayed batch) changes nothing. Changed orders are stored per
     micro-batch under ``status-current/``.
     """
-    reader = spark.readStream.format("parquet").schema(STATUS_LOG_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    events = reader.load(log or f"{out}/status")
+    def read(path: str) -> DataFrame:
+        reader = spark.readStream.format("parquet").schema(STATUS_LOG_SCHEMA)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+        return reader.load(path)
+
+    events = read(log) if log else read(f"{out}/status").union(read(make_folder(spark, f"{out}/exported")))
     best = events.groupBy("order_id").agg(F.max("stage_rank").alias("stage_rank"))
     return (best.writeStream.outputMode("update").foreachBatch(ChangelogWriter(f"{out}/status-current"))
             .option("checkpointLocation", f"{out}/status-current-checkpoint")

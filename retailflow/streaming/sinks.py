@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.event_time import format_clock, utc_date
 
+AVAILABLE_NOW = {"availableNow": True}
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the cluster's file system."""
@@ -25,6 +27,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def publish_folder(spark: SparkSession, written: str, path: str) -> None:
+    """Move a finished folder into place in one step, so that readers see all of it or nothing."""
+    new, old = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (path, written))
+    store = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(new.getParent())
+    if not store.rename(old, new):
+        raise OSError(f"could not move {written} to {path}")
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder on the cluster's file system, so that a stream can start before its first file."""
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(new)
+    return path
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
@@ -37,6 +55,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
                 sort_by: list[str] | None = None) -> bool:
     """Write one micro-batch's rows under ``batch_id=N``; skip if already complete.
 
+    The rows are written aside and then moved into place as a whole, so a
+    stream that reads ``root`` gets each file once, also after a failure.
     ``sort_by`` orders rows within each file, so that filters on those
     columns skip row groups when the files are read back.
     """
@@ -46,12 +66,14 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
         df = df.hint("rebalance", *partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
-    # The batch folder is replaced as a whole (static overwrite), which also
-    # leaves the _SUCCESS marker that tells a finished batch.
+    # What a failed attempt left aside is replaced as a whole (static overwrite);
+    # the _SUCCESS marker tells a finished batch.
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_path(root, batch_id))
+    aside = batch_path(f"{root.rstrip('/')}/_unfinished", batch_id)
+    writer.parquet(aside)
+    publish_folder(df.sparkSession, aside, batch_path(root, batch_id))
     return True
 
 
@@ -60,31 +82,20 @@ class ChangelogWriter:
 
     Rows get ``time`` (the batch stamp as ISO text) and ``event_date`` (its UTC
     day). ``transform`` may add columns (such as a message payload) before the
-    write. With ``preview`` the changed rows are also shown on the console.
+    write.
     """
 
-    def __init__(self, root: str, transform: Callable[[DataFrame], DataFrame] | None = None,
-                 preview: bool = False, clock=None):
+    def __init__(self, root: str, transform: Callable[[DataFrame], DataFrame] | None = None, clock=None):
         self.root = root
         self.transform = transform
-        self.preview = preview
         self.clock = clock
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        stamp = format_clock(self.clock)
-        rows = batch.withColumn("time", stamp)
+        rows = batch.withColumn("time", format_clock(self.clock))
         if self.transform is not None:
             rows = self.transform(rows)
         rows = rows.withColumn("event_date", utc_date(F.to_timestamp(F.concat(F.col("time"), F.lit("Z")))))
-        if not self.preview:
-            write_batch(rows, self.root, batch_id, ["event_date"])
-            return
-        rows = rows.persist()  # shown and written from one computation
-        try:
-            rows.select(batch.columns).show(20, truncate=False)
-            write_batch(rows, self.root, batch_id, ["event_date"])
-        finally:
-            rows.unpersist()
+        write_batch(rows, self.root, batch_id, ["event_date"])
 
 
 def read_changelog(spark: SparkSession, root: str, columns: str | None = None) -> DataFrame:

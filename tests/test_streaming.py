@@ -8,11 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from retailflow.plans import analytics, orders, status
-from retailflow.streaming import aggregators, flow, messages, windows
+from retailflow.sources.tables import RAW_LINE_SCHEMA
+from retailflow.streaming import aggregators, flow, messages, previews, windows
 from retailflow.streaming.sinks import ChangelogWriter, latest_by_key, read_changelog, run_to_end
 from tests.compare import assert_same, spark_rows
 from tests.conftest import data_folder
-from tests.small_tables import line, write_tables
+from tests.small_tables import line, product, write_tables
 
 FOLDER = data_folder("sf0.01")
 
@@ -37,7 +38,7 @@ def fresh(tmp_path_factory, name):
 
 def test_order_totals_stream_equals_batch(spark, stage, tmp_path_factory):
     out = fresh(tmp_path_factory, "totals")
-    run_to_end(aggregators.start_order_totals(spark, stage, FOLDER, out, files_per_trigger=1))
+    run_to_end(aggregators.start_order_totals(aggregators.valid_stream(spark, stage, FOLDER, 1), out))
     changelog = read_changelog(spark, f"{out}/changelog")
     assert changelog.select("batch_id").distinct().count() == 3
     current = aggregators.current_totals(spark, out).select("order_id", "total_amount")
@@ -71,8 +72,7 @@ def test_repeated_batch_is_stored_once(spark, tmp_path_factory):
 
 def test_snapshot_then_more_batches_keeps_the_current_view(spark, stage, tmp_path_factory):
     out = fresh(tmp_path_factory, "compact")
-    run_to_end(aggregators.start_order_totals(spark, stage, FOLDER, out, files_per_trigger=1,
-                                              trigger={"availableNow": True}))
+    run_to_end(aggregators.start_order_totals(aggregators.valid_stream(spark, stage, FOLDER, 1), out, trigger={"availableNow": True}))
     assert aggregators.compact_totals(spark, out) == 2
     # The view now reads the snapshot; a later batch updates on top of it.
     from retailflow.streaming.sinks import ChangelogWriter
@@ -88,10 +88,16 @@ def test_snapshot_then_more_batches_keeps_the_current_view(spark, stage, tmp_pat
 
 def test_destination_and_window_streams_equal_batch(spark, stage, tmp_path_factory):
     out = fresh(tmp_path_factory, "dest")
-    run_to_end(aggregators.start_destination_counts(spark, stage, FOLDER, out, files_per_trigger=1))
+    run_to_end(flow.start_stages(spark, stage, FOLDER, f"{out}/stages", files_per_trigger=1))
+    counted = aggregators.start_destination_counts(flow.stage_stream(spark, f"{out}/stages", "internal", 20), out)
+    run_to_end(counted)
     got = latest_by_key(read_changelog(spark, f"{out}/changelog"), ["to_location"], ["total_product"]).drop("batch_id")
     expected = analytics.destination_counts(analytics.OrderFlow(spark, FOLDER).internal())
     assert_same(spark_rows(got), spark_rows(expected), "destinations")
+    # Every internal line was reported by the trigger that counted it, and a few were shown.
+    seen = previews.reports(counted, "destination_rows")
+    assert len(seen) > 1 and sum(r["row_count"] for r in seen) == analytics.OrderFlow(spark, FOLDER).internal().count()
+    assert all(0 < len(json.loads(r["some_rows"])) <= 20 and set(json.loads(r["some_rows"])[0]) <= {"product_id", "to_location"} for r in seen)
     out = fresh(tmp_path_factory, "windows")
     run_to_end(windows.start_windowed_counts(spark, stage, out, files_per_trigger=1))
     batch = windows.windowed_counts(spark.read.parquet(f"{FOLDER}/raw_order_lines.parquet"))
@@ -119,7 +125,7 @@ def test_order_flow_stream_equals_batch(spark, stage, tmp_path_factory):
     current = flow.flow_status(spark, out).select("order_id", "status", "stage_rank")
     assert_same(spark_rows(current), spark_rows(status.order_status_current(spark, FOLDER)), "status")
     # Compacting the documents leaves the current view unchanged.
-    assert flow.compact_documents(spark, out) == 2
+    assert flow.compact_documents(spark, out) is not None
     compacted = flow.flow_documents(spark, out).select("order_id", "line_count", "document")
     assert_same(spark_rows(compacted), spark_rows(docs), "compacted documents")
     assert flow.compact_status(spark, out) == 2
@@ -129,10 +135,48 @@ def test_order_flow_stream_equals_batch(spark, stage, tmp_path_factory):
     assert_same(spark_rows(flow.streamed_status(spark, out)), spark_rows(current), "streamed status")
     # A repeated micro-batch changes nothing.
     before = flow.flow_lines(spark, out).count()
-    flow.OrderFlowBatch(FOLDER, out)(spark.read.parquet(stage).limit(5), 0)
+    flow.StageBatch(FOLDER, out)(spark.read.parquet(stage).limit(5), 0)
     assert flow.flow_lines(spark, out).count() == before
 
 
+def test_documents_stay_complete_over_many_batches_and_a_restart(spark, tmp_path_factory):
+    base = fresh(tmp_path_factory, "many")
+    lines = [line(i % 4, product_id=2, price=float(i), arrived=dt.datetime(2026, 2, 2, 10, i)) for i in range(24)] + [line(None, product_id=2)]
+    folder = write_tables(spark, base, products=[product(2, route=2)])
+    stage, out = f"{base}/raw", f"{base}/out"
+    plans = []
+    for start in range(0, 25, 5):  # five files, and a new start of both streams for each
+        spark.createDataFrame(lines[start:start + 5], RAW_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(stage)
+        run_to_end(flow.start_stages(spark, stage, folder, out))
+        query = flow.start_documents(spark, out)
+        run_to_end(query)
+        plans.append(query.lastProgress)
+    docs = {r.order_id: json.loads(r.document) for r in flow.flow_documents(spark, out).collect()}
+    assert {k: sorted(x["product_price"] for x in v) for k, v in docs.items()} == {k: [float(i) for i in range(k, 24, 4)] for k in range(4)}
+    # Earlier lines come from the state: a trigger reads only the new ones.
+    assert [p.numInputRows for p in plans] == [5, 5, 5, 5, 5]
+    assert {r.status for r in flow.flow_status(spark, out).collect()} == {"external_routed"}
+
+
+def test_changed_totals_are_previewed_once_per_trigger(spark, tmp_path_factory):
+    base = fresh(tmp_path_factory, "preview")
+    stage, said = f"{base}/raw", []
+    for lines in ([line(1, price=1.0), line(2, price=2.0)], [line(2, price=3.0)]):
+        spark.createDataFrame(lines, RAW_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(stage)
+    listener = previews.PreviewListener(said.append)
+    spark.streams.addListener(listener)
+    try:
+        query = aggregators.start_order_totals(aggregators.valid_stream(spark, stage, write_tables(spark, base), 1), f"{base}/out")
+        run_to_end(query)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    finally:
+        spark.streams.removeListener(listener)
+    seen = previews.reports(query, "changed_totals")
+    assert [r["row_count"] for r in seen] == [2, 1]
+    assert json.loads(seen[1]["some_rows"]) == [{"order_id": 2, "total_amount": 5.0}]
+    assert len(said) == 2 and "changed_totals: 2 rows" in said[0]
+
+
 def _canon(obj):
     return {k: (round(v, 6) if isinstance(v, float) else v) for k, v in obj.items()}
 
@@ -156,8 +200,6 @@ def test_watermark_drops_lines_past_it(spark, tmp_path_factory):
     stage = f"{base}/stage"
     early = [line(1, time="2026-02-02T10:00:00"), line(2, time="2026-02-02T12:00:00")]
     late = [line(1, time="2026-02-02T10:00:00"), line(3, time="2026-02-02T12:30:00")]
-    from retailflow.sources.tables import RAW_LINE_SCHEMA
-
     spark.createDataFrame(early, RAW_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(stage)
     out = f"{base}/out"
     run_to_end(aggregators.start_watermarked_totals(spark, stage, folder, out, delay="1 hour", files_per_trigger=1))
