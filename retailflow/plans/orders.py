@@ -204,6 +204,25 @@ def process_nested_orders(spark: SparkSession, folder: str, root: str | None = N
     return counts.withColumn("status", status)
 
 
+def partner_documents_from_messages(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "0") -> DataFrame:
+    """Take stage messages through the whole flow to one partner document per order.
+
+    A document holds its messages as they were sent, also members that the
+    flow doesn't know, with the location names added. Unreadable messages go
+    to ``rejected_messages``. Orders are logged as external_routed once their
+    documents are written.
+    """
+    root = root or job_dir(spark, "order-flow")
+    flow = OrderFlow(spark, folder)
+    classified = delivery.write_run(codec.classify_messages(flow.table("order_messages")), root, "classified_messages", run_id)
+    delivery.write_run(codec.rejected(classified), root, "rejected_messages", run_id)
+    external = L.external_lines(flow.routed(flow.enriched(classified.filter(F.col("reason").isNull()))))
+    objects = documents.sent_objects(external, "value", ["to_location_name", "from_location_name"])
+    written = delivery.write_run(documents.bundle_objects(objects), root, "partner_documents", run_id)
+    delivery.record_status(written, root, "external_routed", run_id)
+    return written
+
+
 def nested_order_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Nested orders that give no line, with the reason."""
     return flatten.order_rejects(OrderFlow(spark, folder).table("nested_orders"))

@@ -63,10 +63,15 @@ LOCATION_SCHEMA = T.StructType([
     T.StructField("load_seq", T.LongType()),
 ])
 
+STATUS_LOG_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("order_id", T.LongType()),
+    T.StructField("status", T.StringType()), T.StructField("changed_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "raw_order_lines": RAW_LINE_SCHEMA, "nested_orders": NESTED_ORDER_SCHEMA,
     "order_messages": MESSAGE_SCHEMA, "fraud_ips": FRAUD_IP_SCHEMA,
-    "products": PRODUCT_SCHEMA, "locations": LOCATION_SCHEMA,
+    "products": PRODUCT_SCHEMA, "locations": LOCATION_SCHEMA, "status_log": STATUS_LOG_SCHEMA,
 }
 
 

@@ -7,7 +7,7 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["raw_order_lines", "nested_orders", "order_messages", "fraud_ips", "products", "locations"]
+TABLES = ["raw_order_lines", "nested_orders", "order_messages", "fraud_ips", "products", "locations", "status_log", "message_offsets"]
 
 
 def data_root() -> str:

@@ -2,9 +2,9 @@
 
 import pytest
 
-from retailflow.plans import analytics, orders, quality, stages, status
+from retailflow.plans import analytics, operations, orders, quality, stages, status, valid_days
 from retailflow.reference_sql import reference_sql
-from retailflow.streaming import aggregators, flow, messages, windows
+from retailflow.streaming import aggregators, alerts, flow, messages, saved_totals, stuck, windows
 from tests.compare import assert_same, duck_rows, spark_rows
 from tests.conftest import data_folder, duck_for
 
@@ -63,6 +63,13 @@ JOBS = {
     "process_nested_orders": orders.process_nested_orders,
     "ingest_messages_once": messages.ingest_messages_once,
     "status_stream_current": flow.status_stream_current,
+    "saved_order_totals": saved_totals.saved_order_totals,
+    "late_listing_alerts": alerts.late_listing_alerts,
+    "stuck_orders": stuck.stuck_orders,
+    "apply_blocklist_changes": valid_days.apply_blocklist_changes,
+    "order_stage_waits": operations.order_stage_waits,
+    "message_replay_check": operations.message_replay_check,
+    "products_bought_together": operations.products_bought_together,
 }
 
 SQL = reference_sql()
