@@ -104,12 +104,25 @@ def unpack(data: bytes, columns: int) -> np.ndarray:
     return rows
 
 
+def pack_grams(history: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> bytes:
+    """N-grams sorted by history, as places in one list of the hashes that occur, each of which is moved once."""
+    known = np.unique(np.concatenate([history, suffix]))
+    return len(known).to_bytes(8, "little") + pack(known) + pack(np.searchsorted(known, history), np.searchsorted(known, suffix), count)
+
+
+def unpack_grams(data: bytes) -> np.ndarray:
+    """The columns of :func:`pack_grams`."""
+    stop = 8 + 8 * int.from_bytes(data[:8], "little")
+    known, (history, suffix, count) = unpack(data[8:stop], 1)[0], unpack(data[stop:], 3)
+    return np.stack([known[history.astype(np.int64)], known[suffix.astype(np.int64)], count])
+
+
 def _parts(level: int, kind: str, bits: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """Rows for a level's shards; ``columns`` default to the sorted keys and are packed sorted by the first."""
+    """Rows for a level's shards, into which sorted ``keys`` deal the columns; these are packed sorted by the first."""
     for shard, part in cut_shards(keys, bits):
         some = [c[part] for c in columns]
         order = np.argsort(some[0], kind="stable")
-        yield level, shard, kind, pack(*(c[order] for c in some))
+        yield level, shard, kind, (pack_grams if kind == "grams" else pack)(*(c[order] for c in some))
 
 
 def _table(rows: list[tuple]) -> pa.Table:
@@ -148,7 +161,7 @@ def _count_texts(texts: DataFrame, order: int, bits: int) -> DataFrame:
 def _store_level(parts: DataFrame, level: int, order: int, bits: int, folder: str) -> DataFrame:
     """Write the table of one length; what shorter n-grams need to know is passed on."""
     def merged(table: pa.Table, kind: str) -> list[np.ndarray]:
-        some = [unpack(x, len(SUMS[kind])) for x, k in zip(table["data"].to_pylist(), table["kind"].to_pylist()) if k == kind]
+        some = [unpack_grams(x) if kind == "grams" else unpack(x, len(SUMS[kind])) for x, k in zip(table["data"].to_pylist(), table["kind"].to_pylist()) if k == kind]
         return list(np.concatenate(some, axis=1)) if some else [np.zeros(0, np.uint64)] * len(SUMS[kind])
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
