@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.files import new_file, open_store
 
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 OPEN_FILES = 8192
 _OPEN: dict[str, dict[str, np.ndarray]] = {}
 
 
 def shard_bits(texts: DataFrame, text: str) -> int:
-    """Bits that number the shards for what is counted in texts: one for every 32 MB of them, and 8 at least."""
+    """Bits that number the shards for what is counted in texts: one for every 16 MB of them, and 8 at least."""
     size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
     return max(3, (size // SHARD_BYTES).bit_length())
 
