@@ -36,7 +36,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 STRETCH_BYTES = 1 << 16
 REACH_BYTES = 1 << 10
 JOINED = 8
-LINKS_AT_ONCE = 4_000_000
+LINKS_AT_ONCE = 500_000
+KEPT_PAIRS = 4_000_000
+SLICE_BYTES = 1 << 19
 # A space between words, at which both tokenizers start a token whatever stands before it.
 SAFE = re.compile(rb"(?<=[!-~\x80-\xbf]) (?=[0-9A-Za-z\xc3-\xdf\xe4-\xed])")
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -171,7 +173,7 @@ def align_texts(docs: DataFrame, key: str, text: str, pair: Broadcast, most: int
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, 1, 1 << 20):
+            for part in text_slices(batch, 1, SLICE_BYTES):
                 texts = [_raw(x) for x in part.column(1).to_pylist()]
                 columns = [part.column(0).to_pylist(), *_align_whole(_pair(pair), texts)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, ALIGNED_SCHEMA.types)], schema=ALIGNED_SCHEMA)
@@ -222,7 +224,7 @@ def _numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from text_slices(batch, 1, 1 << 21)
+        yield from text_slices(batch, 1, SLICE_BYTES)
 
 
 def links(rows: pa.RecordBatch, count_b: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -254,7 +256,7 @@ def count_pairs(aligned: DataFrame, sizes: tuple[int, int], folder: str, bits: i
                 once.append(np.unique(owner * (sizes[0] * sizes[1]) + pairs))
             distinct, n = np.unique(np.unique(np.concatenate(once)) % (sizes[0] * sizes[1]), return_counts=True)
             keys, texts = sum_by_key(np.concatenate([keys, distinct.astype(np.uint64) * SPREAD]), np.concatenate([texts, n]))
-            if len(keys) >= LINKS_AT_ONCE:
+            if len(keys) >= KEPT_PAIRS:
                 yield from parts(keys, texts)
                 keys, texts = keys[:0], texts[:0]
         yield from parts(keys, texts)

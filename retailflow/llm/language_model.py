@@ -28,8 +28,8 @@ from retailflow.llm.tokens import text_slices
 from retailflow.session import job_dir
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
-SLICE_BYTES = 2 << 20
-COUNTED_TOKENS = 4_000_000
+SLICE_BYTES = 1 << 19
+COUNTED_TOKENS = 2_500_000
 # What is known of an n-gram as a history: summed counts of what follows it, and how much follows once, twice and more often.
 AFTER = ["total", "ones", "twos", "more"]
 SUMS = {"grams": ["history", "suffix", "count"], "after": ["key", *AFTER], "before": ["key", "count"], "seen": ["key", "seen"], "level": ["sums"]}
@@ -144,7 +144,7 @@ def _count_texts(texts: DataFrame, order: int, bits: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, marks, size = [], [], 0
         for batch in batches:
-            for rows in text_slices(batch, 0):
+            for rows in text_slices(batch, 0, 2 * SLICE_BYTES):
                 some, _, start = token_hashes(rows.column(0), order - 1)
                 tokens.append(some)
                 marks.append(start)
@@ -271,7 +271,7 @@ def score_texts(texts: DataFrame, key: str, text: str, model: LanguageModel) ->
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch, 1):
+            for rows in text_slices(batch, 1, 2 * SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([rows.column(0), *map(pa.array, model.score(rows.column(1)))], schema=SCORE_SCHEMA)
 
     return texts.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
