@@ -16,6 +16,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ JOINED = 8
 LINKS_AT_ONCE = 500_000
 KEPT_PAIRS = 4_000_000
 SLICE_BYTES = 1 << 19
+BATCH_ROWS = 500
 # A space between words, at which both tokenizers start a token whatever stands before it.
 SAFE = re.compile(rb"(?<=[!-~\x80-\xbf]) (?=[0-9A-Za-z\xc3-\xdf\xe4-\xed])")
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -314,6 +316,18 @@ def share_tokenizers(spark: SparkSession, ranks: str | None = None, pieces: str
     return spark.sparkContext.broadcast(tuple(content))
 
 
+@contextmanager
+def short_batches(spark: SparkSession, rows: int = BATCH_ROWS):
+    """Jobs run inside move fewer rows at a time between Spark and Python; a row here holds all tokens of a text."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def link_tokens(docs: DataFrame, key: str, text: str, ranks: str | None = None, pieces: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers lie together in each text, judged by all texts.
 
@@ -329,10 +343,11 @@ def link_tokens(docs: DataFrame, key: str, text: str, ranks: str | None = None,
     sizes = TokenizerPair(*pair.value).sizes
     tokens, counts = job_dir(spark, "aligned-tokens"), job_dir(spark, "token-pairs")
     make_folder(counts)
-    align_texts(docs, key, text, pair).write.option("compression", "zstd").mode("overwrite").parquet(tokens)
-    aligned = spark.read.schema(ALIGNED).parquet(tokens)
     bits = shard_bits(docs, text)
-    best = spark.sparkContext.broadcast(count_pairs(aligned, sizes, counts, bits))
+    with short_batches(spark):
+        align_texts(docs, key, text, pair).write.option("compression", "zstd").mode("overwrite").parquet(tokens)
+        aligned = spark.read.schema(ALIGNED).parquet(tokens)
+        best = spark.sparkContext.broadcast(count_pairs(aligned, sizes, counts, bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = _marked_numbers(max(sizes))
@@ -350,7 +365,8 @@ def link_tokens(docs: DataFrame, key: str, text: str, ranks: str | None = None,
                 [rows.column(0), *map(pa.array, (count[0], count[1], count[2], linked, top, total)), pa.array(digests, pa.string())],
                 names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
-    return aligned.mapInArrow(run, RESULT)
+    with short_batches(spark):
+        return aligned.mapInArrow(run, RESULT).checkpoint()
 
 
 def link_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
