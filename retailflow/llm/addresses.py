@@ -4,7 +4,8 @@ Addresses that rules allow and block are examples for two character models.
 Each predicts a character from up to five before it; a longer context counts
 the more, the more often it was seen. An address is allowed if its characters
 are likelier, on average, under the model of allowed ones than a threshold
-that errs equally often on both kinds of examples. Everything here is
+that errs equally often on both kinds of examples. The threshold is set with
+models that did not learn from the examples they score. Everything here is
 DataFrame operations.
 """
 
@@ -20,6 +21,9 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 START, DIGIT = "^", "0"
 # So many characters before each one are its context.
 CONTEXT = 5
+# One in so many examples is held back to set the threshold, which needs so many of each kind.
+HELD_SHARE = 5
+LEAST_HELD = 20
 
 
 @dataclass(frozen=True)
@@ -93,33 +97,45 @@ def score_runs(seen: DataFrame) -> DataFrame:
     return known.select(F.col("shorter").alias("run"), (F.log("n_allow_before") - F.log("n_block_before")).alias("ratio"))
 
 
+def score_spellings(read: DataFrame, seen: DataFrame) -> DataFrame:
+    """Average ratio of each spelling's runs; ``read`` has one row per run, ``seen`` is what the models learn from."""
+    return read.join(score_runs(seen), "run").groupBy("spelling", "allowed").agg(
+        F.round(F.avg("ratio"), 9).alias("score"), F.sum("pages").alias("chars"))
+
+
+def equal_error_threshold(held: DataFrame) -> float:
+    """Score between the two kinds of held-back examples, equally many spreads from both; 0 if one kind has too few."""
+    examples = held.groupBy("allowed").agg((F.sum(F.col("score") * F.col("chars")) / F.sum("chars")).alias("mean"),
+                                           F.stddev_pop("score").alias("spread"), F.count("*").alias("spellings")).collect()
+    if len(examples) < 2 or min(r.spellings for r in examples) < LEAST_HELD:
+        return 0.0
+    (a, b), spread = examples, sum(r.spread for r in examples)
+    return (a["mean"] * b.spread + b["mean"] * a.spread) / spread if spread else (a["mean"] + b["mean"]) / 2
+
+
 def judge_addresses(pages: DataFrame, key: str, url: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Host, path, fitting rule and verdict of every address.
 
     Columns: id, host, path, rule (null if none fits), score (null where an
     address has no characters) and verdict (allow or block). Without a rule,
     addresses are judged by their score, and those without characters are
-    blocked. If the rules give no examples of one kind, the threshold is 0.
-    Equal addresses get equal verdicts; other columns are ignored.
+    blocked. If the rules give too few examples of one kind, the threshold is
+    0. Equal addresses get equal verdicts; other columns are ignored.
     """
     host, path = split_address(F.col(url))
     rows = pages.select(F.col(key).alias("id"), host.alias("host"), path.alias("path"), spelling(F.col(url)).alias("spelling"))
     rows = rows.select("*", matching_rule(F.col("host"), F.col("path"), rules, lambda r: r.name).cast("string").alias("rule"),
                        matching_rule(F.col("host"), F.col("path"), rules, lambda r: r.allow).cast("boolean").alias("allowed"))
     spellings = rows.filter("spelling <> ''").groupBy("spelling", "allowed").agg(F.count("*").alias("pages"))
-    read = spellings.select("*", F.explode(runs(F.col("spelling"))).alias("run"))
+    held = F.pmod(F.xxhash64("spelling"), F.lit(HELD_SHARE)) == 0
+    read = spellings.select("*", held.alias("held"), F.explode(runs(F.col("spelling"))).alias("run"))
     times = lambda chosen: F.sum(F.when(chosen, F.col("pages")).otherwise(0))
-    seen = read.groupBy("run").agg(times(F.col("allowed")).alias("n_allow"), times(~F.col("allowed")).alias("n_block")).checkpoint()
-    scores = read.join(score_runs(seen), "run").groupBy("spelling", "allowed").agg(
-        F.round(F.avg("ratio"), 9).alias("score"), F.sum("pages").alias("chars"))
-    scores = scores.checkpoint()
-
-    examples = scores.filter("allowed is not null").groupBy("allowed").agg(
-        (F.sum(F.col("score") * F.col("chars")) / F.sum("chars")).alias("mean"), F.stddev_pop("score").alias("spread")).collect()
-    threshold = 0.0
-    if len(examples) == 2:
-        (a, b), spread = sorted(examples, key=lambda r: r.allowed), sum(r.spread for r in examples)
-        threshold = (a["mean"] * b.spread + b["mean"] * a.spread) / spread if spread else (a["mean"] + b["mean"]) / 2
+    seen = read.groupBy("run").agg(times(F.col("allowed")).alias("n_allow"), times(~F.col("allowed")).alias("n_block"),
+                                   times(F.col("allowed") & ~F.col("held")).alias("rest_allow"),
+                                   times(~F.col("allowed") & ~F.col("held")).alias("rest_block")).checkpoint()
+    rest = seen.select("run", F.col("rest_allow").alias("n_allow"), F.col("rest_block").alias("n_block"))
+    threshold = equal_error_threshold(score_spellings(read.filter("held and allowed is not null"), rest))
+    scores = score_spellings(read, seen.select("run", "n_allow", "n_block"))
     judged = rows.join(scores.groupBy("spelling").agg(F.first("score").alias("score")), "spelling", "left")
     allow = F.coalesce("allowed", F.col("score") >= threshold, F.lit(False))
     return judged.select("id", "host", "path", "rule", "score", F.when(allow, "allow").otherwise("block").alias("verdict"))

@@ -14,6 +14,15 @@ SYMBOL = r"[#*$%&|<>]"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 MOST_LOST_PERCENT = 50
+# A notice fails a line of up to so many words; a longer line needs one for each so many.
+NOTICE_WORDS = 20
+# Marks that end a sentence wherever they stand; '.', '!' and '?' need a space or the line's end after them.
+# Thai and Lao have no such mark, so their letters count as one.
+SENTENCE_END = (r"[\u2026\u3002\uff01\uff1f\u061f\u06d4\u0964\u0965\u0589\u1362\u104b\u17d4\p{IsThai}\p{IsLao}]"
+                r"|[.!?][\p{Pe}\p{Pf}\"']*(?:" + SPACE + "|$)")
+# A line with so many words in small letters, or in letters without case, may be part of a sentence.
+PROSE_WORDS = 3
+SMALL_WORD = r"(?<!" + WORD + r")[\p{Ll}\p{Lo}]"
 # Lower-case phrases of lines that sites add to every page: notices, consent and licences.
 NOTICES = ("cookie", "javascript", "privacy policy", "terms of use", "terms of service", "all rights reserved", "copyright", "\u00a9",
            "licensed under", "sign in", "sign up", "log in", "subscribe", "newsletter", "read more", "lorem ipsum")
@@ -29,17 +38,21 @@ def may_have_notice(text: Column) -> Column:
     return found
 
 
-def line_fails(line: Column, noticed: Column) -> Column:
+def line_fails(line: Column, following: Column, noticed: Column) -> Column:
     """Whether a line is no prose.
 
-    It fails if no sentence ends in it, if it is a row of navigation links,
-    if there is a symbol for every tenth word, or if it holds a notice, which
-    is looked for only where ``noticed`` is true.
+    It fails if no sentence ends in it and none can go on in the line that
+    follows, if it is a row of navigation links, if there is a symbol for
+    every tenth word, or if notices make up much of it. These are looked for
+    only where ``noticed`` is true.
     """
-    no_sentence = ~line.rlike(r"[.!?\u2026\u3002\uff01\uff1f][\p{Pe}\p{Pf}\"']*(?:" + SPACE + "|$)")
+    words = F.size(F.split(line, SPACE + "+"))
+    goes_on = F.coalesce(following.rlike(WORD), F.lit(False)) & (F.regexp_count(line, F.lit(SMALL_WORD)) >= PROSE_WORDS)
     navigation = F.regexp_count(line, F.lit(r"[|\u00bb\u203a\u2022\u00b7]")) >= 3
     symbols = F.regexp_count(line, F.lit(SYMBOL))
-    return no_sentence | navigation | (symbols > 0) & (symbols * 10 > F.size(F.split(line, SPACE + "+"))) | noticed & F.lower(line).rlike(NOTICE)
+    notices = F.regexp_count(F.lower(line), F.lit(NOTICE))
+    return ~line.rlike(SENTENCE_END) & ~goes_on | navigation | (symbols > 0) & (symbols * 10 > words) \
+        | noticed & (notices > 0) & (notices * NOTICE_WORDS >= words)
 
 
 def clean_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -55,11 +68,12 @@ def clean_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     split = rows.select("id", "text", F.filter(F.split("text", SPACE + "+"), lambda w: w != "").alias("words"),
-                        F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD)).alias("lines"), F.lower("text").alias("lower"))
-    found = split.select("id", "text", "lines", F.size("words").cast("long").alias("n_words"), _word_chars(F.col("words")).alias("word_chars"),
+                        F.split("text", "\n").alias("all_lines"), F.lower("text").alias("lower"))
+    found = split.select("id", "text", "all_lines", F.filter("all_lines", lambda x: x.rlike(WORD)).alias("lines"), F.size("words").cast("long").alias("n_words"), _word_chars(F.col("words")).alias("word_chars"),
                          _sorted_runs(F.col("words")).alias("runs"), may_have_notice(F.col("lower")).alias("noticed"))
+    passes = lambda x, i: x.rlike(WORD) & ~line_fails(x, F.get("all_lines", i + 1), F.col("noticed"))
     measured = found.select(
-        "id", F.array_join(F.filter("lines", lambda x: ~line_fails(x, F.col("noticed"))), "\n").alias("clean_text"), "n_words", "word_chars",
+        "id", F.array_join(F.filter("all_lines", passes), "\n").alias("clean_text"), "n_words", "word_chars",
         F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _covered(_repeated_places(F.col("runs"))).alias("n_repeat_words"))

@@ -208,6 +208,39 @@ def test_notices_are_whole_words(spark):
     assert [(r.clean_text, r.kept) for r in found] == [(rows[0][1], True), ("", False), ("", False), ("", False)]
 
 
+def test_clean_texts_of_several_kinds_are_kept(spark):
+    # Invented prose: each word is a new one, so that nothing repeats.
+    words = lambda n, letters="abcdefgh": ["".join(letters[int(d)] for d in f"{i:03o}") for i in range(n)]
+    sentences = lambda mark, letters: "\n".join(" ".join(words(120, letters)[i:i + 12]) + mark for i in range(0, 120, 12))
+    line = " ".join(words(240)) + " and she bakes {} at home."
+    wrapped = "\n".join(" ".join(words(120)[i:i + 10]) for i in range(0, 120, 10)) + "."
+    rows = list(enumerate([sentences("\u0964", "\u0915\u0916\u0917\u0918\u091a\u091b\u091c\u091d"),
+                           sentences("\u061f", "\u0628\u062a\u062b\u062c\u062d\u062e\u062f\u0630"), line.format("cookies"), line.format("JavaScript"), wrapped]))
+    found = quality.clean_lines(spark.createDataFrame(rows, "id long, text string"), "id", "text").orderBy("id").collect()
+    assert [(r.clean_text, r.lost_chars, r.kept) for r in found] == [(text, 0, True) for _, text in rows]
+
+
+def test_menus_are_no_wrapped_prose(spark):
+    menu = ["Home", "About us", "Our Products And Services Today", "", "a line that ends before a gap", "", "Contact"]
+    assert quality.clean_lines(spark.createDataFrame([(1, "\n".join(menu))], "id long, text string"), "id", "text").first().clean_text == ""
+
+
+def test_line_measures_equal_plain_counts(spark):
+    rng = random.Random(3)
+    lines = ["Plain words end here.", "One | two | three | four.", "# a b", "$ " * 3, "", " \t", "Sign up now.", "It ends!", "no end"]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(0, 40)))) for i in range(60)]
+    passing = {"Plain words end here.", "It ends!"}
+    for r in quality.clean_lines(spark.createDataFrame(rows, "id long, text string"), "id", "text").collect():
+        text = rows[r.id][1]
+        worded = [x for x in text.split("\n") if x.strip()]
+        chars = lambda found: sum(len(w) for x in found for w in x.split())
+        assert (r.n_symbols, r.n_dup_lines) == (sum(text.count(c) for c in "#*$%&|<>"), len(worded) - len(set(worded)))
+        assert r.clean_text == "\n".join(x for x in worded if x in passing)
+        assert r.lost_chars == chars(worded) - chars([x for x in worded if x in passing])
+        assert r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words)
+        assert r.kept == (not r.base_failed and 2 * r.lost_chars <= r.word_chars)
+
+
 def test_longest_rule_wins(spark):
     urls = ["https://a.example.net/en/1", "http://example.net/de/", "http://notexample.com/de/", "HTTP://X.example.COM/de/?q", "http://b.org/fr/x#y", "http://net", None, "", "no address"]
     rows = addresses.judge_addresses(spark.createDataFrame(list(enumerate(urls)), "id long, url string"), "id", "url").orderBy("id").collect()
@@ -226,6 +259,41 @@ def test_spellings_differ_by_order_and_letters(spark):
     assert [r.verdict for r in rows.orderBy("id").collect()] == ["allow"] * 3 + ["block"] * 3
 
 
+def test_address_scores_equal_a_plain_computation(spark):
+    rng = random.Random(5)
+    urls = [f"http://{rng.choice(['a.org/fr/', 'b.net/', 'c.example/'])}{''.join(rng.choices('abcd', k=rng.randint(0, 9)))}" for _ in range(150)]
+    found = addresses.judge_addresses(spark.createDataFrame(list(enumerate(urls)), "id long, url string"), "id", "url").collect()
+    counts, padded = (Counter(), Counter()), [addresses.START * addresses.CONTEXT + x[7:] for x in urls]
+    places = [(x[i - n:i], x[i], "org/fr/" in x, "net/" in x) for x in padded for i in range(addresses.CONTEXT, len(x)) for n in range(addresses.CONTEXT + 1)]
+    letters = len({letter for _, letter, _, _ in places})
+    for context, letter, *kinds in places:
+        for count, kind in zip(counts, kinds):
+            count[context, letter] += kind
+    after = [defaultdict(list) for _ in counts]
+    for count, table in zip(counts, after):
+        for (context, _), times in count.items():
+            table[context] += [times] if times else []
+    for r in found:
+        ratios = []
+        for i in range(addresses.CONTEXT, len(padded[r.id])):
+            likely = [1 / (letters + 1)] * 2
+            for n in range(addresses.CONTEXT + 1):
+                context = padded[r.id][i - n:i]
+                for k, (count, table) in enumerate(zip(counts, after)):
+                    if table[context]:
+                        kinds = len(table[context])
+                        likely[k] = (count[context, padded[r.id][i]] + kinds * likely[k]) / (sum(table[context]) + kinds)
+            ratios.append(np.log(likely[0] / likely[1]))
+        assert abs(r.score - np.mean(ratios)) < 1e-6
+
+
+def test_threshold_lies_equally_many_spreads_from_both_kinds(spark):
+    rows = [(True, 3.0 + x, 1) for x in (-2, 2)] * 10 + [(False, -1.0 + x, 1) for x in (-1, 1)] * 10
+    held = spark.createDataFrame(rows, "allowed boolean, score double, chars long")
+    assert abs(addresses.equal_error_threshold(held) - 1 / 3) < 1e-9
+    assert addresses.equal_error_threshold(held.filter("allowed")) == addresses.equal_error_threshold(held.limit(21)) == 0
+
+
 def test_samples_hold_some_rows_of_very_common_labels(spark):
     rows = spark.range(1 << 24).selectExpr("id", "'a' AS label")
     assert 0 < samples.balanced_sample(rows, "id", "label", 8).count() < 30
