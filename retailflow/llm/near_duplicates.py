@@ -1,7 +1,7 @@
 """Classes of texts that share most of their word shingles.
 
 Texts are sent down random trees: at each node a text follows the smallest
-hash of its shingles under a randomly chosen ordering, so two texts stay
+hash of its shingles under an ordering drawn for that node, so two texts stay
 together with the probability of their similarity. Texts that meet in a
 small node are compared exhaustively, on their full sets. In a large node all
 are compared with its first text, and those near it are one class; the others
@@ -29,6 +29,8 @@ LEVELS = 3
 # A large node branches by so many further tokens at once. What is large after the last branching is compared in blocks.
 BRANCH_LEVELS = 6
 MOST_BRANCHINGS = 3
+# The texts of one large node are dealt over so many groups when they are joined with its measures.
+NODE_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -54,21 +56,21 @@ class Similarity:
 
 
 class Trees:
-    """Random trees; those of another ``step`` use other orderings."""
+    """Random trees; those of another ``step`` have other roots, and a node's ordering follows from the way to it."""
 
     def __init__(self, near: Similarity, levels: int, step: int = 0):
-        self.count, self.levels = near.trees(levels), levels
-        self.seeds = mix(np.arange(1, self.count * levels + 1, dtype=np.uint64) + np.uint64(step << 32))[:, None]
+        self.levels = levels
+        self.roots = mix(np.arange(1, near.trees(levels) + 1, dtype=np.uint64) + np.uint64(step << 32))
 
     def nodes(self, found: np.ndarray) -> np.ndarray:
         """The node of a set in each tree."""
-        least = np.full(len(self.seeds), np.iinfo(np.uint64).max, dtype=np.uint64)
-        for at in range(0, len(found), 4096):
-            ranks = (found[at:at + 4096] ^ self.seeds) * np.uint64(0xD6E8FEB86659FD93)
-            np.minimum(least, (ranks ^ (ranks >> np.uint64(32))).min(axis=1), out=least)
-        nodes = np.arange(self.count, dtype=np.uint64)
-        for level in range(self.levels):
-            nodes = mix(nodes + least[level * self.count:(level + 1) * self.count])
+        nodes = self.roots
+        for _ in range(self.levels):
+            least = np.full(len(nodes), np.iinfo(np.uint64).max, dtype=np.uint64)
+            for at in range(0, len(found), 4096):
+                ranks = (found[at:at + 4096] ^ nodes[:, None]) * np.uint64(0xD6E8FEB86659FD93)
+                np.minimum(least, (ranks ^ (ranks >> np.uint64(32))).min(axis=1), out=least)
+            nodes = mix(nodes + least)
         return nodes.view(np.int64)
 
 
@@ -107,6 +109,12 @@ def _parts(near: Similarity, texts: Column, shingles: Column, share: int = 1) ->
     return F.greatest(F.ceil(texts * share / near.node_texts), F.ceil(shingles * share / near.node_shingles), F.lit(1))
 
 
+def _with_measures(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add a large node's measures to its texts. A node may hold most of all texts, so no task gets it whole."""
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(NODE_SALTS - 1).cast("long")))
+    return members.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(NODE_SALTS))).join(nodes.withColumn("salt", salts), ["first", "salt"]).drop("salt")
+
+
 def compare_with_first(texts: DataFrame, members: DataFrame, near: Similarity) -> DataFrame:
     """Distance of each member (first, id, size) to its node's first text, and whether it is near."""
     def run(part: pa.Table) -> pa.Table:
@@ -122,7 +130,7 @@ def compare_with_first(texts: DataFrame, members: DataFrame, near: Similarity) -
                          "near": pa.array((100 * shared >= near.percent * union)[other], pa.bool_())})
 
     parts = members.groupBy("first").agg(_parts(near, F.count("*"), F.sum("size")).alias("parts"))
-    own = members.filter("id <> first").join(parts, "first").select("first", "id", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+    own = _with_measures(members.filter("id <> first"), parts).select("first", "id", F.pmod(F.xxhash64("id"), "parts").alias("part"))
     firsts = parts.select("first", F.col("first").alias("id"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     return own.union(firsts).join(full_sets(texts, members, near), "id").groupBy("first", "part") \
         .applyInArrow(run, "first long, id long, size long, distance double, near boolean")
@@ -159,10 +167,10 @@ def grow_trees(texts: DataFrame, sets: DataFrame, near: Similarity) -> tuple[Dat
         links = links.union(members.filter("near").select("id", "first"))
         far = lambda value: F.sum(F.when(~F.col("near"), value).otherwise(0))
         gaps = members.filter("not near").groupBy("first").agg(F.min("distance").alias("gap"))
-        rest = members.join(gaps, "first").filter(F.col("distance") + (1 - near.percent / 100) >= F.col("gap") - 1e-9)
+        rest = _with_measures(members, gaps).filter(F.col("distance") + (1 - near.percent / 100) >= F.col("gap") - 1e-9)
         parts = rest.groupBy("first").agg(_parts(near, F.count("*"), F.sum("size"), 2).alias("parts"),
                                           _parts(near, far(F.lit(1)), far(F.col("size")), 2).alias("far_parts"))
-        rest = rest.join(parts, "first").checkpoint()
+        rest = _with_measures(rest, parts).checkpoint()
         # Blocks hold each text about 2 * far_parts times, branches once each.
         costly = 2 * F.col("far_parts") > near.trees(BRANCH_LEVELS)
         many = rest.filter(costly)
