@@ -8,6 +8,8 @@ yields both the events and the current status.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,17 @@ def _reach(flow: OrderFlow) -> DataFrame:
     return S.order_reach(flow.screened_routed())
 
 
-def order_status_events(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "0") -> DataFrame:
-    """Append one event per order id and stage reached to the status log and return them."""
+def order_status_events(spark: SparkSession, folder: str, root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Append one event per order id and stage reached to the status log and return them.
+
+    Repeating a run under its ``run_id`` replaces that run's events; without
+    one, each call is a new run.
+    """
     events = S.reach_events(_reach(OrderFlow(spark, folder)))
-    return delivery.write_run(events, root or job_dir(spark, "order-status"), "status_log/status_of=all", run_id)
+    return delivery.write_run(events, root or job_dir(spark, "order-status"), "status_log/status_of=all", run_id or uuid.uuid4().hex)
 
 
-def order_status_current(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "0") -> DataFrame:
+def order_status_current(spark: SparkSession, folder: str, root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Log the orders' status events and bring the status table up to date; the furthest stage of each order."""
     root = root or job_dir(spark, "order-status")
     return delivery.upsert_status(order_status_events(spark, folder, root, run_id), root)

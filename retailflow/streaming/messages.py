@@ -4,7 +4,8 @@ Decoding writes one exactly-once file-sink dataset partitioned by
 ``outcome``: 'accepted' rows are typed order lines with their event time,
 'rejected' rows keep the payload and the reason. Bad messages never stop the
 stream. Downstream jobs read the accepted partition as a stream; the sink's
-commit log guarantees they see each committed file once.
+commit log guarantees they see each committed file once. Order totals take two
+streams: one drops blocked lines and holds no state, the other only sums.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from retailflow.operators.lookups import Lookups
 from retailflow.session import job_dir
 from retailflow.sources.tables import LINE_FIELD_TYPES, stream_source, stream_table
 from retailflow.streaming.aggregators import AVAILABLE_NOW, TOTAL_COLUMNS, order_totals_stream
-from retailflow.streaming.sinks import ChangelogWriter, latest_by_key, read_changelog, run_to_end
+from retailflow.streaming.flow import ChainedQueries
+from retailflow.streaming.sinks import ChangelogWriter, latest_by_key, make_folder, read_changelog, run_to_end, write_batch
 
 DECODED_SCHEMA = T.StructType(
     [T.StructField("msg_id", T.LongType()), T.StructField("arrived_at", T.TimestampType())]
@@ -79,17 +81,36 @@ def ingest_messages_once(spark: SparkSession, folder: str) -> DataFrame:
     return decoded_lines(spark, out).drop("msg_id", "arrived_at")
 
 
+class ValidPrices:
+    """``foreachBatch`` function storing the order id and price of each line whose address isn't blocked."""
+
+    def __init__(self, folder: str, out: str):
+        self.folder, self.out = folder, out
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # One address may have most of the lines; adaptive execution, which streams switch off for their state, splits it.
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        valid = L.drop_blocked(batch, Lookups(spark, self.folder).blocked_addresses())
+        write_batch(L.order_prices(valid), f"{self.out}/valid-prices", batch_id)
+
+
 def start_message_totals(spark: SparkSession, out: str, folder: str, trigger: dict | None = None,
-                         files_per_trigger: int | None = None):
+                         files_per_trigger: int | None = None) -> ChainedQueries:
     """Running order totals over the accepted messages in ``out/decoded``."""
-    accepted = (spark.readStream.schema(DECODED_SCHEMA).format("parquet")
-                .option("maxFilesPerTrigger", str(files_per_trigger or 1000))
-                .load(f"{out}/decoded").filter(F.col("outcome") == "accepted"))
-    valid = L.drop_blocked(accepted, Lookups(spark, folder).blocked_addresses())
-    return (order_totals_stream(valid).writeStream.outputMode("update")
-            .foreachBatch(ChangelogWriter(f"{out}/totals"))
-            .option("checkpointLocation", f"{out}/totals-checkpoint")
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
+    trigger, files = trigger or AVAILABLE_NOW, str(files_per_trigger or 1000)
+    read = lambda schema, path: spark.readStream.schema(schema).format("parquet").option("maxFilesPerTrigger", files).load(path)
+    accepted = read(DECODED_SCHEMA, f"{out}/decoded").filter(F.col("outcome") == "accepted")
+    prices = L.order_prices(accepted).schema
+    screened = (accepted.writeStream.foreachBatch(ValidPrices(folder, out))
+                .option("checkpointLocation", f"{out}/valid-prices-checkpoint").trigger(**trigger).start())
+
+    def start_totals():
+        return (order_totals_stream(read(prices, make_folder(spark, f"{out}/valid-prices"))).writeStream.outputMode("update")
+                .foreachBatch(ChangelogWriter(f"{out}/totals"))
+                .option("checkpointLocation", f"{out}/totals-checkpoint").trigger(**trigger).start())
+
+    return ChainedQueries(screened, start_totals, drain="availableNow" in trigger)
 
 
 def message_stream_order_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,13 @@ def test_status_table_never_moves_back(spark, tmp_path):
     assert {r.order_id: r.stage_rank for r in table.collect()} == {1: 5, 2: 1, 3: 5}
 
 
+def test_runs_append_to_the_status_log(spark, tmp_path):
+    root, folder = str(tmp_path / "out"), write_tables(spark, tmp_path / "a", [line(1, "a")])
+    for run_id in (None, None, "late", "late"):
+        assert status.order_status_events(spark, folder, root, run_id).count() == 5
+    assert delivery.status_log(spark, root).count() == 15
+
+
 def test_a_day_that_became_empty_is_replaced(spark, tmp_path):
     root = str(tmp_path / "out")
     lines = [line(1, "a"), line(2, "b", "2026-02-03T10:00:00")]

@@ -190,6 +190,8 @@ def test_message_stream_totals(spark, tmp_path_factory):
     got = latest_by_key(read_changelog(spark, f"{out}/totals"), ["order_id"], ["total_amount"]).drop("batch_id")
     assert_same(spark_rows(got), spark_rows(messages.message_stream_order_totals(spark, FOLDER)), "message totals")
     decoded, rejected = messages.decoded_lines(spark, out), messages.decoded_rejects(spark, out)
+    blocked = spark.read.parquet(f"{FOLDER}/fraud_ips.parquet")
+    assert spark.read.parquet(f"{out}/valid-prices").count() == decoded.join(blocked, "ip_address", "left_anti").count()
     assert decoded.count() + rejected.count() == msgs.count()
     assert_same(spark_rows(rejected), spark_rows(orders.rejected_messages(spark, FOLDER)), "rejects")
 
