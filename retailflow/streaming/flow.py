@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from retailflow.functions.event_time import parse_event_time, utc_date
 from retailflow.operators import documents, lines as L
 from retailflow.operators import status as S
+from retailflow.operators.document_files import deliver_all
 from retailflow.operators.lookups import Lookups
 from retailflow.plans.status import order_status_events
 from retailflow.session import job_dir
@@ -78,7 +79,10 @@ class DocumentBatch:
     """``foreachBatch`` function delivering the documents that changed, then logging their orders as exported."""
 
     def __init__(self, out: str, document_folder: str | None = None):
-        """``document_folder`` (a shared mount) also receives each written document as ``<order_id>.json``."""
+        """``document_folder`` (a shared mount) also receives each written document as ``<order_id>.json``.
+
+        Orders are logged once all files of their batch are in place; if one can't be written, the stream fails and none is.
+        """
         self.out = out.rstrip("/")
         self.document_folder = document_folder
 
@@ -88,7 +92,7 @@ class DocumentBatch:
         write_batch(batch, f"{self.out}/documents", batch_id)
         written = batch.sparkSession.read.schema(batch.schema).parquet(f"{self.out}/documents/batch_id={batch_id}")
         if self.document_folder:
-            documents.write_document_files(written, self.document_folder)
+            deliver_all(written, self.document_folder)
         write_batch(S.stage_events(written, "external_routed"), f"{self.out}/exported", batch_id)
 
 

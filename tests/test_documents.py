@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailflow.plans import delivery, orders
@@ -53,3 +54,33 @@ def test_one_file_per_order_is_delivered_and_logged(spark, tmp_path):
     assert {k: (f"{k}.json", r.document, r.line_count) for k, r in table.items()} == {k: (r.file_name, r.document, r.line_count) for k, r in files.items()}
     assert len(list((tmp_path / "partner_files").glob("[!.]*.json"))) == len(files) > 0
     assert {r.order_id for r in delivery.status_log(spark, root).collect()} == set(files)
+
+
+def test_all_files_or_none_are_delivered(spark, tmp_path):
+    from retailflow.operators.document_files import deliver_all
+
+    names = lambda: sorted(p.name for p in tmp_path.iterdir())
+    docs = spark.range(40).select(F.col("id").alias("order_id"), F.concat(F.lit("[\u00e9"), "id", F.lit("]")).alias("document")).repartition(4)
+    deliver_all(docs.filter("order_id < 20"), str(tmp_path))
+    assert names() == sorted(f"{i}.json" for i in range(20))
+    # The last order has no document, so its task fails after others have written theirs.
+    broken = docs.withColumn("document", F.when(F.col("order_id") < 39, F.concat("document", F.lit(" "))))
+    with pytest.raises(Exception):
+        deliver_all(broken, str(tmp_path))
+    assert names() == sorted(f"{i}.json" for i in range(20))
+    assert {(tmp_path / x).read_text(encoding="utf-8") for x in names()} == {f"[\u00e9{i}]" for i in range(20)}
+    deliver_all(broken.filter("order_id < 39"), str(tmp_path))
+    assert (tmp_path / "7.json").read_text(encoding="utf-8") == "[\u00e97] " and len(names()) == 39
+
+
+def test_flow_logs_orders_after_their_files(spark, tmp_path):
+    from retailflow.streaming.flow import DocumentBatch
+
+    batch = spark.createDataFrame([(1, "[]", 0), (2, None, 0)], "order_id long, document string, line_count long")
+    deliver = DocumentBatch(str(tmp_path / "out"), str(tmp_path / "files"))
+    with pytest.raises(Exception):
+        deliver(batch, 0)
+    assert not (tmp_path / "out" / "exported").exists() and not list((tmp_path / "files").glob("*"))
+    deliver(batch.filter("order_id = 1"), 1)
+    assert [r.order_id for r in spark.read.parquet(f"{tmp_path}/out/exported").collect()] == [1]
+    assert [p.name for p in (tmp_path / "files").iterdir()] == ["1.json"]
