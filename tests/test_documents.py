@@ -56,6 +56,15 @@ def test_one_file_per_order_is_delivered_and_logged(spark, tmp_path):
     assert {r.order_id for r in delivery.status_log(spark, root).collect()} == set(files)
 
 
+def test_files_are_read_back_without_listing_or_moving_them(spark, tmp_path):
+    found = orders.partner_document_files(spark, data_folder("sf0.001"), str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and "Exchange" not in plan and "Join" not in plan
+    (tmp_path / "partner_files" / "0.json").write_text("[]")  # of an earlier delivery
+    assert {r.file_name: r.document for r in found.collect()} == {
+        p.name: p.read_text(encoding="utf-8") for p in (tmp_path / "partner_files").glob("[1-9]*.json")}
+
+
 def test_all_files_or_none_are_delivered(spark, tmp_path):
     from retailflow.operators.document_files import deliver_all
 
