@@ -53,14 +53,27 @@ def stage_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched stage by event day, destination and unit type, with every subtotal.
 
     Lines are shuffled once, by order id. Next to each other, an order's lines
-    are summed for each of the eight groupings, so that an order counts once in
-    each; what is left to add up across orders is combined before its shuffle.
+    give the distinct cells of each of the eight groupings, in which the order
+    counts once. Lines, units and amounts are first summed in its finest cells.
     """
     lines = _timed_valid(OrderFlow(spark, folder)).withColumn("event_date", utc_date("event_time"))
-    rolled_up = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))).alias("grouping_id")
-    copies = lines.select("order_id", *CUBE_DIMENSIONS, "order_qty", "product_price").repartition("order_id").select("*", rolled_up)
-    kept = [F.when(F.col("grouping_id").bitwiseAND(4 >> i) == 0, F.col(c)).alias(c) for i, c in enumerate(CUBE_DIMENSIONS)]
-    return measures_by(copies.select("order_id", *kept, "grouping_id", "order_qty", "product_price"), [*CUBE_DIMENSIONS, "grouping_id"])
+    keys, measures = [*CUBE_DIMENSIONS, "grouping_id"], ["order_count", "line_count", "qty_sum", "amount"]
+    finest, *coarser = [F.struct(*[F.when(F.lit(not g & 4 >> i), F.col(c)).alias(c) for i, c in enumerate(CUBE_DIMENSIONS)], F.lit(g).alias("grouping_id"))
+                        for g in range(2 ** len(CUBE_DIMENSIONS))]
+    summed = lines.select("order_id", *CUBE_DIMENSIONS, "order_qty", "product_price").repartition("order_id").groupBy("order_id", *CUBE_DIMENSIONS).agg(
+        F.lit(1).cast("long").alias("order_count"), F.count(F.lit(1)).alias("line_count"), F.sum("order_qty").cast("long").alias("qty_sum"), money_sum().alias("amount"))
+    cells = summed.groupBy("order_id").agg(F.collect_list(F.struct(finest.alias("cell"), *measures)).alias("_finest"),
+                                           *[F.collect_set(cell).alias(f"_{g}") for g, cell in enumerate(coarser)])
+    no_sums = [F.lit(None).cast(kind).alias(m) for m, kind in zip(measures[1:], ("long", "long", MONEY))]
+    counted = F.transform(F.flatten(F.array(*[f"_{g}" for g in range(len(coarser))])), lambda cell: F.struct(cell.alias("cell"), F.lit(1).cast("long").alias("order_count"), *no_sums))
+
+    rows = cells.select(F.inline(F.concat("_finest", counted))).select("cell.*", *measures)
+    rolled_up = [F.struct(cell.alias("cell"), F.lit(None).cast("long").alias("order_count"), *measures[1:]) for cell in coarser]
+    itself = F.struct(F.struct(*keys).alias("cell"), *measures)
+    every = rows.select(F.inline(F.when(F.col("grouping_id") == 0, F.array(itself, *rolled_up)).otherwise(F.array(itself))))
+    return every.select("cell.*", *measures).groupBy(*keys).agg(
+        F.sum("line_count").alias("line_count"), F.sum("order_count").alias("order_count"),
+        F.sum("qty_sum").alias("qty_sum"), F.sum("amount").cast(MONEY).alias("amount"))
 
 
 def stage_timeseries(spark: SparkSession, folder: str, grain: str = "hour") -> DataFrame:

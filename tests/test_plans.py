@@ -1,9 +1,16 @@
 """Physical plans: broadcast lookups, no Python in the line path, pruned scans."""
 
+import re
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from retailflow.operators.lookups import sized_lookup
-from retailflow.operators import lines as L
-from retailflow.plans import analytics, orders, stages
+from retailflow.operators import lines as L, quality
+from retailflow.plans import analytics, orders, stages, valid_days
+from retailflow.sources.tables import RAW_LINE_SCHEMA
 from tests.conftest import data_folder
+from tests.small_tables import line
 
 FOLDER = data_folder("sf0.01")
 
@@ -77,3 +84,7 @@ def test_reports_scan_the_lines_once(spark):
     # The lines of the cube are dealt by order once; after that only sums move.
     cube = plan(analytics.stage_cube(spark, FOLDER))
     assert cube.count("hashpartitioning(order_id") == 1 and cube.count("Exchange hashpartitioning") <= 3
+
+
+def test_orders_are_not_multiplied_by_the_groupings_of_the_cube(spark):
+    assert not re.search(r"keys=\[order_id[^\]]*grouping_id", plan(analytics.stage_cube(spark, FOLDER)))
