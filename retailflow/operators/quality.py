@@ -21,9 +21,15 @@ def ingestible_lines(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Sets of identical lines (nulls equal) with two or more members, with ``copies``."""
+    """Sets of identical lines (nulls equal) with two or more members, with ``copies``.
+
+    Most lines are unique. A first count by a hash of the line, which takes
+    little memory, leaves them out; whole lines are then compared.
+    """
     cols = lines.columns
-    return (lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    hashed = lines.withColumn("_hash", F.xxhash64(*cols))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_lines")).filter(F.col("_lines") >= 2).select("_hash")
+    return (hashed.join(repeated, "_hash", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2))
 
 

@@ -88,3 +88,10 @@ def test_reports_scan_the_lines_once(spark):
 
 def test_orders_are_not_multiplied_by_the_groupings_of_the_cube(spark):
     assert not re.search(r"keys=\[order_id[^\]]*grouping_id", plan(analytics.stage_cube(spark, FOLDER)))
+
+
+def test_whole_lines_are_compared_only_if_their_hash_repeats(spark):
+    twice = [line(1, price=0.0), line(1, price=-0.0), line(None, ip=None), line(None, ip=None), line(2, note="a"), line(2, note="b")]
+    found = quality.duplicate_lines(spark.createDataFrame(twice, RAW_LINE_SCHEMA))
+    assert sorted((r.order_id or 0, r.copies) for r in found.collect()) == [(0, 2), (1, 2)]
+    assert "LeftSemi" in plan(found)
