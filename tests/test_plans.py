@@ -95,3 +95,23 @@ def test_whole_lines_are_compared_only_if_their_hash_repeats(spark):
     found = quality.duplicate_lines(spark.createDataFrame(twice, RAW_LINE_SCHEMA))
     assert sorted((r.order_id or 0, r.copies) for r in found.collect()) == [(0, 2), (1, 2)]
     assert "LeftSemi" in plan(found)
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The plan of each Parquet write, and how many partitions its tasks keep open."""
+    seen, parquet = [], DataFrameWriter.parquet
+
+    def watched(self, path, *args, **options):
+        seen.append((path, plan(self._df), int(self._df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
+        return parquet(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
+@pytest.mark.parametrize("job, output", [(orders.route_stage, "routed")])
+def test_stages_are_split_without_sorting_the_lines(spark, tmp_path, writes, job, output):
+    job(spark, data_folder("sf0.001"), str(tmp_path))
+    assert [kept > 1 for path, _, kept in writes if f"/{output}/" in path] == [True]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
