@@ -110,7 +110,7 @@ def writes(monkeypatch):
     return seen
 
 
-@pytest.mark.parametrize("job, output", [(orders.route_stage, "routed")])
+@pytest.mark.parametrize("job, output", [(orders.validate_stage, "validated"), (orders.route_stage, "routed")])
 def test_stages_are_split_without_sorting_the_lines(spark, tmp_path, writes, job, output):
     job(spark, data_folder("sf0.001"), str(tmp_path))
     assert [kept > 1 for path, _, kept in writes if f"/{output}/" in path] == [True]
