@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from retailflow.functions.event_time import parse_event_time, utc_date
 from retailflow.operators import lines as L
 from retailflow.plans.flow import OrderFlow
-from retailflow.session import job_dir
+from retailflow.session import job_dir, unsorted_writes
 from retailflow.sources.tables import RAW_COLUMNS, RAW_LINE_SCHEMA
 
 STAGE_NAMES = ["raw", "valid", "enriched", "internal"]
@@ -29,11 +29,18 @@ NAME_COLUMNS = ["to_location_name", "from_location_name"]
 PARTITION_COLUMNS = ["outcome", "stage", "event_date"]
 
 
-def stage_rows(flow: OrderFlow, lines: DataFrame | None = None) -> DataFrame:
-    """Every line once per stage it reaches, with ``event_time`` and the partition columns."""
+def stage_rows(flow: OrderFlow, lines: DataFrame | None = None, by_day: bool = False) -> DataFrame:
+    """Every line once per stage it reaches, with ``event_time`` and the partition columns.
+
+    With ``by_day`` the lines of a day are brought together, each line once,
+    before they are multiplied: adaptive execution then writes few, evenly
+    sized files per partition and splits a hot day over several tasks.
+    """
     raw = flow.raw() if lines is None else lines
     named = L.add_location_names(flow.screened(raw), flow.lookups.location_names())
-    routed = flow.routed(named).withColumn("event_time", parse_event_time("time"))
+    routed = flow.routed(named).withColumn("event_time", parse_event_time("time")).withColumn("event_date", utc_date("event_time"))
+    if by_day:
+        routed = routed.hint("rebalance", "event_date")
     ok = ~F.col("blocked")
     tags = F.array_compact(F.array(
         F.lit("raw"), F.when(ok, F.lit("valid")), F.when(ok, F.lit("enriched")),
@@ -44,18 +51,18 @@ def stage_rows(flow: OrderFlow, lines: DataFrame | None = None) -> DataFrame:
     return tagged.select(
         *RAW_COLUMNS, *[F.when(has_names, F.col(c)).alias(c) for c in NAME_COLUMNS], "event_time",
         F.when(landed, F.lit("landed")).otherwise(F.lit("rejected")).alias("outcome"),
-        "stage", utc_date("event_time").alias("event_date"))
+        "stage", "event_date")
 
 
 def write_stage_rows(rows: DataFrame, root: str) -> None:
     """Replace the partitions present in ``rows`` and keep all others.
 
-    Rows are rebalanced on the partition columns first: adaptive execution
-    then writes few, evenly sized files per partition and splits a hot
-    (stage, day) partition over several tasks.
+    Each task writes a file to every partition it has rows of, so ``rows``
+    should lie by day (see :func:`stage_rows`).
     """
-    (rows.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).parquet(root))
+    with unsorted_writes(rows.sparkSession):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITION_COLUMNS).parquet(root))
 
 
 def read_stages(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +108,7 @@ def land_stage_tables(spark: SparkSession, folder: str, root: str | None = None)
     ``root`` defaults to a new folder under the session's shared folder.
     """
     root = root or job_dir(spark, "stage-tables")
-    write_stage_rows(stage_rows(OrderFlow(spark, folder)), root)
+    write_stage_rows(stage_rows(OrderFlow(spark, folder), by_day=True), root)
     landed = read_stages(spark, root).filter(F.col("outcome") == "landed")
     return landed.groupBy("stage", "event_date").agg(F.count(F.lit(1)).alias("line_count"))
 

@@ -115,3 +115,9 @@ def test_stages_are_split_without_sorting_the_lines(spark, tmp_path, writes, job
     job(spark, data_folder("sf0.001"), str(tmp_path))
     assert [kept > 1 for path, _, kept in writes if f"/{output}/" in path] == [True]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_landed_lines_move_once_for_all_stages(spark, tmp_path, writes):
+    stages.land_stage_tables(spark, data_folder("sf0.001"), str(tmp_path))
+    (_, landing, _), = writes
+    assert 0 < landing.index("Generate explode") < landing.index("REBALANCE")
