@@ -13,11 +13,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailflow.functions.event_time import with_event_time
 from retailflow.operators import lines as L
 from retailflow.operators.lookups import sized_lookup
-from retailflow.session import job_dir
+from retailflow.session import job_dir, unsorted_writes
 from retailflow.sources.tables import RAW_COLUMNS, RAW_LINE_SCHEMA, read_table
 from retailflow.streaming.sinks import path_exists
 
@@ -36,16 +37,17 @@ def listed_days(spark: SparkSession, root: str) -> tuple[int, DataFrame]:
 def valid_lines(spark: SparkSession, root: str, days: DataFrame | None = None) -> DataFrame:
     """The landed valid lines, of all days or of the given ones, with their event_date."""
     folders = [r.folder for r in (listed_days(spark, root)[1] if days is None else days).select("folder").collect()]  # one row a day
-    schema = RAW_LINE_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ").replace(",", ", ")
-    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-    return with_event_time(rows).drop("event_time")
+    schema = T.StructType([*RAW_LINE_SCHEMA.fields, T.StructField("event_date", T.DateType())])
+    rows = spark.read.schema(schema).option("basePath", f"{root}/lines").parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return rows.select(schema.names)
 
 
 def _write_days(rows: DataFrame, root: str) -> DataFrame:
-    """Write dated lines into new folders, one for each day; returns them as listed days."""
+    """Write dated lines, which should lie by day, into new folders, one for each day; returns them as listed days."""
     run = f"{root}/lines/run={uuid.uuid4().hex[:12]}"
-    rows.select(*RAW_COLUMNS, "event_date").hint("rebalance", "event_date").write.partitionBy("event_date").parquet(run)
     spark = rows.sparkSession
+    with unsorted_writes(spark):
+        rows.select(*RAW_COLUMNS, "event_date").write.partitionBy("event_date").parquet(run)
     written = spark.read.schema(f"order_id long, event_date date").parquet(run)
     folder = F.concat(F.lit(f"{run}/event_date="), F.col("event_date").cast("string"))
     return written.groupBy("event_date").agg(F.count(F.lit(1)).alias("line_count")).select("event_date", folder.alias("folder"), "line_count")
@@ -55,7 +57,7 @@ def land_valid_days(lines: DataFrame, blocked: DataFrame, root: str) -> None:
     """Land all lines with an order id and a readable time whose address isn't blocked."""
     spark = lines.sparkSession
     dated = with_event_time(L.drop_blocked(lines, blocked)).filter(F.col("order_id").isNotNull() & F.col("event_date").isNotNull())
-    _write_days(dated, root).write.parquet(f"{root}/days/version={listed_days(spark, root)[0] + 1}")
+    _write_days(dated.select(*RAW_COLUMNS, "event_date").hint("rebalance", "event_date"), root).write.parquet(f"{root}/days/version={listed_days(spark, root)[0] + 1}")
 
 
 def remove_blocked(spark: SparkSession, root: str, blocked: DataFrame) -> DataFrame:

@@ -121,3 +121,9 @@ def test_landed_lines_move_once_for_all_stages(spark, tmp_path, writes):
     stages.land_stage_tables(spark, data_folder("sf0.001"), str(tmp_path))
     (_, landing, _), = writes
     assert 0 < landing.index("Generate explode") < landing.index("REBALANCE")
+
+
+def test_days_are_rewritten_where_they_lie(spark, tmp_path, writes):
+    valid_days.apply_blocklist_changes(spark, FOLDER, root=str(tmp_path))
+    landed, rewritten = (text for path, text, _ in writes if "/lines/run=" in path)
+    assert "REBALANCE" in landed and "REBALANCE" not in rewritten
