@@ -52,11 +52,12 @@ class StuckOrders(StatefulProcessor):
         self.times = handle.getValueState("times", ", ".join(fields))
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        state = list(self.times.get() or [None] * (len(STAGES) + OPEN_STAGES))
+        known = self.times.get()
+        state = list(known or [None] * (len(STAGES) + OPEN_STAGES))
         for row in rows:
             if state[row.stage] is None or row.at < state[row.stage]:
                 state[row.stage] = row.at
-        yield from self._judge(key, state, 1000 * timerValues.getCurrentWatermarkInMs())
+        yield from self._judge(key, state, 1000 * timerValues.getCurrentWatermarkInMs(), new=known is None)
 
     def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
         now, state = 1000 * timerValues.getCurrentWatermarkInMs(), self.times.get()
@@ -71,7 +72,7 @@ class StuckOrders(StatefulProcessor):
     def _finished(self, state: list[int | None]) -> int | None:
         return min((x for x in state[OPEN_STAGES:len(STAGES)] if x is not None), default=None)
 
-    def _judge(self, key: tuple, state: list[int | None], now: int) -> Iterator[Row]:
+    def _judge(self, key: tuple, state: list[int | None], now: int, new: bool = False) -> Iterator[Row]:
         """Report new stays over the limit, withdraw those that are not, and set the next timer."""
         entered, reported = state[:len(STAGES)], state[len(STAGES):]
         for i, stay in enumerate(stays(entered, now)):
@@ -80,7 +81,7 @@ class StuckOrders(StatefulProcessor):
                 yield Row(order_id=key[0], status=STAGES[i], since=since)
                 reported[i] = since
         self.times.update((*entered, *reported))
-        for timer in self.handle.listTimers():
+        for timer in () if new else self.handle.listTimers():  # a new order has none
             self.handle.deleteTimer(timer)
         last = max((i for i, x in enumerate(entered) if x is not None), default=0)
         done = self._finished(state)

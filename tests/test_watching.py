@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+from unittest import mock
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from retailflow.functions.event_time import with_event_time
@@ -40,6 +42,16 @@ def test_stuck_orders_are_reported_once_and_withdrawn(spark, tmp_path):
     assert {r[0] for r in kept.select("key.order_id").collect()} == {1, 5}  # orders 2 and 3 ended over a day ago
 
 
+def test_timers_of_a_new_order_are_not_looked_up():
+    watch, handle = stuck.StuckOrders(stuck.LIMIT, stuck.KEPT), mock.Mock()
+    handle.getValueState.return_value.get.return_value = None
+    handle.listTimers.return_value = iter(())
+    watch.init(handle)
+    now = mock.Mock(getCurrentWatermarkInMs=lambda: 0)
+    assert list(watch.handleInputRows((1,), iter([Row(stage=0, at=5)]), now)) == []
+    assert handle.registerTimer.call_count == 1 and handle.listTimers.call_count == 0
+
+
 def test_alerts_do_not_depend_on_which_stream_runs_ahead(spark, tmp_path):
     lines = [line(1, ip="a", arrived=at(5)), line(1, ip="a", arrived=at(5)), line(2, ip="a", arrived=at(20)), line(3, ip="b", arrived=at(5)),
              line(4, ip="c", arrived=at(0)), line(5, ip=None, arrived=at(5))]
