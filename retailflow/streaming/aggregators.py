@@ -117,11 +117,13 @@ def resume_order_totals_after_stop(spark: SparkSession, folder: str, stop_after:
     """Stop the order-total stream after ``stop_after`` micro-batches, restart it, drain it.
 
     The final totals equal those of an uninterrupted run wherever it stops.
+    ``files_per_trigger`` holds until the stop. The restarted stream takes all
+    that has gathered since at once: a micro-batch for each file would take
+    its fixed time, and write an order's total, over and over.
     """
     source = source or stream_source(folder, "raw_order_lines")
     out = job_dir(spark, "order-totals-resume")
-    lines = lambda: valid_stream(spark, source, folder, files_per_trigger)
-    first = start_order_totals(lines(), out, trigger={"processingTime": "0 seconds"})
+    first = start_order_totals(valid_stream(spark, source, folder, files_per_trigger), out, trigger={"processingTime": "0 seconds"})
     while first.isActive:
         progress = first.lastProgress
         if progress and progress.get("batchId", -1) >= stop_after - 1:
@@ -130,7 +132,7 @@ def resume_order_totals_after_stop(spark: SparkSession, folder: str, stop_after:
             break  # all input is read
         _time.sleep(0.2)
     first.stop()
-    run_to_end(start_order_totals(lines(), out))
+    run_to_end(start_order_totals(valid_stream(spark, source, folder), out))
     return current_totals(spark, out).select("order_id", "total_amount")
 
 

@@ -158,6 +158,15 @@ def test_documents_stay_complete_over_many_batches_and_a_restart(spark, tmp_path
     assert {r.status for r in flow.flow_status(spark, out).collect()} == {"external_routed"}
 
 
+def test_a_restarted_stream_takes_what_has_gathered_at_once(spark, tmp_path_factory):
+    base = fresh(tmp_path_factory, "gathered")
+    for i in range(16):
+        spark.createDataFrame([line(1, price=1.0), line(i + 2)], RAW_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/raw")
+    totals = aggregators.resume_order_totals_after_stop(spark, write_tables(spark, base), source=f"{base}/raw")
+    assert len({name.split("batch_id=")[1].split("/")[0] for name in totals.inputFiles()}) < 16
+    assert {r.order_id: float(r.total_amount) for r in totals.collect()} == {1: 16.0} | {i + 2: 10.0 for i in range(16)}
+
+
 def test_changed_totals_are_previewed_once_per_trigger(spark, tmp_path_factory):
     base = fresh(tmp_path_factory, "preview")
     stage, said = f"{base}/raw", []
