Stage tables: add location names after lines are brought together by day

Symptom: land_stage_tables shuffled over five times the size of its order lines before writing them.
Evidence: Over 4.8 million lines the exchange by event day moved 379 MB; a third of that was the two location names joined to each line beforehand.
Fix: Names are joined after the exchange if the locations are small enough to be broadcast; locations beyond the limit are still joined before it, so that the lines stay together by day.
Effect: at 1 GB of input CPU 1015 -> 986 s, shuffle 3.79 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 49 -> 49 MB; at 6 GB of input CPU 5152 -> 4809 s, shuffle 22.71 -> 15.41 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 5.13 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 147 -> 147 MB; with hot keys, at 1 GB of input CPU 1102 -> 954 s, shuffle 3.79 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 49 -> 49 MB.

@@ -137,3 +137,8 @@ class Lookups:
         """``location_id`` with the first-loaded document's ``columns``."""
         source = self._read("locations").select("location_id", "load_seq", *columns)
         return sized_lookup(first_match(source, "location_id", list(columns)), source, self.limit)
+
+    def names_leave_lines_in_place(self) -> bool:
+        """Whether :meth:`location_names` is small enough to be broadcast, so that adding names moves no line."""
+        limit = broadcast_limit(self.spark) if self.limit is None else self.limit
+        return measured_bytes(self._read("locations").select("location_id", "load_seq", "name"), limit) <= limit

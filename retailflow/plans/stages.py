@@ -34,18 +34,24 @@ def stage_rows(flow: OrderFlow, lines: DataFrame | None = None, by_day: bool = F
 
     With ``by_day`` the lines of a day are brought together, each line once,
     before they are multiplied: adaptive execution then writes few, evenly
-    sized files per partition and splits a hot day over several tasks.
+    sized files per partition and splits a hot day over several tasks. Small
+    location names are added afterwards, so that they don't travel with the
+    lines; a join that moves the lines itself comes before.
     """
-    raw = flow.raw() if lines is None else lines
-    named = L.add_location_names(flow.screened(raw), flow.lookups.location_names())
-    routed = flow.routed(named).withColumn("event_time", parse_event_time("time")).withColumn("event_date", utc_date("event_time"))
-    if by_day:
-        routed = routed.hint("rebalance", "event_date")
+    def together(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "event_date") if by_day else rows
+
+    raw, names = flow.raw() if lines is None else lines, flow.lookups.location_names()
+    routed = flow.routed(flow.screened(raw)).withColumn("event_time", parse_event_time("time")).withColumn("event_date", utc_date("event_time"))
+    if flow.lookups.names_leave_lines_in_place():
+        named = L.add_location_names(together(routed), names)
+    else:
+        named = together(L.add_location_names(routed, names))
     ok = ~F.col("blocked")
     tags = F.array_compact(F.array(
         F.lit("raw"), F.when(ok, F.lit("valid")), F.when(ok, F.lit("enriched")),
         F.when(ok & (F.col("route") == "internal"), F.lit("internal"))))
-    tagged = routed.withColumn("stage", F.explode(tags))
+    tagged = named.withColumn("stage", F.explode(tags))
     has_names = F.col("stage").isin("enriched", "internal")
     landed = F.col("order_id").isNotNull() & F.col("event_time").isNotNull()
     return tagged.select(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrameWriter
 from retailflow.operators.lookups import sized_lookup
 from retailflow.operators import lines as L, quality
 from retailflow.plans import analytics, orders, stages, valid_days
+from retailflow.plans.flow import OrderFlow
 from retailflow.sources.tables import RAW_LINE_SCHEMA
 from tests.conftest import data_folder
-from tests.small_tables import line
+from tests.small_tables import fraud, line, location, product, write_tables
 
 FOLDER = data_folder("sf0.01")
 
@@ -123,6 +124,22 @@ def test_landed_lines_move_once_for_all_stages(spark, tmp_path, writes):
     assert 0 < landing.index("Generate explode") < landing.index("REBALANCE")
 
 
+@pytest.mark.parametrize("limit", [None, 0])
+def test_location_names_do_not_travel_with_the_lines(spark, tmp_path, writes, limit):
+    # Line 2 has no known location, line 3 is blocked, line 4 comes twice, and two lines are rejected. Location 60 was loaded twice.
+    rows = [line(1), line(2, from_loc=None, to_loc=7), line(3, ip="x"), line(4), line(4), line(None), line(5, time="bad")]
+    folder = write_tables(spark, str(tmp_path), raw_order_lines=rows, fraud_ips=[fraud("x")], products=[product(1)],
+                          locations=[location(60, "late", 9), location(60, "to", 1), location(20, None, 2)])
+    root = str(tmp_path / "stages")
+    stages.write_stage_rows(stages.stage_rows(OrderFlow(spark, folder, limit), by_day=True), root)
+    landing = next(text for path, text, _ in writes if path == root)
+    after = landing[:landing.index("REBALANCE")]  # a plan shows its last steps first
+    assert after.count("BroadcastHashJoin") == (2 if limit is None else 0) and "SortMergeJoin" not in after
+    enriched = stages.stage_table(spark, root, "enriched").collect()
+    assert sorted((r.order_id, r.to_location_name, r.from_location_name) for r in enriched) == [(1, "to", None), (2, None, None), (4, "to", None), (4, "to", None)]
+    assert sorted((r.stage, r.order_id or 0) for r in stages.stage_rejects(spark, root).collect()) == [(s, i) for s in sorted(stages.STAGE_NAMES) for i in (0, 5)]
+
+
 def test_days_are_rewritten_where_they_lie(spark, tmp_path, writes):
     valid_days.apply_blocklist_changes(spark, FOLDER, root=str(tmp_path))
     landed, rewritten = (text for path, text, _ in writes if "/lines/run=" in path)
